@@ -1,0 +1,23 @@
+"""Joins against side tables whose size is checked before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side table (rows) that is shipped to every task instead of shuffled.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_side_table(big: DataFrame, side: DataFrame, on, how: str = "inner",
+                    max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with a side table, broadcasting the side only if it is small.
+
+    The side table's row count is measured first.  Under ``max_rows`` it is
+    broadcast, so the big side is not shuffled (and a hot join key cannot
+    skew a task).  Above it the join is left to the planner: a sort-merge join
+    whose skewed partitions adaptive execution splits.
+    """
+    if side.count() <= max_rows:
+        side = F.broadcast(side)
+    return big.join(side, on, how)
