@@ -96,3 +96,22 @@ def route_raw_by_parity_job(spark: SparkSession, tables_dir: str, out_root: str)
                    F.count(F.when(~ok, 1)).alias("rejected"))
     write_topic(route_records(watched.where("key_ok").drop("key_ok")), out_root)
     return obs.get
+
+
+# Reference SQL (DuckDB over the tables as views) for the jobs above.  DuckDB
+# cannot repair invalid UTF-8, so only the byte-level jobs have one.
+DEDUPE_RECORDS_SQL = """
+SELECT DISTINCT topic, partition_id, log_offset, created_at, key, value FROM raw_records
+"""
+DECODE_REJECTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM raw_records),
+c AS (SELECT topic, lower(trim(key_format)) AS kf, lower(trim(value_format)) AS vf FROM topic_catalog),
+t AS (SELECT r.topic, r.partition_id, r.log_offset, r.key, r.value,
+        CASE WHEN c.topic IS NULL THEN 'unknown_topic'
+             WHEN r.key IS NOT NULL AND octet_length(r.key) <> (CASE c.kf WHEN 'int' THEN 4 WHEN 'long' THEN 8 END)
+               THEN 'bad_key_length'
+             WHEN r.value IS NOT NULL AND octet_length(r.value) <> (CASE c.vf WHEN 'int' THEN 4 WHEN 'long' THEN 8 END)
+               THEN 'bad_value_length' END AS reason
+      FROM r LEFT JOIN c ON r.topic = c.topic)
+SELECT * FROM t WHERE reason IS NOT NULL
+"""

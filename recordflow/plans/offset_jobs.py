@@ -14,6 +14,7 @@ from recordflow.operators.words import word_occurrences
 from recordflow.sources.schemas import COUNTS_OUT
 from recordflow.sources.sinks import write_changelog, write_snapshot
 from recordflow.sources.tables import read_table
+from recordflow.plans import duckdb_sql as _q
 
 WORDCOUNT_APP = "wordcount-app"
 TABLE_APP = "table-app"
@@ -113,3 +114,51 @@ def resume_uppercase_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_uppercase_table_job(spark: SparkSession, tables_dir: str, out_root: str,
                                version: int = 1) -> None:
     write_snapshot(resume_uppercase_table(spark, tables_dir), f"{out_root.rstrip('/')}/table", version)
+
+
+# Reference SQL (DuckDB over the tables as views) for the jobs above.
+
+_ALL_RECORDS = """(SELECT DISTINCT topic, partition_id, log_offset, key, value FROM text_records
+UNION SELECT DISTINCT topic, partition_id, log_offset, CAST(key AS VARCHAR), value FROM int_records)"""
+
+COMMITTED_POSITIONS_SQL = _q.restart_positions()
+UNREAD_RECORDS_SQL = f"""
+SELECT topic, partition_id, log_offset, key, value
+FROM {_q.records_after('wordcount-app', _ALL_RECORDS)}
+WHERE topic IN (SELECT topic FROM committed_offsets WHERE app_id = 'wordcount-app')
+"""
+CONSUMER_LAG_SQL = f"""
+WITH ids AS (SELECT DISTINCT topic, partition_id, log_offset FROM {_ALL_RECORDS}),
+parts AS (SELECT topic, partition_id, min(log_offset) AS first_offset, max(log_offset) AS end_offset
+          FROM ids GROUP BY topic, partition_id),
+grid AS (SELECT a.app_id, p.topic, p.partition_id, p.end_offset,
+                coalesce(c.restart_offset, p.first_offset) AS restart_offset
+         FROM (SELECT DISTINCT app_id, topic FROM committed_offsets) a
+         JOIN parts p ON a.topic = p.topic
+         LEFT JOIN ({_q.restart_positions()}) c
+           ON c.app_id = a.app_id AND c.topic = p.topic AND c.partition_id = p.partition_id)
+SELECT g.app_id, g.topic, g.partition_id, g.end_offset, g.restart_offset,
+       (SELECT count(*) FROM ids i WHERE i.topic = g.topic AND i.partition_id = g.partition_id
+          AND i.log_offset >= g.restart_offset) AS unread
+FROM grid g
+"""
+COMPACT_CHANGELOG_SQL = f"""
+SELECT word, count FROM ({_q.latest_rows('count_changelog', 'word')}) WHERE count IS NOT NULL
+"""
+WORD_COUNT_RESUMED_SQL = f"""
+WITH restored AS ({COMPACT_CHANGELOG_SQL}),
+new_words AS (SELECT word, count(*) AS n FROM ({_q.tokens(
+    _q.records_after('wordcount-app', "(SELECT DISTINCT * FROM text_records)"),
+    _q.lower_full('value'))}) GROUP BY word)
+SELECT coalesce(r.word, n.word) AS word, CAST(coalesce(r.count, 0) + coalesce(n.n, 0) AS BIGINT) AS count
+FROM restored r FULL OUTER JOIN new_words n ON r.word = n.word
+"""
+RESUME_UPPERCASE_TABLE_SQL = f"""
+WITH new AS (SELECT key, {_q.upper_full('value')} AS value, partition_id, log_offset, 1 AS gen
+             FROM {_q.records_after('table-app', _q.WRITES)}),
+snap AS (SELECT key, value, source_partition AS partition_id, source_offset AS log_offset, 0 AS gen
+         FROM store_snapshot)
+SELECT key, value, partition_id, log_offset
+FROM ({_q.latest_rows("(SELECT * FROM new UNION ALL SELECT * FROM snap)", 'key',
+                      'gen DESC, log_offset DESC, partition_id DESC')})
+"""

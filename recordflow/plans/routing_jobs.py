@@ -11,6 +11,7 @@ from recordflow.operators.transforms import branch, peek, route
 from recordflow.sources.schemas import INTS_EVEN, INTS_ODD
 from recordflow.sources.sinks import write_lines, write_topic
 from recordflow.sources.tables import distinct_records, read_table
+from recordflow.plans import duckdb_sql as _q
 
 ROUTED = ("topic", "partition_id", "log_offset", "key", "value")
 
@@ -101,3 +102,39 @@ def route_by_parity_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def route_by_parity_encoded_job(spark: SparkSession, tables_dir: str, out_root: str) -> None:
     write_topic(route_by_parity_encoded(spark, tables_dir), out_root)
+
+
+# Reference SQL (DuckDB over the tables as views) for the jobs above.
+
+_PARITY = "coalesce(key, 0) % 2"
+ROUTE_BY_PARITY_SQL = f"""
+SELECT CASE WHEN {_PARITY} = 0 THEN 'ints.even' ELSE 'ints.odd' END AS topic,
+       partition_id, log_offset, key,
+       CASE WHEN {_PARITY} = 0 THEN {_q.upper_full('value')} ELSE {_q.lower_full('value')} END AS value
+FROM {_q.INTS} WHERE {_PARITY} >= 0
+"""
+ROUTE_METRICS_SQL = f"""
+SELECT count(*) AS seen, count(*) FILTER ({_PARITY} = 0) AS even,
+       count(*) FILTER ({_PARITY} = 1) AS odd, count(*) FILTER ({_PARITY} = -1) AS dropped
+FROM {_q.INTS}
+"""
+PARITY_DROPPED_RECORDS_SQL = f"""
+SELECT partition_id, log_offset, key, value FROM {_q.INTS} WHERE {_PARITY} = -1
+"""
+BRANCH_FIRST_MATCH_SQL = f"""
+SELECT CASE WHEN key > 10 THEN 'big' ELSE 'positive' END AS branch, partition_id, log_offset, key, value
+FROM {_q.INTS} WHERE key > 0
+"""
+FORMAT_RECORDS_SQL = f"""
+SELECT partition_id, log_offset,
+       coalesce(CAST(key AS VARCHAR), 'null') || ': ' || coalesce(value, 'null') AS line
+FROM {_q.INTS}
+"""
+_INT_BYTES = "unhex(lpad(hex(CAST(key AS BIGINT) & 4294967295), 8, '0'))"
+ENCODE_RECORDS_SQL = f"""
+SELECT partition_id, log_offset, {_INT_BYTES} AS key, encode(value) AS value FROM {_q.INTS}
+"""
+ROUTE_BY_PARITY_ENCODED_SQL = f"""
+SELECT topic, partition_id, log_offset, {_INT_BYTES} AS key, encode(value) AS value
+FROM ({ROUTE_BY_PARITY_SQL})
+"""

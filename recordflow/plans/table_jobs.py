@@ -16,6 +16,7 @@ from recordflow.operators.state import previous_values, state_as_of as state_as_
 from recordflow.operators.state import state_history as state_history_op
 from recordflow.sources.sinks import write_lines, write_snapshot
 from recordflow.sources.tables import distinct_records, read_table
+from recordflow.plans import duckdb_sql as _q
 
 
 def writes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,3 +78,35 @@ def process_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key, store each record's upper-cased value and emit the value it replaces."""
     out = previous_values(upper_writes(spark, tables_dir))
     return out.select("key", "partition_id", "log_offset", "value", "replaced")
+
+
+# Reference SQL (DuckDB over the tables as views) for the jobs above.
+
+LATEST_UPPERCASE_SQL = f"""
+SELECT key, {_q.upper_full('value')} AS value FROM ({_q.latest_rows(_q.WRITES)})
+"""
+LATEST_LINES_SQL = f"""
+SELECT key || ': ' || {_q.upper_full('value')} AS line FROM ({_q.latest_rows(_q.WRITES)})
+"""
+UPPERCASE_TABLE_SQL = f"""
+SELECT key, {_q.upper_full('value')} AS value, partition_id, log_offset FROM ({_q.latest_rows(_q.WRITES)})
+"""
+STATE_HISTORY_SQL = f"""
+SELECT key, {_q.upper_full('value')} AS value,
+       partition_id AS valid_from_partition, log_offset AS valid_from_offset,
+       lead(partition_id) OVER w AS valid_to_partition, lead(log_offset) OVER w AS valid_to_offset
+FROM {_q.WRITES}
+WINDOW w AS (PARTITION BY key ORDER BY log_offset, partition_id)
+"""
+STATE_AS_OF_SQL = f"""
+SELECT key, {_q.upper_full('value')} AS value
+FROM ({_q.latest_rows(f"(SELECT * FROM {_q.WRITES} WHERE log_offset <= 2500000)")})
+"""
+PROCESS_BY_KEY_SQL = f"""
+SELECT key, partition_id, log_offset, {_q.upper_full('value')} AS value,
+       lag({_q.upper_full('value')}) OVER (PARTITION BY key ORDER BY log_offset, partition_id) AS replaced
+FROM {_q.WRITES}
+"""
+SCAN_STATE_SQL = f"""
+SELECT key, {_q.upper_full('value')} AS value FROM ({_q.latest_rows(_q.WRITES)})
+"""

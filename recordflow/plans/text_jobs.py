@@ -19,6 +19,7 @@ from recordflow.operators.words import word_occurrences
 from recordflow.sources.schemas import COUNTS_OUT, TEXT_COPY, TEXT_WORDS
 from recordflow.sources.sinks import write_changelog, write_lines, write_topic
 from recordflow.sources.tables import LOG_ORDER, distinct_records, read_table
+from recordflow.plans import duckdb_sql as _q
 
 WORD_ORDER = ("log_offset", "partition_id", "pos")
 
@@ -219,3 +220,67 @@ def shared_output_topic(spark: SparkSession, tables_dir: str, out_root: str | No
 
 def write_latest_lines(lines: DataFrame, out_root: str) -> None:
     write_lines(lines, f"{out_root.rstrip('/')}/lines")
+
+
+# Reference SQL (DuckDB over the tables as views) for the jobs above.
+
+COPY_RECORDS_SQL = f"""
+SELECT 'text.copy' AS topic, partition_id, log_offset, created_at, key, value FROM {_q.TEXT}
+"""
+UPPERCASE_VALUES_SQL = f"""
+SELECT partition_id, log_offset, created_at, key, {_q.upper_full('value')} AS value FROM {_q.TEXT}
+"""
+LOWERCASE_VALUES_SQL = f"""
+SELECT partition_id, log_offset, key, {_q.lower_full('value')} AS value FROM {_q.TEXT}
+"""
+SPLIT_LINES_SQL = f"""
+SELECT partition_id, log_offset, key, pos, word FROM ({_q.tokens(_q.TEXT, 'value')})
+"""
+WORD_COUNT_SQL = f"""
+SELECT word, count(*) AS count FROM ({_q.LOWER_WORDS}) GROUP BY word
+"""
+RUNNING_COUNT_SQL = f"""
+SELECT partition_id, log_offset, pos, word,
+       row_number() OVER (PARTITION BY word ORDER BY log_offset, partition_id, pos) AS count
+FROM ({_q.LOWER_WORDS})
+"""
+RECORD_COUNT_BY_KEY_SQL = f"""
+SELECT key, count(*) AS count FROM {_q.TEXT} WHERE key IS NOT NULL GROUP BY key
+"""
+FIRST_WORD_COUNT_SQL = f"""
+SELECT first_word, count(*) AS count
+FROM (SELECT ({_q.split_words(_q.lower_full('value'))})[1] AS first_word FROM {_q.TEXT})
+WHERE first_word IS NOT NULL GROUP BY first_word
+"""
+WORD_COUNT_UNICODE_SQL = f"""
+SELECT word, count(*) AS count
+FROM (SELECT UNNEST(regexp_extract_all({_q.lower_full('value')}, '[\\p{{L}}\\p{{M}}\\p{{N}}_]+')) AS word
+      FROM {_q.TEXT})
+GROUP BY word
+"""
+WORD_COUNT_BY_KEY_SQL = f"""
+SELECT key, word, count(*) AS count FROM ({_q.LOWER_WORDS}) WHERE key IS NOT NULL GROUP BY key, word
+"""
+ENCODE_WORD_COUNTS_SQL = f"""
+SELECT encode(word) AS key, unhex(lpad(hex(count(*)), 16, '0')) AS value
+FROM ({_q.LOWER_WORDS}) GROUP BY word
+"""
+_BATCHED_TEXT = f"""(SELECT *, (row_number() OVER (ORDER BY log_offset, partition_id) - 1) // 10000 AS batch_id
+FROM {_q.TEXT})"""
+WORD_COUNT_UPDATES_SQL = f"""
+SELECT batch_id, word,
+       CAST(sum(count(*)) OVER (PARTITION BY word ORDER BY batch_id) AS BIGINT) AS count
+FROM ({_q.tokens(_BATCHED_TEXT, _q.lower_full('value'), 'batch_id')})
+GROUP BY batch_id, word
+"""
+_BATCHED_WRITES = f"""(SELECT *, (row_number() OVER (ORDER BY log_offset, partition_id) - 1) // 10000 AS batch_id
+FROM {_q.WRITES})"""
+LATEST_UPPERCASE_UPDATES_SQL = f"""
+SELECT batch_id, key, {_q.upper_full('value')} AS value
+FROM ({_q.latest_rows(_BATCHED_WRITES, 'batch_id, key')})
+"""
+SHARED_OUTPUT_TOPIC_SQL = f"""
+SELECT 'copy' AS job, partition_id, log_offset, created_at, key, value FROM {_q.TEXT}
+UNION ALL
+SELECT 'upper' AS job, partition_id, log_offset, created_at, key, {_q.upper_full('value')} AS value FROM {_q.TEXT}
+"""
