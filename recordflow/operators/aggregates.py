@@ -78,20 +78,18 @@ def count_min_estimates(df: DataFrame, item_col: str, eps: float = 0.001,
     width = int(math.ceil(math.e / eps))
     depth = int(math.ceil(math.log(1.0 / delta)))
     item = F.col(item_col)
+    rows = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("_row")
 
-    def cell(row: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(row), item), F.lit(width))
+    def cells(df: DataFrame) -> DataFrame:
+        return (df.select(item, rows)
+                  .withColumn("_cell", F.pmod(F.xxhash64("_row", item), F.lit(width))))
 
     items = df.select(item_col)
-    sketch = (items.select(F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("_row"),
-                           item)
-              .select("_row", F.pmod(F.xxhash64("_row", item), F.lit(width)).alias("_cell"))
-              .groupBy("_row", "_cell").agg(F.count(F.lit(1)).alias("_n")))
-    sketch = F.broadcast(sketch)  # at most depth * width rows, fixed by eps and delta
-    est = items.distinct()
-    for r in range(depth):
-        counters = sketch.where(F.col("_row") == r).select(
-            F.col("_cell").alias(f"_c{r}"), F.col("_n").alias(f"_n{r}"))
-        est = est.withColumn(f"_c{r}", cell(r)).join(counters, f"_c{r}", "left")
-    least = F.least(*[F.coalesce(F.col(f"_n{r}"), F.lit(0)) for r in range(depth)])
-    return est.select(item, least.cast("bigint").alias(estimate_col))
+    sketch = cells(items).groupBy("_row", "_cell").agg(F.count(F.lit(1)).alias("_n"))
+    # At most depth * width rows, fixed by eps and delta, never by the data.
+    sketch = F.broadcast(sketch)
+    # Distinct items stay partitioned by item through the broadcast lookup,
+    # so taking the minimum per item needs no further shuffle.
+    return (cells(items.distinct()).join(sketch, ["_row", "_cell"], "left")
+            .groupBy(item_col)
+            .agg(F.min(F.coalesce("_n", F.lit(0))).cast("bigint").alias(estimate_col)))

@@ -51,7 +51,13 @@ def distinct_records(df: DataFrame, id_cols=RECORD_ID) -> DataFrame:
     """One row per record identity; copies of a record are identical rows.
 
     Producer retries (same key and value at another offset) are different
-    records and are kept.  On a stream this keeps the seen identities in state.
+    records and are kept.  A batch frame is hash-partitioned on the identity
+    first, so copies meet in one task and are dropped there: one shuffle and
+    no map-side sort (copies seldom share an input split, so combining before
+    the shuffle would save nothing).  On a stream the seen identities are kept
+    in operator state, so a copy arriving in a later micro-batch is dropped too.
     """
     cols = [c for c in id_cols if c in df.columns]
-    return df.dropDuplicates(cols)
+    if df.isStreaming:
+        return df.dropDuplicates(cols)
+    return df.repartition(*cols).dropDuplicates(cols)
