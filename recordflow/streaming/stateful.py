@@ -1,0 +1,55 @@
+"""A generic per-key stateful step for user code on a stream.
+
+``process_by_key`` runs a Python fold per key and micro-batch with a state
+value that survives micro-batches and restarts (it lives in the checkpoint).
+Within a micro-batch a key's rows arrive in Arrow chunks; they are joined and
+sorted by the log order before the fold sees them, so the fold is applied in
+order.  A key's rows of one micro-batch are held in memory at once, so bound
+micro-batches (for example ``maxFilesPerTrigger``) when keys are hot.
+
+The built-in jobs do not use this: their per-key steps are expressed with
+native operators (see ``recordflow.operators.ordered``), which need no Python
+and stay balanced when one key dominates.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from recordflow.sources.tables import LOG_ORDER
+
+# fold(key, rows sorted in log order, state tuple or None) -> (output rows, new state tuple or None)
+Fold = Callable[[object, pd.DataFrame, tuple | None], tuple[pd.DataFrame, tuple | None]]
+
+
+def process_by_key(df: DataFrame, fold: Fold, state_schema: str, output_schema: str,
+                   key_col: str = "key", order=LOG_ORDER) -> DataFrame:
+    """Apply ``fold`` per key and micro-batch with state kept across batches.
+
+    Rows with a null key are skipped.  Output mode is append: every row the
+    fold returns is emitted once.
+    """
+    order = list(order)
+
+    def step(key, chunks, state):
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values(order, kind="stable")
+        held = state.get if state.exists else None
+        out, new_state = fold(key[0], rows, held)
+        if new_state is not None:
+            state.update(new_state)
+        yield out
+
+    return (df.where(df[key_col].isNotNull()).groupBy(key_col)
+            .applyInPandasWithState(step, output_schema, state_schema, "append",
+                                    GroupStateTimeout.NoTimeout))
+
+
+def replace_fold(key, rows: pd.DataFrame, held: tuple | None):
+    """Example fold: store each value, emit it with the value it replaces."""
+    previous = [held[0] if held else None] + rows["value"].tolist()[:-1]
+    out = rows.assign(replaced=previous)[["key", "partition_id", "log_offset", "value", "replaced"]]
+    return out, (rows["value"].iloc[-1],)

@@ -110,3 +110,21 @@ def test_route_stream_metrics(spark, tmp_path):
     assert m and m[-1]["seen"] == 5 and m[-1]["dropped"] == 2
     out = spark.read.parquet(f"{root}/topics")
     assert out.where(F.col("topic") == "ints.even").count() == 2
+
+
+def test_generic_fold_agrees_with_native_step(spark, tmp_path):
+    from recordflow.streaming.stateful import process_by_key, replace_fold
+    inbox = str(tmp_path / "in")
+    land(spark, inbox, [rec(0, "a", "one"), rec(1, "b", "two"), rec(3, "a", "x")])
+    land(spark, inbox, [rec(2, "a", "three"), rec(5, "b", "Four"), rec(6, None, "n")])
+    src = StreamSource(inbox, max_files_per_trigger=1)
+    writes = src.read(spark).where(F.col("value").isNotNull()).select(
+        "key", "partition_id", "log_offset", F.upper("value").alias("value"))
+    out = process_by_key(writes, replace_fold, "value string",
+                         "key string, partition_id int, log_offset bigint, value string, replaced string")
+    q = (out.writeStream.format("parquet").option("path", str(tmp_path / "fold"))
+         .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = {r.log_offset: r.replaced for r in spark.read.parquet(str(tmp_path / "fold")).collect()}
+    # Batch 0 holds offsets 0, 1, 3; batch 1 holds 2 and 5, so offset 2 replaces offset 3's value.
+    assert got == {0: None, 1: None, 3: "ONE", 2: "X", 5: "TWO"}
