@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.sources.tables import LOG_ORDER
@@ -93,3 +93,23 @@ def count_min_estimates(df: DataFrame, item_col: str, eps: float = 0.001,
     return (cells(items.distinct()).join(sketch, ["_row", "_cell"], "left")
             .groupBy(item_col)
             .agg(F.min(F.coalesce("_n", F.lit(0))).cast("bigint").alias(estimate_col)))
+
+
+def top_k(df: DataFrame, group_cols, order_cols, k: int, buckets: int = 64,
+          rank_col: str = "rank") -> DataFrame:
+    """The first ``k`` rows per group by ``order_cols`` (Columns, e.g. descending).
+
+    Two levels, so no task ranks a whole group: rows are first ranked within
+    ``(group, hash bucket)`` and cut to ``k``; the survivors (at most
+    ``buckets * k`` per group) are ranked within the group.  Ties are broken
+    by the order columns as given, so list a unique column last.
+    """
+    groups = [F.col(c) for c in group_cols]
+    bucket = F.pmod(F.xxhash64(*[c for c in df.columns if c not in group_cols]), F.lit(buckets))
+    first = (df.withColumn("_bucket", bucket)
+               .withColumn("_r", F.row_number().over(
+                   Window.partitionBy(*groups, F.col("_bucket")).orderBy(*order_cols)))
+               .where(F.col("_r") <= k).drop("_bucket", "_r"))
+    return (first.withColumn(rank_col, F.row_number().over(
+                Window.partitionBy(*groups).orderBy(*order_cols)))
+            .where(F.col(rank_col) <= k))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.text import signed_parity
 from recordflow.functions.wire import utf8_encode
+from recordflow.operators.joins import join_side_table
 from recordflow.operators.transforms import peek
 from recordflow.operators.words import word_occurrences
 from recordflow.plans.routing_jobs import route_records
@@ -98,6 +99,24 @@ def route_raw_by_parity_job(spark: SparkSession, tables_dir: str, out_root: str)
     return obs.get
 
 
+def compacted_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What log compaction leaves of every topic the catalog marks ``compact``.
+
+    Per topic partition and key (exact bytes) only the last record in offset
+    order survives; if that record is a tombstone (null value) the key is
+    gone.  Records without a key cannot be compacted and are left out.
+    """
+    compact = (catalog(spark, tables_dir)
+               .where(F.lower(F.trim("cleanup_policy")) == "compact").select("topic"))
+    raw = raw_records(spark, tables_dir).where(F.col("key").isNotNull())
+    recs = join_side_table(raw, compact, "topic", "left_semi")
+    last = (recs.groupBy("topic", "partition_id", "key")
+            .agg(F.max(F.struct(F.col("log_offset").alias("o"), F.col("value").alias("v"))).alias("_w")))
+    return (last.where(F.col("_w.v").isNotNull())
+            .select("topic", "partition_id", F.col("_w.o").alias("log_offset"), "key",
+                    F.col("_w.v").alias("value")))
+
+
 # Reference SQL (DuckDB over the tables as views) for the jobs above.  DuckDB
 # cannot repair invalid UTF-8, so only the byte-level jobs have one.
 DEDUPE_RECORDS_SQL = """
@@ -115,3 +134,10 @@ t AS (SELECT r.topic, r.partition_id, r.log_offset, r.key, r.value,
       FROM r LEFT JOIN c ON r.topic = c.topic)
 SELECT * FROM t WHERE reason IS NOT NULL
 """
+COMPACTED_TOPICS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM raw_records
+           WHERE key IS NOT NULL
+             AND topic IN (SELECT topic FROM topic_catalog WHERE lower(trim(cleanup_policy)) = 'compact')),
+last AS (SELECT *, row_number() OVER (PARTITION BY topic, partition_id, key ORDER BY log_offset DESC) AS rn FROM r)
+SELECT topic, partition_id, log_offset, key, value FROM last WHERE rn = 1 AND value IS NOT NULL
+"""

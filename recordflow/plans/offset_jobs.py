@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.operators.aggregates import latest_struct
+from recordflow.operators.aggregates import latest_struct, top_k
 from recordflow.operators.offsets import committed_positions as positions_op
 from recordflow.operators.offsets import consumer_lag as consumer_lag_op
 from recordflow.operators.offsets import records_after_commits
@@ -116,6 +116,21 @@ def resume_uppercase_table_job(spark: SparkSession, tables_dir: str, out_root: s
     write_snapshot(resume_uppercase_table(spark, tables_dir), f"{out_root.rstrip('/')}/table", version)
 
 
+def hot_keys(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Top-``k`` keys per input topic by distinct records, with their share of the topic.
+
+    A skew report: the keys a keyed job would concentrate in one task.  Null
+    keys are counted as a key of their own (``key`` null).
+    """
+    recs = all_records(spark, tables_dir).dropDuplicates(["topic", "partition_id", "log_offset"])
+    per_key = recs.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
+    totals = recs.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
+    ranked = top_k(per_key, ["topic"], [F.col("records").desc(), F.col("key").asc_nulls_first()], k)
+    return (ranked.join(F.broadcast(totals), "topic")  # one row per topic
+            .select("topic", "rank", "key", "records",
+                    F.round(F.col("records") / F.col("_total"), 6).alias("share")))
+
+
 # Reference SQL (DuckDB over the tables as views) for the jobs above.
 
 _ALL_RECORDS = """(SELECT DISTINCT topic, partition_id, log_offset, key, value FROM text_records
@@ -162,3 +177,13 @@ SELECT key, value, partition_id, log_offset
 FROM ({_q.latest_rows("(SELECT * FROM new UNION ALL SELECT * FROM snap)", 'key',
                       'gen DESC, log_offset DESC, partition_id DESC')})
 """
+HOT_KEYS_SQL = f"""
+WITH recs AS ({_ALL_RECORDS[1:-1]}),
+per_key AS (SELECT topic, key, count(*) AS records FROM recs GROUP BY topic, key),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY records DESC, key ASC NULLS FIRST) AS rank
+           FROM per_key)
+SELECT r.topic, CAST(r.rank AS INTEGER) AS rank, r.key, r.records,
+       round(r.records / t.total, 6) AS share
+FROM ranked r JOIN (SELECT topic, count(*) AS total FROM recs GROUP BY topic) t ON r.topic = t.topic
+WHERE r.rank <= 10
+"""

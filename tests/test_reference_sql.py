@@ -42,6 +42,8 @@ CASES = [
     (routing_jobs.route_by_parity_encoded, routing_jobs.ROUTE_BY_PARITY_ENCODED_SQL),
     (codec_jobs.dedupe_records, codec_jobs.DEDUPE_RECORDS_SQL),
     (codec_jobs.decode_rejects, codec_jobs.DECODE_REJECTS_SQL),
+    (codec_jobs.compacted_topics, codec_jobs.COMPACTED_TOPICS_SQL),
+    (offset_jobs.hot_keys, offset_jobs.HOT_KEYS_SQL),
     (sq.copy_records_stream, text_jobs.COPY_RECORDS_SQL),
     (sq.uppercase_values_stream, text_jobs.UPPERCASE_VALUES_SQL),
     (sq.split_lines_stream, text_jobs.SPLIT_LINES_SQL),
