@@ -50,6 +50,19 @@ def slice_of(col: Column, cuts: list[int]) -> Column:
     return build(0, len(cuts))
 
 
+def _whole_row_extreme(local: DataFrame, fn, lead_fields: list, skip: Sequence[str]):
+    """``fn(struct(lead_fields..., every other column))``.
+
+    The side tables are aggregated from the same windowed rows as the main
+    output.  Carrying every column in the aggregate's struct keeps the
+    optimizer from pruning the side branch's columns, so both branches keep
+    one identical subtree and the rows are shuffled once (the exchange is
+    reused).  The side table has one row per slice, or per slice and key.
+    """
+    rest = [F.col(c).alias(f"_p_{c}") for c in local.columns if c not in skip]
+    return fn(F.struct(*lead_fields, *rest))
+
+
 def _sliced(df: DataFrame, order: Sequence[str], slices: int | None,
             cuts_from: DataFrame | None) -> DataFrame:
     n = slices or default_partitions(df.sparkSession)
@@ -72,7 +85,11 @@ def running_count(df: DataFrame, key: str, order: Sequence[str], count_col: str
     t = _sliced(df, order, slices, cuts_from)
     local = t.withColumn("_local", F.row_number().over(
         Window.partitionBy(SLICE, key).orderBy(*order)))
-    sizes = t.groupBy(SLICE, key).agg(F.count(F.lit(1)).alias("_n"))
+    # Sizes come from the windowed rows themselves: both branches then share
+    # one subtree, so the rows are shuffled once and the shuffle is reused.
+    last = _whole_row_extreme(local, F.max, [F.col("_local").alias("n")], (SLICE, key))
+    sizes = local.groupBy(SLICE, key).agg(last.alias("_last")).select(
+        SLICE, key, F.col("_last.n").alias("_n"))
     prior = sizes.select(
         SLICE, key,
         F.coalesce(F.sum("_n").over(Window.partitionBy(key).orderBy(SLICE)
@@ -107,8 +124,9 @@ def neighbour_in_key(df: DataFrame, key: str, order: Sequence[str], cols: Sequen
         local = local.withColumn(f"_l{i}", shift(F.col(c)).over(w))
     fields = [F.col(c).alias(f"o{i}") for i, c in enumerate(order)]
     fields += [F.col(c).alias(f"v{i}") for i, c in enumerate(cols)]
-    edge = (F.min if nxt else F.max)(F.struct(*fields))
-    edges = t.groupBy(SLICE, key).agg(edge.alias("_edge"))
+    # Edges come from the windowed rows, so both branches share one shuffle.
+    edge = _whole_row_extreme(local, F.min if nxt else F.max, fields, (SLICE, key))
+    edges = local.groupBy(SLICE, key).agg(edge.alias("_edge"))
     bridge = edges.select(SLICE, key, shift("_edge").over(
         Window.partitionBy(key).orderBy(SLICE)).alias("_bridge"))
     out = local.join(bridge, [SLICE, key])
@@ -129,7 +147,8 @@ def with_sequence(df: DataFrame, order: Sequence[str], seq_col: str = "seq",
     """
     t = _sliced(df, order, slices, cuts_from)
     local = t.withColumn("_local", F.row_number().over(Window.partitionBy(SLICE).orderBy(*order)))
-    sizes = t.groupBy(SLICE).agg(F.count(F.lit(1)).alias("_n"))
+    last = _whole_row_extreme(local, F.max, [F.col("_local").alias("n")], (SLICE,))
+    sizes = local.groupBy(SLICE).agg(last.alias("_last")).select(SLICE, F.col("_last.n").alias("_n"))
     starts = sizes.select(
         SLICE,
         F.coalesce(F.sum("_n").over(Window.orderBy(SLICE)
