@@ -157,3 +157,32 @@ def with_sequence(df: DataFrame, order: Sequence[str], seq_col: str = "seq",
     return (local.join(F.broadcast(starts), SLICE)
                  .withColumn(seq_col, (F.col("_start") + F.col("_local") - 1).cast("bigint"))
                  .drop(SLICE, "_local", "_start"))
+
+
+def running_sum(df: DataFrame, key: str, order: Sequence[str], value_col: str,
+                out_col: str, slice_expr: Column | None = None, slices: int | None = None,
+                cuts_from: DataFrame | None = None) -> DataFrame:
+    """Add ``out_col``: the sum of ``value_col`` over the key's rows up to this one in ``order``.
+
+    Balanced like :func:`running_count`.  ``slice_expr`` may give the slice
+    directly when the order column is dense, e.g. ``floor(batch_id / 1024)``;
+    otherwise slices come from quantile cut points.
+    """
+    if slice_expr is not None:
+        t = df.withColumn(SLICE, slice_expr)
+    else:
+        t = _sliced(df, order, slices, cuts_from)
+    local = t.withColumn("_local", F.sum(value_col).over(
+        Window.partitionBy(SLICE, key).orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, 0)))
+    last = _whole_row_extreme(local, F.max, [F.col("_local").alias("n")], (SLICE, key))
+    sizes = local.groupBy(SLICE, key).agg(last.alias("_last")).select(
+        SLICE, key, F.col("_last.n").alias("_n"))
+    prior = sizes.select(
+        SLICE, key,
+        F.coalesce(F.sum("_n").over(Window.partitionBy(key).orderBy(SLICE)
+                                    .rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_prior"))
+    return (local.join(prior, [SLICE, key])
+                 .withColumn(out_col, (F.col("_prior") + F.col("_local")).cast("bigint"))
+                 .drop(SLICE, "_local", "_prior"))

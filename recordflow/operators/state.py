@@ -24,7 +24,8 @@ def upsert(table: DataFrame, updates: DataFrame, key_col: str = "key",
     return latest_by_key(rows, key_col, "value", (gen, *order), keep_position=True).drop(gen)
 
 
-def state_history(records: DataFrame, key_col: str = "key", order=LOG_ORDER) -> DataFrame:
+def state_history(records: DataFrame, key_col: str = "key", order=LOG_ORDER,
+                  cuts_from: DataFrame | None = None) -> DataFrame:
     """Version table of a keyed table: one row per write with when it stopped holding.
 
     ``records`` holds distinct writes (key, value, partition_id, log_offset).
@@ -32,7 +33,7 @@ def state_history(records: DataFrame, key_col: str = "key", order=LOG_ORDER) ->
     key's next write in log order, null for the current version.
     """
     nxt = neighbour_in_key(records, key_col, order, ["partition_id", "log_offset"],
-                           direction="next", prefix="valid_to_")
+                           direction="next", prefix="valid_to_", cuts_from=cuts_from)
     return nxt.select(
         key_col, "value",
         F.col("partition_id").alias("valid_from_partition"),
@@ -49,8 +50,8 @@ def state_as_of(records: DataFrame, log_offset: int, key_col: str = "key",
 
 
 def previous_values(records: DataFrame, key_col: str = "key", order=LOG_ORDER,
-                    replaced_col: str = "replaced") -> DataFrame:
+                    replaced_col: str = "replaced", cuts_from: DataFrame | None = None) -> DataFrame:
     """Each write with the value it replaces (null for the key's first write)."""
     out = neighbour_in_key(records, key_col, order, ["value"], direction="previous",
-                           prefix="_prev_")
+                           prefix="_prev_", cuts_from=cuts_from)
     return out.withColumnRenamed("_prev_value", replaced_col)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recordflow.operators.aggregates import latest_struct, top_k
 from recordflow.operators.offsets import committed_positions as positions_op
 from recordflow.operators.offsets import consumer_lag as consumer_lag_op
+from recordflow.operators.joins import join_side_table
 from recordflow.operators.offsets import records_after_commits
 from recordflow.operators.state import upsert
 from recordflow.operators.words import word_occurrences
@@ -126,7 +127,7 @@ def hot_keys(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     per_key = recs.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
     totals = recs.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
     ranked = top_k(per_key, ["topic"], [F.col("records").desc(), F.col("key").asc_nulls_first()], k)
-    return (ranked.join(F.broadcast(totals), "topic")  # one row per topic
+    return (join_side_table(ranked, totals, "topic")
             .select("topic", "rank", "key", "records",
                     F.round(F.col("records") / F.col("_total"), 6).alias("share")))
 

@@ -65,7 +65,8 @@ def upper_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every write with the position of the key's next write (null for the current one)."""
-    return state_history_op(upper_writes(spark, tables_dir))
+    offsets = writes(spark, tables_dir).select("log_offset")
+    return state_history_op(upper_writes(spark, tables_dir), cuts_from=offsets)
 
 
 def state_as_of(spark: SparkSession, tables_dir: str, log_offset: int = 2500000) -> DataFrame:
@@ -76,7 +77,8 @@ def state_as_of(spark: SparkSession, tables_dir: str, log_offset: int = 2500000)
 
 def process_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key, store each record's upper-cased value and emit the value it replaces."""
-    out = previous_values(upper_writes(spark, tables_dir))
+    offsets = writes(spark, tables_dir).select("log_offset")
+    out = previous_values(upper_writes(spark, tables_dir), cuts_from=offsets)
     return out.select("key", "partition_id", "log_offset", "value", "replaced")
 
 

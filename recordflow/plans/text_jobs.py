@@ -6,14 +6,14 @@ repeat a record identity as one record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import first_word, unicode_words
 from recordflow.functions.wire import long_to_bytes, utf8_encode
 from recordflow.operators.aggregates import count_by_key, count_min_estimates, latest_struct
 from recordflow.operators.ordered import running_count as running_count_op
-from recordflow.operators.ordered import with_sequence
+from recordflow.operators.ordered import running_sum, with_sequence
 from recordflow.operators.transforms import map_values
 from recordflow.operators.words import word_occurrences
 from recordflow.sources.schemas import COUNTS_OUT, TEXT_COPY, TEXT_WORDS
@@ -22,6 +22,8 @@ from recordflow.sources.tables import LOG_ORDER, distinct_records, read_table
 from recordflow.plans import duckdb_sql as _q
 
 WORD_ORDER = ("log_offset", "partition_id", "pos")
+# Batches per slice when summing per-batch counts over batches.
+BATCH_STRIDE = 1024
 
 
 def text_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,10 +164,11 @@ def word_count_updates(spark: SparkSession, tables_dir: str, batch_size: int = 1
     batched = sequenced_records(recs, batch_size)
     per_batch = (word_occurrences(batched, lower=True, keep=("batch_id",))
                  .groupBy("batch_id", "word").agg(F.count(F.lit(1)).alias("_n")))
-    # One row per batch and word: the window per word holds at most one row per batch.
-    total = F.sum("_n").over(Window.partitionBy("word").orderBy("batch_id")
-                             .rowsBetween(Window.unboundedPreceding, 0))
-    return per_batch.select("batch_id", "word", total.cast("bigint").alias("count"))
+    # Totals over batches per word, summed in strides of batches so a common
+    # word's per-batch rows are spread over many tasks.
+    totals = running_sum(per_batch, "word", ("batch_id",), "_n", "count",
+                         slice_expr=F.floor(F.col("batch_id") / BATCH_STRIDE))
+    return totals.select("batch_id", "word", "count")
 
 
 def word_count_updates_job(spark: SparkSession, tables_dir: str, out_root: str,

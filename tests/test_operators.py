@@ -178,3 +178,16 @@ def test_unread_and_lag(spark):
         assert unread == sum(o >= restart for o in offs[p])
     assert lag[("app", 0)][1] == 15 and lag[("app", 2)][1] == 3 and lag[("other", 1)][1] == 3
     assert len(lag) == 6
+
+
+def test_running_sum_with_stride_slices(spark):
+    rnd = random.Random(11)
+    rows = [(w, b, rnd.randint(1, 5)) for b in range(300) for w in ("hot", "a", "b") if rnd.random() < 0.8 or w == "hot"]
+    df = spark.createDataFrame(rows, "word string, batch_id bigint, n bigint")
+    from recordflow.operators.ordered import running_sum
+    out = running_sum(df, "word", ("batch_id",), "n", "total", slice_expr=F.floor(F.col("batch_id") / 7)).collect()
+    acc, want = Counter(), {}
+    for w, b, n in sorted(rows, key=lambda r: r[1]):
+        acc[w] += n
+        want[(w, b)] = acc[w]
+    assert len(out) == len(rows) and all(want[(r.word, r.batch_id)] == r.total for r in out)

@@ -68,3 +68,13 @@ def tables(request, data_root):
 def test_matches_reference_sql(spark, tables, fn, sql):
     d, con = tables
     assert diff(fn(spark, d), con, sql) is None
+
+
+@pytest.mark.parametrize("fn,sql", [
+    (text_jobs.word_count_updates, text_jobs.WORD_COUNT_UPDATES_SQL),
+    (text_jobs.latest_uppercase_updates, text_jobs.LATEST_UPPERCASE_UPDATES_SQL),
+], ids=["word_count_updates", "latest_uppercase_updates"])
+def test_batched_changelogs_with_many_batches(spark, tables, fn, sql):
+    d, con = tables
+    assert "// 10000" in sql
+    assert diff(fn(spark, d, batch_size=500), con, sql.replace("// 10000", "// 500")) is None
