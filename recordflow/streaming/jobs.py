@@ -46,10 +46,12 @@ class StreamSource:
     dedupe: bool = True
     options: dict = field(default_factory=dict)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, dedupe: bool | None = None) -> DataFrame:
+        """The stream; copies dropped unless ``dedupe`` (default: the source's) is off."""
         df = read_topic(spark, self.path, self.table, streaming=True, glob=self.glob,
                         max_files_per_trigger=self.max_files_per_trigger)
-        return distinct_records(df) if self.dedupe else df
+        keep_one = self.dedupe if dedupe is None else dedupe
+        return distinct_records(df) if keep_one else df
 
 
 def _ckpt(root: str) -> str:
@@ -181,7 +183,8 @@ def latest_uppercase_stream(spark: SparkSession, source: StreamSource, root: str
     ``changelog`` and as ``key: value`` lines to ``lines/batch_id=N``.
     """
     base = root.rstrip("/")
-    table = (_writes(source.read(spark)).groupBy("key")
+    # Copies cannot change the winner by position, so no copy state is kept.
+    table = (_writes(source.read(spark, dedupe=False)).groupBy("key")
              .agg(latest_struct(LOG_ORDER, ("value",)).alias("_w"))
              .select("key", F.upper("_w.value").alias("value")))
 
@@ -198,6 +201,20 @@ def latest_uppercase_stream(spark: SparkSession, source: StreamSource, root: str
     return _finish(w, "latest_uppercase")
 
 
+def read_latest_state(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """Keys and upper-cased values held in the latest-value stream's operator
+    state after ``batch_id`` (default: the last), read without running the stream.
+
+    Reads the checkpoint's state store; the aggregate's buffer is a struct
+    named ``max`` holding the winning position and value.
+    """
+    reader = spark.read.format("statestore")
+    if batch_id is not None:
+        reader = reader.option("batchId", int(batch_id))
+    state = reader.load(_ckpt(root))
+    return state.select(F.col("key.key").alias("key"), F.upper("value.max.value").alias("value"))
+
+
 def uppercase_table_stream(spark: SparkSession, source: StreamSource, root: str):
     """Upsert every record into a keyed table and commit a full snapshot per batch.
 
@@ -214,8 +231,9 @@ def uppercase_table_stream(spark: SparkSession, source: StreamSource, root: str)
         merged = latest_by_key(prior.unionByName(new), keep_position=True)
         write_snapshot(merged.select("key", "value", "partition_id", "log_offset"), table_root, bid)
 
-    w = (_writes(source.read(spark)).writeStream.option("checkpointLocation", _ckpt(root))
-         .foreachBatch(batch))
+    # Copies cannot change the winner by position, so no copy state is kept.
+    w = (_writes(source.read(spark, dedupe=False)).writeStream
+         .option("checkpointLocation", _ckpt(root)).foreachBatch(batch))
     return _finish(w, "uppercase_table")
 
 

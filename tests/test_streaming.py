@@ -93,6 +93,10 @@ def test_latest_and_process_by_key_streams(spark, tmp_path):
     jobs.latest_uppercase_stream(spark, src, latest_root)
     got = {r.key: r.value for r in jobs.compact(spark, f"{latest_root}/changelog", "key", "value").collect()}
     assert got == {"a": "THREE", "b": "FOUR"}
+    held = {r.key: r.value for r in jobs.read_latest_state(spark, latest_root).collect()}
+    assert held == got
+    assert {r.key: r.value for r in jobs.read_latest_state(spark, latest_root, 0).collect()} == \
+        {"a": "ONE", "b": "TWO"}
     lines = spark.read.text(f"{latest_root}/lines").collect()
     assert sorted(r.value for r in lines if r.batch_id == 1) == ["a: THREE", "b: FOUR"]
     jobs.process_by_key_stream(spark, src, proc_root)
