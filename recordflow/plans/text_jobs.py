@@ -16,10 +16,11 @@ from recordflow.operators.ordered import running_count as running_count_op
 from recordflow.operators.ordered import running_sum, with_sequence
 from recordflow.operators.transforms import map_values
 from recordflow.operators.words import word_occurrences
+from recordflow.plans import duckdb_sql as _q
+from recordflow.session import scratch_dir
 from recordflow.sources.schemas import COUNTS_OUT, TEXT_COPY, TEXT_WORDS
-from recordflow.sources.sinks import write_changelog, write_lines, write_topic
+from recordflow.sources.sinks import write_changelog, write_topic
 from recordflow.sources.tables import LOG_ORDER, distinct_records, read_table
-from recordflow.plans import duckdb_sql as _q
 
 WORD_ORDER = ("log_offset", "partition_id", "pos")
 # Batches per slice when summing per-batch counts over batches.
@@ -214,17 +215,12 @@ def shared_output_topic_job(spark: SparkSession, tables_dir: str, out_root: str)
 
 def shared_output_topic(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Both jobs' records as read back from the shared topic folder."""
-    from recordflow.session import scratch_dir
     out_root = out_root or scratch_dir(spark, "shared-output")
     shared_output_topic_job(spark, tables_dir, out_root)
     return spark.read.parquet(f"{out_root.rstrip('/')}/{TEXT_COPY}").select(
         "job", "partition_id", "log_offset", "created_at", "key", "value")
 
 
-def write_latest_lines(lines: DataFrame, out_root: str) -> None:
-    write_lines(lines, f"{out_root.rstrip('/')}/lines")
-
-
 # Reference SQL (DuckDB over the tables as views) for the jobs above.
 
 COPY_RECORDS_SQL = f"""
