@@ -186,3 +186,28 @@ def running_sum(df: DataFrame, key: str, order: Sequence[str], value_col: str,
     return (local.join(prior, [SLICE, key])
                  .withColumn(out_col, (F.col("_prior") + F.col("_local")).cast("bigint"))
                  .drop(SLICE, "_local", "_prior"))
+
+
+def running_max_before(df: DataFrame, key: str, order: Sequence[str], value_col: str,
+                       out_col: str, slices: int | None = None,
+                       cuts_from: DataFrame | None = None) -> DataFrame:
+    """Add ``out_col``: the largest ``value_col`` among the key's strictly earlier rows.
+
+    Null for a key's first row.  Balanced like :func:`running_count`: the max
+    over earlier rows of the same slice, combined with the max of each earlier
+    slice of the key.
+    """
+    t = _sliced(df, order, slices, cuts_from)
+    local = t.withColumn("_local", F.max(value_col).over(
+        Window.partitionBy(SLICE, key).orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, -1)))
+    top = _whole_row_extreme(local, F.max, [F.col(value_col).alias("m")], (SLICE, key))
+    tops = local.groupBy(SLICE, key).agg(top.alias("_top")).select(
+        SLICE, key, F.col("_top.m").alias("_m"))
+    prior = tops.select(
+        SLICE, key,
+        F.max("_m").over(Window.partitionBy(key).orderBy(SLICE)
+                         .rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"))
+    return (local.join(prior, [SLICE, key])
+                 .withColumn(out_col, F.greatest("_local", "_prior"))
+                 .drop(SLICE, "_local", "_prior"))

@@ -10,6 +10,7 @@ from recordflow.operators.joins import join_side_table
 from recordflow.operators.offsets import committed_positions as positions_op
 from recordflow.operators.offsets import consumer_lag as consumer_lag_op
 from recordflow.operators.offsets import records_after_commits
+from recordflow.operators.ordered import running_max_before
 from recordflow.operators.state import upsert
 from recordflow.operators.words import word_occurrences
 from recordflow.plans import duckdb_sql as _q
@@ -132,6 +133,26 @@ def hot_keys(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
                     F.round(F.col("records") / F.col("_total"), 6).alias("share")))
 
 
+def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records produced earlier than a record before them in their topic partition.
+
+    Per topic partition in offset order, a record is late when its
+    ``created_at`` is below the latest ``created_at`` of the records before
+    it; ``late_by_seconds`` is the gap.  Covers both input topics.
+    """
+    cols = ["topic", "partition_id", "log_offset", "created_at"]
+    rows = (read_table(spark, tables_dir, "text_records").select(*cols)
+            .unionByName(read_table(spark, tables_dir, "int_records").select(*cols)))
+    recs = (rows.dropDuplicates(["topic", "partition_id", "log_offset"])
+            .withColumn("_part", F.struct("topic", "partition_id")))
+    seen = running_max_before(recs, "_part", ("log_offset",), "created_at", "_seen",
+                              cuts_from=rows.select("log_offset"))
+    gap = (F.unix_micros("_seen") - F.unix_micros("created_at")) / F.lit(1e6)
+    return (seen.where(F.col("created_at") < F.col("_seen"))
+            .select("topic", "partition_id", "log_offset", "created_at",
+                    F.col("_seen").alias("seen_created_at"), gap.alias("late_by_seconds")))
+
+
 # Reference SQL (DuckDB over the tables as views) for the jobs above.
 
 _ALL_RECORDS = """(SELECT DISTINCT topic, partition_id, log_offset, key, value FROM text_records
@@ -188,3 +209,13 @@ SELECT r.topic, CAST(r.rank AS INTEGER) AS rank, r.key, r.records,
 FROM ranked r JOIN (SELECT topic, count(*) AS total FROM recs GROUP BY topic) t ON r.topic = t.topic
 WHERE r.rank <= 10
 """
+LATE_RECORDS_SQL = """
+WITH recs AS (SELECT DISTINCT topic, partition_id, log_offset, created_at FROM text_records
+              UNION SELECT DISTINCT topic, partition_id, log_offset, created_at FROM int_records),
+seen AS (SELECT *, max(created_at) OVER (PARTITION BY topic, partition_id ORDER BY log_offset
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_created_at
+         FROM recs)
+SELECT topic, partition_id, log_offset, created_at, seen_created_at,
+       (epoch_us(seen_created_at) - epoch_us(created_at)) / 1e6 AS late_by_seconds
+FROM seen WHERE created_at < seen_created_at
+"""

@@ -191,3 +191,17 @@ def test_running_sum_with_stride_slices(spark):
         acc[w] += n
         want[(w, b)] = acc[w]
     assert len(out) == len(rows) and all(want[(r.word, r.batch_id)] == r.total for r in out)
+
+
+def test_running_max_before_matches_brute_force(spark):
+    from recordflow.operators.ordered import running_max_before
+    rows = hot_key_rows(2000, seed=9)
+    rnd = random.Random(2)
+    data = [(k, p, o, rnd.randint(0, 500)) for k, p, o, _ in rows]
+    df = spark.createDataFrame(data, "key string, partition_id int, log_offset bigint, t int")
+    out = running_max_before(df, "key", ("log_offset", "partition_id"), "t", "seen", slices=6).collect()
+    best, want = {}, {}
+    for k, p, o, t in sorted(data, key=lambda r: (r[2], r[1])):
+        want[(p, o)] = best.get(k)
+        best[k] = max(best.get(k, t), t)
+    assert len(out) == len(data) and all(want[(r.partition_id, r.log_offset)] == r.seen for r in out)
