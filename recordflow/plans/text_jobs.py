@@ -197,7 +197,8 @@ def latest_uppercase_updates_job(spark: SparkSession, tables_dir: str, out_root:
     """Write each batch's changed keys as ``key: value`` lines, one folder per batch."""
     updates = latest_uppercase_updates(spark, tables_dir, batch_size)
     lines = updates.select("batch_id", F.concat_ws(": ", "key", "value").alias("line"))
-    lines.write.mode("overwrite").partitionBy("batch_id").text(f"{out_root.rstrip('/')}/lines")
+    (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").text(f"{out_root.rstrip('/')}/lines"))
 
 
 def shared_output_topic_job(spark: SparkSession, tables_dir: str, out_root: str) -> None:

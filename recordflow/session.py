@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,13 +63,3 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 def default_partitions(spark: SparkSession) -> int:
     """Partition count for range-partitioned steps: the shuffle partition setting."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so plain Python can open a local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    if "://" not in path:
-        os.makedirs(local_path(path), exist_ok=True)

@@ -14,7 +14,7 @@ retried batch overwrites, so retries never duplicate.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +44,6 @@ class StreamSource:
     glob: str | None = None
     max_files_per_trigger: int | None = None
     dedupe: bool = True
-    options: dict = field(default_factory=dict)
 
     def read(self, spark: SparkSession, dedupe: bool | None = None) -> DataFrame:
         """The stream; copies dropped unless ``dedupe`` (default: the source's) is off."""
