@@ -126,7 +126,8 @@ def hot_keys(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """
     recs = all_records(spark, tables_dir).dropDuplicates(["topic", "partition_id", "log_offset"])
     per_key = recs.groupBy("topic", "key").agg(F.count(F.lit(1)).alias("records"))
-    totals = recs.groupBy("topic").agg(F.count(F.lit(1)).alias("_total"))
+    # Totals from the per-key counts, so the records are read and shuffled once.
+    totals = per_key.groupBy("topic").agg(F.sum("records").alias("_total"))
     ranked = top_k(per_key, ["topic"], [F.col("records").desc(), F.col("key").asc_nulls_first()], k)
     return (join_side_table(ranked, totals, "topic")
             .select("topic", "rank", "key", "records",
