@@ -19,7 +19,7 @@ from recordflow.operators.words import word_occurrences
 from recordflow.plans import duckdb_sql as _q
 from recordflow.session import scratch_dir
 from recordflow.sources.schemas import COUNTS_OUT, TEXT_COPY, TEXT_WORDS
-from recordflow.sources.sinks import write_changelog, write_topic
+from recordflow.sources.sinks import read_snapshot, write_changelog, write_snapshot, write_topic
 from recordflow.sources.tables import LOG_ORDER, distinct_records, read_table
 
 WORD_ORDER = ("log_offset", "partition_id", "pos")
@@ -82,9 +82,25 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return words(spark, tables_dir).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
-def word_count_job(spark: SparkSession, tables_dir: str, out_root: str) -> None:
-    """Publish the counts to the counts changelog topic."""
-    write_changelog(word_count(spark, tables_dir), f"{out_root.rstrip('/')}/{COUNTS_OUT}")
+COUNTS_STORE = "counts-store"
+COUNTS_SCHEMA = "word string, count bigint"
+
+
+def word_count_job(spark: SparkSession, tables_dir: str, out_root: str, version: int = 0) -> None:
+    """Keep the counts as the named, committed snapshot ``counts-store``, then
+    publish them to the counts changelog topic.
+
+    Counting runs once: the changelog is copied from the committed snapshot.
+    A restarted job restores the counts with :func:`restore_counts`.
+    """
+    base = out_root.rstrip("/")
+    write_snapshot(word_count(spark, tables_dir), f"{base}/state/{COUNTS_STORE}", version)
+    write_changelog(restore_counts(spark, out_root), f"{base}/{COUNTS_OUT}")
+
+
+def restore_counts(spark: SparkSession, out_root: str) -> DataFrame:
+    """The word counts from the last committed ``counts-store`` snapshot."""
+    return read_snapshot(spark, f"{out_root.rstrip('/')}/state/{COUNTS_STORE}", COUNTS_SCHEMA)
 
 
 def running_count(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -136,6 +136,16 @@ def word_count_stream(spark: SparkSession, source: StreamSource, root: str):
     return _finish(w, "word_count")
 
 
+def read_count_state(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
+    """Word counts held in the word-count stream's operator state after
+    ``batch_id`` (default: the last), read from its checkpoint without running it."""
+    reader = spark.read.format("statestore")
+    if batch_id is not None:
+        reader = reader.option("batchId", int(batch_id))
+    state = reader.load(_ckpt(root))
+    return state.select(F.col("key.word").alias("word"), F.col("value.count").alias("count"))
+
+
 def compact(spark: SparkSession, changelog: str, key: str, value: str) -> DataFrame:
     """Last update per key of a changelog written with batch ids."""
     log = spark.read.parquet(changelog)

@@ -18,7 +18,9 @@ def test_word_count_changelog_equals_counts(spark, sf0001, tmp_path):
     out = str(tmp_path / "out")
     text_jobs.word_count_job(spark, sf0001, out)
     written = spark.read.parquet(f"{out}/counts.out")
-    assert sorted(written.collect()) == sorted(text_jobs.word_count(spark, sf0001).collect())
+    expected = sorted(text_jobs.word_count(spark, sf0001).collect())
+    assert sorted(written.collect()) == expected
+    assert sorted(text_jobs.restore_counts(spark, out).collect()) == expected
 
 
 def test_lines_and_snapshots_read_back(spark, sf0001, tmp_path):

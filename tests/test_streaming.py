@@ -34,6 +34,7 @@ def test_word_count_changelog_and_restart(spark, tmp_path):
     log = spark.read.parquet(f"{root}/counts.out")
     per_batch = {(r.batch_id, r.word): r["count"] for r in log.collect()}
     assert per_batch == {(0, "x"): 3, (0, "y"): 2, (1, "x"): 4, (1, "z"): 1}
+    assert {r.word: r["count"] for r in jobs.read_count_state(spark, root, 0).collect()} == {"x": 3, "y": 2}
     land(spark, inbox, BATCH2 + [BATCH0[0]])  # a new record and a late copy of an old one
     jobs.word_count_stream(spark, src, root)
     final = {r.word: r["count"] for r in jobs.compact(spark, f"{root}/counts.out", "word", "count").collect()}
