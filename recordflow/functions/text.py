@@ -44,8 +44,16 @@ def unicode_words(value) -> Column:
 
 
 def first_word(value) -> Column:
-    """The first word of :func:`split_words`, or null when there is none."""
-    return F.get(split_words(value), 0)
+    """The first word of :func:`split_words`, or null when there is none.
+
+    Computed with anchored matches instead of extracting every word: the
+    empty string and a leading separator before a word both give the empty
+    word; a value starting with a word character gives its first run.
+    """
+    v = _col(value)
+    return (F.when(v == "", F.lit(""))
+            .when(v.rlike(LEADING_SEPARATOR), F.lit(""))
+            .when(v.rlike(r"^\w"), F.regexp_extract(v, r"^\w+", 0)))
 
 
 def signed_parity(key) -> Column:

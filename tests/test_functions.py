@@ -55,6 +55,15 @@ def test_split_words_matches_java_style_split(spark):
     assert not bad, bad[:10]
 
 
+def test_first_word_equals_first_split_word(spark):
+    import itertools
+    alphabet = ["a", "_", ".", " ", "é", "\n"]
+    values = ["".join(p) for n in range(0, 5) for p in itertools.product(alphabet, repeat=n)]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v string")
+    rows = df.select(first_word("v").alias("f"), F.get(split_words("v"), 0).alias("g")).collect()
+    assert all(r.f == r.g for r in rows)
+
+
 def test_first_and_unicode_words(spark):
     df = spark.createDataFrame([("...hello world",), ("",), ("日本語 café, straße don't",), ("!!!",)], "v string")
     rows = df.select(first_word("v").alias("f"), unicode_words("v").alias("u")).collect()
