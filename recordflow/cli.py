@@ -29,7 +29,9 @@ RUN = {
     "word_count_updates": text_jobs.word_count_updates_job,
     "latest_uppercase_updates": text_jobs.latest_uppercase_updates_job,
     "shared_output_topic": text_jobs.shared_output_topic_job,
+    "latest_uppercase": table_jobs.latest_uppercase_job,
     "latest_lines": table_jobs.latest_lines_job,
+    "process_by_key": table_jobs.process_by_key_job,
     "uppercase_table": table_jobs.uppercase_table_job,
     "word_count_resumed": offset_jobs.word_count_resumed_job,
     "resume_uppercase_table": offset_jobs.resume_uppercase_table_job,

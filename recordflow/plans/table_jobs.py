@@ -15,7 +15,7 @@ from recordflow.operators.aggregates import latest_by_key
 from recordflow.operators.state import previous_values, state_as_of as state_as_of_op
 from recordflow.operators.state import state_history as state_history_op
 from recordflow.plans import duckdb_sql as _q
-from recordflow.sources.sinks import write_lines, write_snapshot
+from recordflow.sources.sinks import read_snapshot, write_changelog, write_lines, write_snapshot
 from recordflow.sources.tables import distinct_records, read_table
 
 
@@ -36,6 +36,19 @@ def latest_uppercase(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest.select("key", F.upper("value").alias("value"))
 
 
+STORE = "capital-text-store"
+
+
+def latest_uppercase_job(spark: SparkSession, tables_dir: str, out_root: str,
+                         version: int = 0) -> None:
+    """Keep the table as the named, committed snapshot ``capital-text-store`` and
+    publish each key's value to the ``changelog`` topic (copied from the snapshot)."""
+    base = out_root.rstrip("/")
+    write_snapshot(latest_uppercase(spark, tables_dir), f"{base}/state/{STORE}", version)
+    write_changelog(read_snapshot(spark, f"{base}/state/{STORE}", "key string, value string"),
+                    f"{base}/changelog")
+
+
 def latest_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest table as ``key: value`` text lines."""
     return latest_uppercase(spark, tables_dir).select(format_line("key", "value").alias("line"))
@@ -82,6 +95,15 @@ def process_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("key", "partition_id", "log_offset", "value", "replaced")
 
 
+def process_by_key_job(spark: SparkSession, tables_dir: str, out_root: str,
+                       version: int = 0) -> None:
+    """Write the emitted rows, then the per-key state they leave (the last stored
+    value and its position) as a committed snapshot a restart resumes from."""
+    base = out_root.rstrip("/")
+    process_by_key(spark, tables_dir).write.mode("append").parquet(f"{base}/out")
+    write_snapshot(uppercase_table(spark, tables_dir), f"{base}/state/{STORE}", version)
+
+
 # Reference SQL (DuckDB over the tables as views) for the jobs above.
 
 LATEST_UPPERCASE_SQL = f"""
