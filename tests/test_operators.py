@@ -205,3 +205,16 @@ def test_running_max_before_matches_brute_force(spark):
         want[(p, o)] = best.get(k)
         best[k] = max(best.get(k, t), t)
     assert len(out) == len(data) and all(want[(r.partition_id, r.log_offset)] == r.seen for r in out)
+
+
+def test_top_k_two_levels_matches_sort(spark):
+    from recordflow.operators.aggregates import top_k
+    rnd = random.Random(4)
+    rows = [("t1" if i % 3 else "t2", f"k{i}" if i % 17 else None, rnd.randint(0, 20)) for i in range(600)]
+    df = spark.createDataFrame(rows, "topic string, key string, records bigint")
+    order = [F.col("records").desc(), F.col("key").asc_nulls_first()]
+    got = {(r.topic, r.rank): (r.key, r.records) for r in top_k(df, ["topic"], order, 5, buckets=8).collect()}
+    for topic in ("t1", "t2"):
+        mine = sorted([r for r in rows if r[0] == topic],
+                      key=lambda r: (-r[2], r[1] is not None, r[1] or ""))[:5]
+        assert [got[(topic, i + 1)] for i in range(5)] == [(k, n) for _, k, n in mine]
