@@ -120,6 +120,7 @@ def test_long_wire_format(spark):
 
 
 def test_utf8_repair_matches_maximal_subpart_replacement(spark):
+    # Deliberately invalid UTF-8 sequences, made up for the test.
     samples = ["61FF62", "E282", "F09F98", "C0AF", "EDA080", "F4908080", "61E2828262", "", "C3A9"]
     df = spark.createDataFrame([(bytes.fromhex(h),) for h in samples], "b binary")
     got = [r.s for r in df.select(utf8_decode("b").alias("s")).collect()]

@@ -73,6 +73,7 @@ def test_parity_routing_fixture(spark, tmp_path):
 
 
 def test_decode_rules(spark, tmp_path):
+    # Made-up catalog and records for the test, with deliberately corrupted bytes.
     catalog = [("raw.ints", "Int", "string", "delete", 24, T0),
                ("raw.counts", "STRING", "long", "compact", None, T0)]
     raw = [
