@@ -70,9 +70,20 @@ def _sliced(df: DataFrame, order: Sequence[str], slices: int | None,
     return df.withColumn(SLICE, slice_of(F.col(order[0]), cuts))
 
 
+def _without_copies(t: DataFrame, key: str | None, order: Sequence[str]) -> DataFrame:
+    """Cluster rows by (slice[, key]) and drop copies there.
+
+    Copies of a row share its key and its order columns, hence its slice, so
+    they meet in the partition the window needs anyway: copy removal costs no
+    shuffle of its own.
+    """
+    part = [SLICE] + ([key] if key else [])
+    return t.repartition(*part).dropDuplicates(part + list(order))
+
+
 def running_count(df: DataFrame, key: str, order: Sequence[str], count_col: str = "count",
                   base: DataFrame | None = None, slices: int | None = None,
-                  cuts_from: DataFrame | None = None) -> DataFrame:
+                  cuts_from: DataFrame | None = None, drop_copies: bool = False) -> DataFrame:
     """Add ``count_col``: 1 plus the number of earlier rows of the same key in ``order``.
 
     ``order`` must be unique per row, its first column numeric, and ``key``
@@ -80,9 +91,12 @@ def running_count(df: DataFrame, key: str, order: Sequence[str], count_col: str
     key, earlier total) adds an earlier total per key, as when a stream
     continues from its previous batch; it meets only the small per-slice
     table.  ``cuts_from`` is a cheaper frame with the same leading order
-    column to take slice cut points from (default: ``df``).
+    column to take slice cut points from (default: ``df``).  With
+    ``drop_copies``, rows equal in key and order columns count once.
     """
     t = _sliced(df, order, slices, cuts_from)
+    if drop_copies:
+        t = _without_copies(t, key, order)
     local = t.withColumn("_local", F.row_number().over(
         Window.partitionBy(SLICE, key).orderBy(*order)))
     # Sizes come from the windowed rows themselves: both branches then share
@@ -106,18 +120,22 @@ def running_count(df: DataFrame, key: str, order: Sequence[str], count_col: str
 
 def neighbour_in_key(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str],
                      direction: str = "next", prefix: str | None = None,
-                     slices: int | None = None, cuts_from: DataFrame | None = None) -> DataFrame:
+                     slices: int | None = None, cuts_from: DataFrame | None = None,
+                     drop_copies: bool = False) -> DataFrame:
     """Add, per row, the ``cols`` of the next (or previous) row of the same key.
 
     Like ``lead``/``lag`` over ``Window.partitionBy(key).orderBy(order)``, null
     when there is no such row, but balanced under hot keys.  ``order`` must be
     unique per row, its first column numeric, and ``key`` non-null.  New
-    columns are ``<prefix><col>``.
+    columns are ``<prefix><col>``.  With ``drop_copies``, rows equal in key and
+    order columns are one row.
     """
     nxt = direction == "next"
     prefix = prefix if prefix is not None else ("next_" if nxt else "prev_")
     shift = F.lead if nxt else F.lag
     t = _sliced(df, order, slices, cuts_from)
+    if drop_copies:
+        t = _without_copies(t, key, order)
     w = Window.partitionBy(SLICE, key).orderBy(*order)
     local = t.withColumn("_has", shift(F.lit(1)).over(w).isNotNull())
     for i, c in enumerate(cols):
@@ -137,15 +155,19 @@ def neighbour_in_key(df: DataFrame, key: str, order: Sequence[str], cols: Sequen
 
 
 def with_sequence(df: DataFrame, order: Sequence[str], seq_col: str = "seq",
-                  slices: int | None = None, cuts_from: DataFrame | None = None) -> DataFrame:
+                  slices: int | None = None, cuts_from: DataFrame | None = None,
+                  drop_copies: bool = False) -> DataFrame:
     """Add ``seq_col``: the 0-based place of each row in the global ``order``.
 
     Each row's place within its slice, plus the number of rows in earlier
     slices, is its global place.  The slice-size table has one row per slice,
     a bound set by the slice count, so it is broadcast.  ``order`` must be
-    unique per row and its first column numeric.
+    unique per row and its first column numeric.  With ``drop_copies``, rows
+    equal in the order columns are one row.
     """
     t = _sliced(df, order, slices, cuts_from)
+    if drop_copies:
+        t = _without_copies(t, None, order)
     local = t.withColumn("_local", F.row_number().over(Window.partitionBy(SLICE).orderBy(*order)))
     last = _whole_row_extreme(local, F.max, [F.col("_local").alias("n")], (SLICE,))
     sizes = local.groupBy(SLICE).agg(last.alias("_last")).select(SLICE, F.col("_last.n").alias("_n"))
@@ -190,14 +212,17 @@ def running_sum(df: DataFrame, key: str, order: Sequence[str], value_col: str,
 
 def running_max_before(df: DataFrame, key: str, order: Sequence[str], value_col: str,
                        out_col: str, slices: int | None = None,
-                       cuts_from: DataFrame | None = None) -> DataFrame:
+                       cuts_from: DataFrame | None = None, drop_copies: bool = False) -> DataFrame:
     """Add ``out_col``: the largest ``value_col`` among the key's strictly earlier rows.
 
     Null for a key's first row.  Balanced like :func:`running_count`: the max
     over earlier rows of the same slice, combined with the max of each earlier
-    slice of the key.
+    slice of the key.  With ``drop_copies``, rows equal in key and order
+    columns are one row.
     """
     t = _sliced(df, order, slices, cuts_from)
+    if drop_copies:
+        t = _without_copies(t, key, order)
     local = t.withColumn("_local", F.max(value_col).over(
         Window.partitionBy(SLICE, key).orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, -1)))

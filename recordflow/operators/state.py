@@ -25,15 +25,17 @@ def upsert(table: DataFrame, updates: DataFrame, key_col: str = "key",
 
 
 def state_history(records: DataFrame, key_col: str = "key", order=LOG_ORDER,
-                  cuts_from: DataFrame | None = None) -> DataFrame:
+                  cuts_from: DataFrame | None = None, drop_copies: bool = False) -> DataFrame:
     """Version table of a keyed table: one row per write with when it stopped holding.
 
-    ``records`` holds distinct writes (key, value, partition_id, log_offset).
+    ``records`` holds writes (key, value, partition_id, log_offset); with
+    ``drop_copies`` repeated rows of one write count once.
     Adds ``valid_to_partition`` and ``valid_to_offset``: the position of the
     key's next write in log order, null for the current version.
     """
     nxt = neighbour_in_key(records, key_col, order, ["partition_id", "log_offset"],
-                           direction="next", prefix="valid_to_", cuts_from=cuts_from)
+                           direction="next", prefix="valid_to_", cuts_from=cuts_from,
+                           drop_copies=drop_copies)
     return nxt.select(
         key_col, "value",
         F.col("partition_id").alias("valid_from_partition"),
@@ -50,8 +52,9 @@ def state_as_of(records: DataFrame, log_offset: int, key_col: str = "key",
 
 
 def previous_values(records: DataFrame, key_col: str = "key", order=LOG_ORDER,
-                    replaced_col: str = "replaced", cuts_from: DataFrame | None = None) -> DataFrame:
+                    replaced_col: str = "replaced", cuts_from: DataFrame | None = None,
+                    drop_copies: bool = False) -> DataFrame:
     """Each write with the value it replaces (null for the key's first write)."""
     out = neighbour_in_key(records, key_col, order, ["value"], direction="previous",
-                           prefix="_prev_", cuts_from=cuts_from)
+                           prefix="_prev_", cuts_from=cuts_from, drop_copies=drop_copies)
     return out.withColumnRenamed("_prev_value", replaced_col)

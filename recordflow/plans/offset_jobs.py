@@ -144,10 +144,10 @@ def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     cols = ["topic", "partition_id", "log_offset", "created_at"]
     rows = (read_table(spark, tables_dir, "text_records").select(*cols)
             .unionByName(read_table(spark, tables_dir, "int_records").select(*cols)))
-    recs = (rows.dropDuplicates(["topic", "partition_id", "log_offset"])
-            .withColumn("_part", F.struct("topic", "partition_id")))
+    recs = rows.withColumn("_part", F.struct("topic", "partition_id"))
+    # Copies share partition and offset; they are dropped inside the operator's shuffle.
     seen = running_max_before(recs, "_part", ("log_offset",), "created_at", "_seen",
-                              cuts_from=rows.select("log_offset"))
+                              cuts_from=rows.select("log_offset"), drop_copies=True)
     gap = (F.unix_micros("_seen") - F.unix_micros("created_at")) / F.lit(1e6)
     return (seen.where(F.col("created_at") < F.col("_seen"))
             .select("topic", "partition_id", "log_offset", "created_at",

@@ -16,7 +16,7 @@ from recordflow.operators.state import previous_values, state_as_of as state_as_
 from recordflow.operators.state import state_history as state_history_op
 from recordflow.plans import duckdb_sql as _q
 from recordflow.sources.sinks import read_snapshot, write_changelog, write_lines, write_snapshot
-from recordflow.sources.tables import distinct_records, read_table
+from recordflow.sources.tables import read_table
 
 
 def writes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,15 +71,16 @@ def uppercase_table_job(spark: SparkSession, tables_dir: str, out_root: str,
 
 
 def upper_writes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct writes with upper-cased values."""
-    return (distinct_records(writes(spark, tables_dir))
-            .select("key", F.upper("value").alias("value"), "partition_id", "log_offset"))
+    """Writes with upper-cased values (copies still present; the ordered
+    operators drop them inside their own shuffle)."""
+    return writes(spark, tables_dir).select(
+        "key", F.upper("value").alias("value"), "partition_id", "log_offset")
 
 
 def state_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every write with the position of the key's next write (null for the current one)."""
     offsets = writes(spark, tables_dir).select("log_offset")
-    return state_history_op(upper_writes(spark, tables_dir), cuts_from=offsets)
+    return state_history_op(upper_writes(spark, tables_dir), cuts_from=offsets, drop_copies=True)
 
 
 def state_as_of(spark: SparkSession, tables_dir: str, log_offset: int = 2500000) -> DataFrame:
@@ -91,7 +92,7 @@ def state_as_of(spark: SparkSession, tables_dir: str, log_offset: int = 2500000)
 def process_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per key, store each record's upper-cased value and emit the value it replaces."""
     offsets = writes(spark, tables_dir).select("log_offset")
-    out = previous_values(upper_writes(spark, tables_dir), cuts_from=offsets)
+    out = previous_values(upper_writes(spark, tables_dir), cuts_from=offsets, drop_copies=True)
     return out.select("key", "partition_id", "log_offset", "value", "replaced")
 
 

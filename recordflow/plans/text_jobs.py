@@ -106,12 +106,14 @@ def restore_counts(spark: SparkSession, out_root: str) -> DataFrame:
 def running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every word occurrence in log order with that word's count so far.
 
-    Slice cut points come from the input's offset column alone (a narrow
-    scan), not from the tokenized rows.
+    Copies of a record give identical occurrences, which are dropped inside
+    the per-(slice, word) shuffle the count needs anyway, so record values are
+    never shuffled.  Slice cut points come from the offset column alone.
     """
-    occ = words(spark, tables_dir).select("partition_id", "log_offset", "pos", "word")
+    occ = word_occurrences(text_records(spark, tables_dir), lower=True,
+                           keep=("partition_id", "log_offset"))
     offsets = text_records(spark, tables_dir).select("log_offset")
-    return running_count_op(occ, "word", WORD_ORDER, cuts_from=offsets).select(
+    return running_count_op(occ, "word", WORD_ORDER, cuts_from=offsets, drop_copies=True).select(
         "partition_id", "log_offset", "pos", "word", "count")
 
 
@@ -165,9 +167,11 @@ def encode_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sequenced_records(df: DataFrame, batch_size: int) -> DataFrame:
-    """Distinct records numbered in log order and cut into batches of ``batch_size``."""
-    recs = distinct_records(df, ("partition_id", "log_offset"))
-    seq = with_sequence(recs, LOG_ORDER, "_seq", cuts_from=df.select("log_offset"))
+    """Distinct records numbered in log order and cut into batches of ``batch_size``.
+
+    Copies are dropped within the slice shuffle that numbering needs anyway.
+    """
+    seq = with_sequence(df, LOG_ORDER, "_seq", cuts_from=df.select("log_offset"), drop_copies=True)
     return seq.withColumn("batch_id", F.floor(F.col("_seq") / batch_size).cast("bigint")).drop("_seq")
 
 

@@ -218,3 +218,21 @@ def test_top_k_two_levels_matches_sort(spark):
         mine = sorted([r for r in rows if r[0] == topic],
                       key=lambda r: (-r[2], r[1] is not None, r[1] or ""))[:5]
         assert [got[(topic, i + 1)] for i in range(5)] == [(k, n) for _, k, n in mine]
+
+
+def test_ordered_operators_drop_copies_in_their_shuffle(spark):
+    rows = hot_key_rows(1500, seed=13)
+    copies = rows + rows[::7]  # every seventh row exported twice
+    random.Random(3).shuffle(copies)
+    schema = "key string, partition_id int, log_offset bigint, value string"
+    df = spark.createDataFrame(copies, schema)
+    clean = spark.createDataFrame(rows, schema)
+    order = ("log_offset", "partition_id")
+    got = running_count(df, "key", order, slices=5, drop_copies=True).collect()
+    want = running_count(clean, "key", order, slices=5).collect()
+    assert sorted(got) == sorted(want)
+    got = neighbour_in_key(df, "key", order, ["value"], "previous", slices=5, drop_copies=True).collect()
+    want = neighbour_in_key(clean, "key", order, ["value"], "previous", slices=5).collect()
+    assert sorted(got) == sorted(want)
+    seq = with_sequence(df.select("partition_id", "log_offset"), order, "seq", slices=5, drop_copies=True)
+    assert sorted(r.seq for r in seq.collect()) == list(range(len(rows)))
