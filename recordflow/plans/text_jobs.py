@@ -20,7 +20,7 @@ from recordflow.plans import duckdb_sql as _q
 from recordflow.session import scratch_dir
 from recordflow.sources.schemas import COUNTS_OUT, TEXT_COPY, TEXT_WORDS
 from recordflow.sources.sinks import read_snapshot, write_changelog, write_snapshot, write_topic
-from recordflow.sources.tables import LOG_ORDER, distinct_records, read_table
+from recordflow.sources.tables import LOG_ORDER, distinct_records, read_table, spread
 
 WORD_ORDER = ("log_offset", "partition_id", "pos")
 # Batches per slice when summing per-batch counts over batches.
@@ -110,7 +110,7 @@ def running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     the per-(slice, word) shuffle the count needs anyway, so record values are
     never shuffled.  Slice cut points come from the offset column alone.
     """
-    occ = word_occurrences(text_records(spark, tables_dir), lower=True,
+    occ = word_occurrences(spread(text_records(spark, tables_dir)), lower=True,
                            keep=("partition_id", "log_offset"))
     offsets = text_records(spark, tables_dir).select("log_offset")
     return running_count_op(occ, "word", WORD_ORDER, cuts_from=offsets, drop_copies=True).select(
