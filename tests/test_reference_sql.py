@@ -1,5 +1,7 @@
 """Every job with reference SQL equals it on the sf0.01 tables and the odd tables."""
 
+import os
+
 import pytest
 
 from recordflow.plans import codec_jobs, offset_jobs, routing_jobs, table_jobs, text_jobs
@@ -62,6 +64,8 @@ IDS = [f"{fn.__module__.rsplit('.', 1)[-1]}.{fn.__name__}" for fn, _ in CASES]
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request, data_root):
     d = f"{data_root}/{request.param}"
+    if not os.path.isdir(d):
+        pytest.skip(f"no {request.param} tables under TEST_DATA_DIR")
     return d, duck(d)
 
 
