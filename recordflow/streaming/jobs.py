@@ -119,21 +119,35 @@ def observed(query, name: str) -> list[dict]:
     return out
 
 
+# -- named aggregates -------------------------------------------------------
+
+def materialize(table: DataFrame, name: str, root: str, changelog: str = "changelog"):
+    """Run a streaming aggregate as a named table that resumes after a restart.
+
+    The aggregate's state and progress live in ``<root>/_checkpoint``, so a
+    rerun with the same root reads only new input and continues the counts.
+    Every micro-batch appends the rows it changed to ``<root>/<changelog>``
+    (one ``batch_id=`` folder per batch, replaced on retry); the last row per
+    key is the current value (see :func:`compact`).
+    """
+    log = f"{root.rstrip('/')}/{changelog}"
+    w = (table.writeStream.outputMode("update")
+         .option("checkpointLocation", _ckpt(root))
+         .foreachBatch(lambda df, bid: write_changelog(df, log, bid)))
+    return _finish(w, name)
+
+
 # -- word counts ------------------------------------------------------------
 
 def word_count_stream(spark: SparkSession, source: StreamSource, root: str):
     """Running word counts kept as operator state and published as a changelog.
 
     Every micro-batch appends the new total of each word it touched to
-    ``counts.out`` (one ``batch_id=`` folder per batch, replaced on retry).
+    ``counts.out``.
     """
     counts = (word_occurrences(source.read(spark), lower=True, keep=())
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-    log = f"{root.rstrip('/')}/{COUNTS_OUT}"
-    w = (counts.writeStream.outputMode("update")
-         .option("checkpointLocation", _ckpt(root))
-         .foreachBatch(lambda df, bid: write_changelog(df, log, bid)))
-    return _finish(w, "word_count")
+    return materialize(counts, "word_count", root, COUNTS_OUT)
 
 
 def read_count_state(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:

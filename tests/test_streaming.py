@@ -133,3 +133,16 @@ def test_generic_fold_agrees_with_native_step(spark, tmp_path):
     got = {r.log_offset: r.replaced for r in spark.read.parquet(str(tmp_path / "fold")).collect()}
     # Batch 0 holds offsets 0, 1, 3; batch 1 holds 2 and 5, so offset 2 replaces offset 3's value.
     assert got == {0: None, 1: None, 3: "ONE", 2: "X", 5: "TWO"}
+
+
+def test_materialize_a_user_aggregate_resumes(spark, tmp_path):
+    inbox, root = str(tmp_path / "in"), str(tmp_path / "job")
+    src = StreamSource(inbox, max_files_per_trigger=1)
+    land(spark, inbox, [rec(0, "a", "x"), rec(1, "b", "y"), rec(2, "a", "z")])
+    per_key = src.read(spark).groupBy("key").agg(F.count(F.lit(1)).alias("records"))
+    jobs.materialize(per_key, "records_per_key", root)
+    land(spark, inbox, [rec(3, "a", "w")])
+    jobs.materialize(src.read(spark).groupBy("key").agg(F.count(F.lit(1)).alias("records")),
+                     "records_per_key", root)
+    got = {r.key: r.records for r in jobs.compact(spark, f"{root}/changelog", "key", "records").collect()}
+    assert got == {"a": 3, "b": 1}
