@@ -68,6 +68,8 @@ def main(argv=None) -> None:
     s.add_argument("--source", required=True, help="folder the stream reads")
     s.add_argument("--glob", default=None, help="only read file names matching this glob")
     s.add_argument("--max-files-per-trigger", type=int, default=None)
+    s.add_argument("--every", default=None,
+                   help="keep running, one micro-batch per interval (e.g. '30 seconds')")
     s.add_argument("--out", required=True, help="output root; holds the checkpoint too")
     sub.add_parser("list", help="list jobs")
     args = ap.parse_args(argv)
@@ -82,8 +84,10 @@ def main(argv=None) -> None:
     else:
         fn, table = STREAM[args.job]
         src = StreamSource(args.source, table=table, glob=args.glob,
-                           max_files_per_trigger=args.max_files_per_trigger)
-        fn(spark, src, args.out)
+                           max_files_per_trigger=args.max_files_per_trigger, every=args.every)
+        query = fn(spark, src, args.out)
+        if args.every:
+            query.awaitTermination()
 
 
 if __name__ == "__main__":

@@ -37,13 +37,20 @@ TOTALS_SCHEMA = "word string, count bigint"
 
 @dataclass
 class StreamSource:
-    """Where a job reads: a folder of Parquet files, optionally narrowed by a
-    file-name glob, and how many files one micro-batch may take."""
+    """Where a job reads and how it runs.
+
+    ``path`` is a folder of Parquet files, optionally narrowed by a file-name
+    ``glob``; ``max_files_per_trigger`` bounds one micro-batch.  By default a
+    job processes every available file and stops (rerun it to resume); with
+    ``every`` (e.g. ``"30 seconds"``) it keeps running, one micro-batch per
+    interval, and the job returns the running query.
+    """
     path: str
     table: str = "text_records"
     glob: str | None = None
     max_files_per_trigger: int | None = None
     dedupe: bool = True
+    every: str | None = None
 
     def read(self, spark: SparkSession, dedupe: bool | None = None) -> DataFrame:
         """The stream; copies dropped unless ``dedupe`` (default: the source's) is off."""
@@ -57,8 +64,11 @@ def _ckpt(root: str) -> str:
     return f"{root.rstrip('/')}/_checkpoint"
 
 
-def _finish(writer, name: str):
-    """Run a stream until every available file is processed, then stop."""
+def _finish(writer, name: str, every: str | None = None):
+    """Start the stream.  Without ``every``: process every available file,
+    then stop.  With it: keep running, one micro-batch per interval."""
+    if every:
+        return writer.queryName(name).trigger(processingTime=every).start()
     q = writer.queryName(name).trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
@@ -66,13 +76,14 @@ def _finish(writer, name: str):
     return q
 
 
-def _append_files(df: DataFrame, root: str, sub: str, name: str, partition_by=None):
+def _append_files(df: DataFrame, root: str, sub: str, name: str, partition_by=None,
+                  every: str | None = None):
     w = (df.writeStream.format("parquet").outputMode("append")
          .option("path", f"{root.rstrip('/')}/{sub}")
          .option("checkpointLocation", _ckpt(root)))
     if partition_by:
         w = w.partitionBy(partition_by)
-    return _finish(w, name)
+    return _finish(w, name, every)
 
 
 # -- stateless jobs ---------------------------------------------------------
@@ -81,21 +92,21 @@ def copy_stream(spark: SparkSession, source: StreamSource, root: str):
     """Copy every record to the copy topic folder, exactly once."""
     recs = source.read(spark).select(F.lit(TEXT_COPY).alias("topic"), "partition_id",
                                      "log_offset", "created_at", "key", "value")
-    return _append_files(recs, root, TEXT_COPY, "copy_records")
+    return _append_files(recs, root, TEXT_COPY, "copy_records", every=source.every)
 
 
 def uppercase_stream(spark: SparkSession, source: StreamSource, root: str):
     """Upper-case every value into the copy topic folder."""
     recs = source.read(spark).select("partition_id", "log_offset", "created_at", "key",
                                      F.upper("value").alias("value"))
-    return _append_files(recs, root, TEXT_COPY, "uppercase_values")
+    return _append_files(recs, root, TEXT_COPY, "uppercase_values", every=source.every)
 
 
 def split_stream(spark: SparkSession, source: StreamSource, root: str):
     """One record per word into the words topic folder."""
     occ = word_occurrences(source.read(spark), lower=False).select(
         "partition_id", "log_offset", "key", "pos", "word")
-    return _append_files(occ, root, TEXT_WORDS, "split_lines")
+    return _append_files(occ, root, TEXT_WORDS, "split_lines", every=source.every)
 
 
 def route_parity_stream(spark: SparkSession, source: StreamSource, root: str):
@@ -106,7 +117,7 @@ def route_parity_stream(spark: SparkSession, source: StreamSource, root: str):
     """
     watched = source.read(spark).observe("parity", *parity_metrics())
     return _append_files(route_records(watched), root, "topics", "route_by_parity",
-                         partition_by="topic")
+                         partition_by="topic", every=source.every)
 
 
 def observed(query, name: str) -> list[dict]:
@@ -121,7 +132,8 @@ def observed(query, name: str) -> list[dict]:
 
 # -- named aggregates -------------------------------------------------------
 
-def materialize(table: DataFrame, name: str, root: str, changelog: str = "changelog"):
+def materialize(table: DataFrame, name: str, root: str, changelog: str = "changelog",
+                every: str | None = None):
     """Run a streaming aggregate as a named table that resumes after a restart.
 
     The aggregate's state and progress live in ``<root>/_checkpoint``, so a
@@ -134,7 +146,7 @@ def materialize(table: DataFrame, name: str, root: str, changelog: str = "change
     w = (table.writeStream.outputMode("update")
          .option("checkpointLocation", _ckpt(root))
          .foreachBatch(lambda df, bid: write_changelog(df, log, bid)))
-    return _finish(w, name)
+    return _finish(w, name, every)
 
 
 # -- word counts ------------------------------------------------------------
@@ -147,7 +159,7 @@ def word_count_stream(spark: SparkSession, source: StreamSource, root: str):
     """
     counts = (word_occurrences(source.read(spark), lower=True, keep=())
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
-    return materialize(counts, "word_count", root, COUNTS_OUT)
+    return materialize(counts, "word_count", root, COUNTS_OUT, source.every)
 
 
 def read_count_state(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
@@ -189,7 +201,7 @@ def running_count_stream(spark: SparkSession, source: StreamSource, root: str):
         occ.unpersist()
 
     w = source.read(spark).writeStream.option("checkpointLocation", _ckpt(root)).foreachBatch(batch)
-    return _finish(w, "running_count")
+    return _finish(w, "running_count", source.every)
 
 
 # -- keyed tables -----------------------------------------------------------
@@ -221,7 +233,7 @@ def latest_uppercase_stream(spark: SparkSession, source: StreamSource, root: str
 
     w = (table.writeStream.outputMode("update").option("checkpointLocation", _ckpt(root))
          .foreachBatch(batch))
-    return _finish(w, "latest_uppercase")
+    return _finish(w, "latest_uppercase", source.every)
 
 
 def read_latest_state(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
@@ -257,7 +269,7 @@ def uppercase_table_stream(spark: SparkSession, source: StreamSource, root: str)
     # Copies cannot change the winner by position, so no copy state is kept.
     w = (_writes(source.read(spark, dedupe=False)).writeStream
          .option("checkpointLocation", _ckpt(root)).foreachBatch(batch))
-    return _finish(w, "uppercase_table")
+    return _finish(w, "uppercase_table", source.every)
 
 
 def read_table_state(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
@@ -294,4 +306,4 @@ def process_by_key_stream(spark: SparkSession, source: StreamSource, root: str):
 
     w = (_writes(source.read(spark)).writeStream.option("checkpointLocation", _ckpt(root))
          .foreachBatch(batch))
-    return _finish(w, "process_by_key")
+    return _finish(w, "process_by_key", source.every)

@@ -146,3 +146,17 @@ def test_materialize_a_user_aggregate_resumes(spark, tmp_path):
                      "records_per_key", root)
     got = {r.key: r.records for r in jobs.compact(spark, f"{root}/changelog", "key", "records").collect()}
     assert got == {"a": 3, "b": 1}
+
+
+def test_continuous_mode_keeps_reading_new_files(spark, tmp_path):
+    inbox, root = str(tmp_path / "in"), str(tmp_path / "job")
+    land(spark, inbox, BATCH0)
+    q = jobs.copy_stream(spark, StreamSource(inbox, every="1 second"), root)
+    try:
+        q.processAllAvailable()
+        land(spark, inbox, BATCH1 + [BATCH0[0]])
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    out = spark.read.parquet(f"{root}/text.copy")
+    assert sorted(r.log_offset for r in out.collect()) == [0, 1, 2, 3]
