@@ -128,3 +128,32 @@ def test_utf8_repair_matches_maximal_subpart_replacement(spark):
     assert got[0] == "a�b"
     back = df.select(utf8_encode(utf8_decode("b")).alias("e")).collect()
     assert bytes(back[0].e) == b"a\xef\xbf\xbdb"
+
+
+def test_split_words_property(spark):
+    """Random Unicode text against a direct model of the splitting rule."""
+    import re
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    def model(v):
+        if v == "":
+            return [""]
+        parts = re.split(r"[^A-Za-z0-9_]+", v)
+        while parts and parts[-1] == "":
+            parts.pop()
+        return parts
+
+    samples = []
+
+    @settings(max_examples=400, deadline=None)
+    @given(st.text(alphabet=st.sampled_from(list("ab_9 .,-'\n\téßİΣ日") + ["̇", "😀"]), max_size=12))
+    def collect(v):
+        samples.append(v)
+
+    collect()
+    df = spark.createDataFrame([(v,) for v in samples], "v string")
+    got = [(r.v, r.w) for r in df.select("v", split_words("v").alias("w")).collect()]
+    bad = [(v, w) for v, w in got if w != model(v)]
+    assert not bad, bad[:5]

@@ -34,3 +34,24 @@ def test_stateless_jobs_shuffle_only_to_drop_copies(spark, sf001):
 def test_latest_value_needs_no_copy_removal(spark, sf001):
     p = plan(table_jobs.latest_uppercase(spark, sf001))
     assert p.count("Exchange hashpartitioning(key") == 1 and "Python" not in p
+
+
+def test_no_job_evaluates_python(spark, sf001):
+    from recordflow.plans import offset_jobs
+    jobs = [text_jobs.copy_records, text_jobs.uppercase_values, text_jobs.lowercase_values,
+            text_jobs.split_lines, text_jobs.word_count, text_jobs.running_count,
+            text_jobs.record_count_by_key, text_jobs.first_word_count, text_jobs.word_count_unicode,
+            text_jobs.word_count_by_key, text_jobs.approx_word_count, text_jobs.approx_distinct_words,
+            text_jobs.encode_word_counts, text_jobs.word_count_updates,
+            text_jobs.latest_uppercase_updates, table_jobs.latest_uppercase, table_jobs.latest_lines,
+            table_jobs.uppercase_table, table_jobs.state_history, table_jobs.state_as_of,
+            table_jobs.process_by_key, offset_jobs.committed_positions, offset_jobs.unread_records,
+            offset_jobs.consumer_lag, offset_jobs.compact_changelog, offset_jobs.word_count_resumed,
+            offset_jobs.resume_uppercase_table, offset_jobs.hot_keys, offset_jobs.late_records,
+            routing_jobs.route_by_parity, routing_jobs.route_metrics, routing_jobs.branch_first_match,
+            routing_jobs.format_records, routing_jobs.encode_records, codec_jobs.decode_records,
+            codec_jobs.decode_rejects, codec_jobs.copy_raw_text, codec_jobs.split_lines_raw,
+            codec_jobs.word_count_raw, codec_jobs.route_raw_by_parity, codec_jobs.compacted_topics]
+    for job in jobs:
+        p = plan(job(spark, sf001))
+        assert "Python" not in p and "ArrowEval" not in p, job.__name__
