@@ -17,6 +17,8 @@ def word_occurrences(records: DataFrame, lower: bool = True, splitter=split_word
     can change length and introduce separators, so the order matters).  A
     null value gives no rows.
     """
-    v = F.lower(F.col("value")) if lower else F.col("value")
     cols = [c for c in keep if c in records.columns]
-    return records.select(*cols, F.posexplode(splitter(v)).alias("pos", word_col))
+    # Lower-case once in a projection; the splitter refers to the result
+    # several times.
+    text = records.select(*cols, (F.lower("value") if lower else F.col("value")).alias("_text"))
+    return text.select(*cols, F.posexplode(splitter(F.col("_text"))).alias("pos", word_col))

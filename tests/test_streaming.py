@@ -160,3 +160,36 @@ def test_continuous_mode_keeps_reading_new_files(spark, tmp_path):
         q.stop()
     out = spark.read.parquet(f"{root}/text.copy")
     assert sorted(r.log_offset for r in out.collect()) == [0, 1, 2, 3]
+
+
+def _retry_last_batch(root):
+    """Forget that the last micro-batch was committed, so a restart runs it again."""
+    import os
+    commits = os.path.join(root, "_checkpoint", "commits")
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
+    return last
+
+
+def test_retried_batches_rewrite_the_same_outputs(spark, tmp_path):
+    inbox = str(tmp_path / "in")
+    src = StreamSource(inbox, max_files_per_trigger=1)
+    land(spark, inbox, BATCH0)
+    land(spark, inbox, BATCH1 + BATCH2)
+    runs = {
+        "rc": (jobs.running_count_stream, lambda r: spark.read.parquet(f"{r}/counts.out")),
+        "wc": (jobs.word_count_stream, lambda r: spark.read.parquet(f"{r}/counts.out")),
+        "proc": (jobs.process_by_key_stream, lambda r: spark.read.parquet(f"{r}/out")),
+        "table": (jobs.uppercase_table_stream, lambda r: jobs.read_table_state(spark, r)),
+        "latest": (jobs.latest_uppercase_stream, lambda r: spark.read.parquet(f"{r}/changelog")),
+    }
+    for name, (job, output) in runs.items():
+        root = str(tmp_path / name)
+        job(spark, src, root)
+        first = sorted(output(root).collect())
+        assert _retry_last_batch(root) == 1
+        job(spark, src, root)
+        assert sorted(output(root).collect()) == first, name
