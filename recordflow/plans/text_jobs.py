@@ -20,7 +20,7 @@ from recordflow.plans import duckdb_sql as _q
 from recordflow.session import scratch_dir
 from recordflow.sources.schemas import COUNTS_OUT, TEXT_COPY, TEXT_WORDS
 from recordflow.sources.sinks import read_snapshot, write_changelog, write_snapshot, write_topic
-from recordflow.sources.tables import LOG_ORDER, distinct_records, read_table, spread
+from recordflow.sources.tables import LOG_ORDER, distinct_records, read_table
 
 WORD_ORDER = ("log_offset", "partition_id", "pos")
 # Batches per slice when summing per-batch counts over batches.
@@ -106,14 +106,14 @@ def restore_counts(spark: SparkSession, out_root: str) -> DataFrame:
 def running_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every word occurrence in log order with that word's count so far.
 
-    Copies of a record give identical occurrences, which are dropped inside
-    the per-(slice, word) shuffle the count needs anyway, so record values are
-    never shuffled.  Slice cut points come from the offset column alone.
+    Record copies are dropped before tokenizing: occurrences outnumber
+    records by far, so removing copies among them would cost much more.
+    Slice cut points come from the offset column alone (a narrow scan).
     """
-    occ = word_occurrences(spread(text_records(spark, tables_dir)), lower=True,
+    occ = word_occurrences(records(spark, tables_dir), lower=True,
                            keep=("partition_id", "log_offset"))
     offsets = text_records(spark, tables_dir).select("log_offset")
-    return running_count_op(occ, "word", WORD_ORDER, cuts_from=offsets, drop_copies=True).select(
+    return running_count_op(occ, "word", WORD_ORDER, cuts_from=offsets).select(
         "partition_id", "log_offset", "pos", "word", "count")
 
 

@@ -62,16 +62,3 @@ def distinct_records(df: DataFrame, id_cols=RECORD_ID) -> DataFrame:
         return df.dropDuplicates(cols)
     return df.repartition(*cols).dropDuplicates(cols)
 
-
-def spread(df: DataFrame, id_cols=RECORD_ID) -> DataFrame:
-    """Spread rows over the cluster when the input has too few splits to use it.
-
-    A large input already scans in many parallel splits and is returned as
-    is.  A small one (a single Parquet row group is a single task) is
-    hash-partitioned on the record identity, so heavy per-row work such as
-    tokenizing runs in parallel; copies stay together.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *[c for c in id_cols if c in df.columns])
