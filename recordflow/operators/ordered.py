@@ -99,11 +99,16 @@ def running_count(df: DataFrame, key: str, order: Sequence[str], count_col: str
         t = _without_copies(t, key, order)
     local = t.withColumn("_local", F.row_number().over(
         Window.partitionBy(SLICE, key).orderBy(*order)))
-    # Sizes come from the windowed rows themselves: both branches then share
-    # one subtree, so the rows are shuffled once and the shuffle is reused.
-    last = _whole_row_extreme(local, F.max, [F.col("_local").alias("n")], (SLICE, key))
-    sizes = local.groupBy(SLICE, key).agg(last.alias("_last")).select(
-        SLICE, key, F.col("_last.n").alias("_n"))
+    if drop_copies:
+        # Sizes come from the windowed rows: both branches then share one
+        # subtree, so the rows (and their copy removal) are shuffled once.
+        last = _whole_row_extreme(local, F.max, [F.col("_local").alias("n")], (SLICE, key))
+        sizes = local.groupBy(SLICE, key).agg(last.alias("_last")).select(
+            SLICE, key, F.col("_last.n").alias("_n"))
+    else:
+        # A map-side partial count shuffles only one row per (slice, key) and
+        # input split: cheaper than sorting the rows a second time.
+        sizes = t.groupBy(SLICE, key).agg(F.count(F.lit(1)).alias("_n"))
     prior = sizes.select(
         SLICE, key,
         F.coalesce(F.sum("_n").over(Window.partitionBy(key).orderBy(SLICE)
