@@ -78,7 +78,22 @@ def _without_copies(t: DataFrame, key: str | None, order: Sequence[str]) -> Data
     shuffle of its own.
     """
     part = [SLICE] + ([key] if key else [])
-    return t.repartition(*part).dropDuplicates(part + list(order))
+    return _clustered(t, key).dropDuplicates(part + list(order))
+
+
+def _clustered(t: DataFrame, key: str | None) -> DataFrame:
+    """Cluster rows by (slice[, key]).
+
+    With a key, hashing spreads the many (slice, key) pairs evenly.  By slice
+    alone there are only as many groups as partitions, and hashing would
+    leave some tasks with several slices and others empty; range
+    partitioning on the slice index gives each task about one slice.
+    Results depend only on slice values, never on where a slice is placed.
+    """
+    if key:
+        return t.repartition(SLICE, key)
+    n = t.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    return t.repartitionByRange(int(n), SLICE)
 
 
 def running_count(df: DataFrame, key: str, order: Sequence[str], count_col: str = "count",
@@ -171,8 +186,7 @@ def with_sequence(df: DataFrame, order: Sequence[str], seq_col: str = "seq",
     equal in the order columns are one row.
     """
     t = _sliced(df, order, slices, cuts_from)
-    if drop_copies:
-        t = _without_copies(t, None, order)
+    t = _without_copies(t, None, order) if drop_copies else _clustered(t, None)
     local = t.withColumn("_local", F.row_number().over(Window.partitionBy(SLICE).orderBy(*order)))
     last = _whole_row_extreme(local, F.max, [F.col("_local").alias("n")], (SLICE,))
     sizes = local.groupBy(SLICE).agg(last.alias("_last")).select(SLICE, F.col("_last.n").alias("_n"))
