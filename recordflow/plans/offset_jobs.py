@@ -154,6 +154,31 @@ def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("_seen").alias("seen_created_at"), gap.alias("late_by_seconds")))
 
 
+def retained_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the input topics that time-based retention still keeps.
+
+    For a topic whose catalog policy is ``delete`` with ``retention_hours``
+    set, a record is kept when its ``created_at`` is at most that many hours
+    before the topic's newest record.  Topics without such a policy (compact,
+    unlimited retention, or not in the catalog) keep every record.
+    """
+    cols = ["topic", "partition_id", "log_offset", "created_at"]
+    recs = (read_table(spark, tables_dir, "text_records").select(*cols)
+            .unionByName(read_table(spark, tables_dir, "int_records").select(*cols))
+            .dropDuplicates(["topic", "partition_id", "log_offset"]))
+    newest = recs.groupBy("topic").agg(F.max("created_at").alias("_newest"))
+    policy = (read_table(spark, tables_dir, "topic_catalog")
+              .where((F.lower(F.trim("cleanup_policy")) == "delete") & F.col("retention_hours").isNotNull())
+              .select("topic", "retention_hours"))
+    limits = newest.join(policy, "topic").select(
+        "topic", (F.unix_micros("_newest") - F.col("retention_hours").cast("bigint") * 3_600_000_000)
+        .alias("_oldest_kept"))
+    kept = join_side_table(recs, limits, "topic", "left")
+    return (kept.where(F.col("_oldest_kept").isNull()
+                       | (F.unix_micros("created_at") >= F.col("_oldest_kept")))
+            .select(*cols))
+
+
 # Reference SQL (DuckDB over the tables as views) for the jobs above.
 
 _ALL_RECORDS = """(SELECT DISTINCT topic, partition_id, log_offset, key, value FROM text_records
@@ -220,3 +245,14 @@ SELECT topic, partition_id, log_offset, created_at, seen_created_at,
        (epoch_us(seen_created_at) - epoch_us(created_at)) / 1e6 AS late_by_seconds
 FROM seen WHERE created_at < seen_created_at
 """
+RETAINED_RECORDS_SQL = """
+WITH recs AS (SELECT DISTINCT topic, partition_id, log_offset, created_at FROM text_records
+              UNION SELECT DISTINCT topic, partition_id, log_offset, created_at FROM int_records),
+limits AS (SELECT r.topic, max(epoch_us(r.created_at)) - CAST(c.retention_hours AS BIGINT) * 3600000000 AS oldest
+           FROM recs r JOIN topic_catalog c ON r.topic = c.topic
+           WHERE lower(trim(c.cleanup_policy)) = 'delete' AND c.retention_hours IS NOT NULL
+           GROUP BY r.topic, c.retention_hours)
+SELECT r.topic, r.partition_id, r.log_offset, r.created_at
+FROM recs r LEFT JOIN limits l ON r.topic = l.topic
+WHERE l.oldest IS NULL OR epoch_us(r.created_at) >= l.oldest
+"""

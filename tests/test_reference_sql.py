@@ -47,6 +47,7 @@ CASES = [
     (codec_jobs.compacted_topics, codec_jobs.COMPACTED_TOPICS_SQL),
     (offset_jobs.hot_keys, offset_jobs.HOT_KEYS_SQL),
     (offset_jobs.late_records, offset_jobs.LATE_RECORDS_SQL),
+    (offset_jobs.retained_records, offset_jobs.RETAINED_RECORDS_SQL),
     (sq.copy_records_stream, text_jobs.COPY_RECORDS_SQL),
     (sq.uppercase_values_stream, text_jobs.UPPERCASE_VALUES_SQL),
     (sq.split_lines_stream, text_jobs.SPLIT_LINES_SQL),
