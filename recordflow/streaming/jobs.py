@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.text import format_line
 from recordflow.operators.aggregates import latest_by_key, latest_struct
+from recordflow.operators.joins import join_side_table
 from recordflow.operators.ordered import running_count
 from recordflow.operators.state import previous_values
 from recordflow.operators.words import word_occurrences
@@ -263,8 +264,7 @@ def uppercase_table_stream(spark: SparkSession, source: StreamSource, root: str)
         prior = snapshot_before(spark, table_root, TABLE_SCHEMA, bid)
         new = (latest_by_key(df, keep_position=True)
                .select("key", F.upper("value").alias("value"), "partition_id", "log_offset"))
-        merged = latest_by_key(prior.unionByName(new), keep_position=True)
-        write_snapshot(merged.select("key", "value", "partition_id", "log_offset"), table_root, bid)
+        write_snapshot(apply_updates(prior, new), table_root, bid)
 
     # Copies cannot change the winner by position, so no copy state is kept.
     w = (_writes(source.read(spark, dedupe=False)).writeStream
@@ -272,6 +272,28 @@ def uppercase_table_stream(spark: SparkSession, source: StreamSource, root: str)
     return _finish(w, "uppercase_table", source.every)
 
 
+def apply_updates(table: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merge one row per key of ``updates`` into ``table``; a later position wins.
+
+    The table is not shuffled: each of its rows meets the batch's update for
+    its key through a join that broadcasts the updates when their size allows.
+    Only the table's key column is shuffled, to find keys that are new.
+    """
+    cand = updates.select("key", F.col("value").alias("_v"), F.col("partition_id").alias("_p"),
+                          F.col("log_offset").alias("_o"))
+    met = join_side_table(table, cand, "key", "left")
+    later = F.col("_o").isNotNull() & (F.struct(F.col("_o"), F.col("_p"))
+                                       > F.struct(F.col("log_offset"), F.col("partition_id")))
+    kept = met.select(
+        "key",
+        F.when(later, F.col("_v")).otherwise(F.col("value")).alias("value"),
+        F.when(later, F.col("_p")).otherwise(F.col("partition_id")).alias("partition_id"),
+        F.when(later, F.col("_o")).otherwise(F.col("log_offset")).alias("log_offset"))
+    fresh = updates.join(table.select("key"), "key", "left_anti").select(
+        "key", "value", "partition_id", "log_offset")
+    return kept.unionByName(fresh)
+
+
 def read_table_state(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
     """The upper-case table as committed after ``batch_id`` (default: the last batch)."""
     return read_snapshot(spark, f"{root.rstrip('/')}/table", TABLE_SCHEMA, batch_id)

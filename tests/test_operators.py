@@ -236,3 +236,12 @@ def test_ordered_operators_drop_copies_in_their_shuffle(spark):
     assert sorted(got) == sorted(want)
     seq = with_sequence(df.select("partition_id", "log_offset"), order, "seq", slices=5, drop_copies=True)
     assert sorted(r.seq for r in seq.collect()) == list(range(len(rows)))
+
+
+def test_apply_updates_keeps_the_later_position(spark):
+    from recordflow.streaming.jobs import TABLE_SCHEMA, apply_updates
+    table = spark.createDataFrame([("a", "OLD", 0, 10), ("b", "KEEP", 1, 50), ("c", "C", 0, 1)], TABLE_SCHEMA)
+    updates = spark.createDataFrame([("a", "NEW", 0, 12), ("b", "EARLIER", 0, 40), ("d", "D", 2, 3),
+                                     ("c", "TIE", 1, 1)], TABLE_SCHEMA)
+    got = {r.key: (r.value, r.partition_id, r.log_offset) for r in apply_updates(table, updates).collect()}
+    assert got == {"a": ("NEW", 0, 12), "b": ("KEEP", 1, 50), "c": ("TIE", 1, 1), "d": ("D", 2, 3)}
