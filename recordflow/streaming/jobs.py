@@ -194,11 +194,13 @@ def running_count_stream(spark: SparkSession, source: StreamSource, root: str):
     def batch(df: DataFrame, bid: int):
         occ = word_occurrences(df, lower=True, keep=("partition_id", "log_offset")).persist()
         prior = snapshot_before(spark, totals_root, TOTALS_SCHEMA, bid)
-        rows = running_count(occ, "word", ("log_offset", "partition_id", "pos"), "count", base=prior)
+        added = occ.groupBy("word").agg(F.count(F.lit(1)).alias("count")).persist()
+        # Only the totals of words in this batch are needed to continue counting.
+        base = join_side_table(prior, added.select("word"), "word", "left_semi")
+        rows = running_count(occ, "word", ("log_offset", "partition_id", "pos"), "count", base=base)
         write_changelog(rows.select("partition_id", "log_offset", "pos", "word", "count"), log, bid)
-        added = occ.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-        totals = prior.unionByName(added).groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
-        write_snapshot(totals, totals_root, bid)
+        write_snapshot(merge_counts(prior, added), totals_root, bid)
+        added.unpersist()
         occ.unpersist()
 
     w = source.read(spark).writeStream.option("checkpointLocation", _ckpt(root)).foreachBatch(batch)
@@ -272,8 +274,11 @@ def uppercase_table_stream(spark: SparkSession, source: StreamSource, root: str)
     return _finish(w, "uppercase_table", source.every)
 
 
-def apply_updates(table: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge one row per key of ``updates`` into ``table``; a later position wins.
+def apply_updates(table: DataFrame, updates: DataFrame, later_wins: bool = True) -> DataFrame:
+    """Merge one row per key of ``updates`` into ``table``.
+
+    With ``later_wins`` an update replaces an entry only if its position is
+    later; otherwise every update replaces its key's entry (processing order).
 
     The table is not shuffled: each of its rows meets the batch's update for
     its key through a join that broadcasts the updates when their size allows.
@@ -282,8 +287,10 @@ def apply_updates(table: DataFrame, updates: DataFrame) -> DataFrame:
     cand = updates.select("key", F.col("value").alias("_v"), F.col("partition_id").alias("_p"),
                           F.col("log_offset").alias("_o"))
     met = join_side_table(table, cand, "key", "left")
-    later = F.col("_o").isNotNull() & (F.struct(F.col("_o"), F.col("_p"))
-                                       > F.struct(F.col("log_offset"), F.col("partition_id")))
+    later = F.col("_o").isNotNull()
+    if later_wins:
+        later = later & (F.struct(F.col("_o"), F.col("_p"))
+                         > F.struct(F.col("log_offset"), F.col("partition_id")))
     kept = met.select(
         "key",
         F.when(later, F.col("_v")).otherwise(F.col("value")).alias("value"),
@@ -294,6 +301,18 @@ def apply_updates(table: DataFrame, updates: DataFrame) -> DataFrame:
     return kept.unionByName(fresh)
 
 
+def merge_counts(totals: DataFrame, added: DataFrame) -> DataFrame:
+    """Add one row per word of ``added`` (word, count) to ``totals`` without
+    shuffling ``totals``: the additions are broadcast when their size allows,
+    and only the word column is shuffled to find new words."""
+    add = added.select("word", F.col("count").alias("_n"))
+    met = join_side_table(totals, add, "word", "left")
+    kept = met.select("word", (F.col("count") + F.coalesce("_n", F.lit(0))).cast("bigint").alias("count"))
+    fresh = added.join(totals.select("word"), "word", "left_anti").select(
+        "word", F.col("count").cast("bigint").alias("count"))
+    return kept.unionByName(fresh)
+
+
 def read_table_state(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
     """The upper-case table as committed after ``batch_id`` (default: the last batch)."""
     return read_snapshot(spark, f"{root.rstrip('/')}/table", TABLE_SCHEMA, batch_id)
@@ -314,16 +333,17 @@ def process_by_key_stream(spark: SparkSession, source: StreamSource, root: str):
         writes = df.select("key", F.upper("value").alias("value"), "partition_id", "log_offset").persist()
         prior = snapshot_before(spark, state_root, TABLE_SCHEMA, bid)
         local = previous_values(writes).select("key", "partition_id", "log_offset", "value", "replaced")
-        # Only a key's first record in the batch looks up the held value: one row per key.
-        held = prior.select("key", F.col("value").alias("replaced"))
-        firsts = (local.where(F.col("replaced").isNull()).drop("replaced")
-                  .join(held, "key", "left"))
-        rows = local.where(F.col("replaced").isNotNull()).unionByName(firsts)
+        # Only a key's first record in the batch looks up the held value: one row
+        # per key, and only the held values of this batch's keys are read out.
+        firsts = local.where(F.col("replaced").isNull()).drop("replaced")
+        held = join_side_table(prior.select("key", F.col("value").alias("replaced")),
+                               firsts.select("key"), "key", "left_semi")
+        rows = local.where(F.col("replaced").isNotNull()).unionByName(
+            firsts.join(held, "key", "left"))
         write_changelog(rows, f"{base}/out", bid)
-        last = latest_by_key(writes, keep_position=True)
-        merged = prior.join(last.select("key"), "key", "left_anti").unionByName(
-            last.select("key", "value", "partition_id", "log_offset"))
-        write_snapshot(merged, state_root, bid)
+        last = latest_by_key(writes, keep_position=True).select(
+            "key", "value", "partition_id", "log_offset")
+        write_snapshot(apply_updates(prior, last, later_wins=False), state_root, bid)
         writes.unpersist()
 
     w = (_writes(source.read(spark)).writeStream.option("checkpointLocation", _ckpt(root))
