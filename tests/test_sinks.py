@@ -38,3 +38,13 @@ def test_cli_list_and_run(spark, sf0001, tmp_path, capsys):
     assert "word_count" in capsys.readouterr().out
     cli.main(["run", "route_by_parity", "--tables", sf0001, "--out", str(tmp_path / "o")])
     assert '"dropped"' in capsys.readouterr().out
+
+
+def test_cli_stream_runs_and_resumes(spark, sf0001, tmp_path):
+    from recordflow.sources.tables import read_table
+    inbox, out = str(tmp_path / "in"), str(tmp_path / "out")
+    read_table(spark, sf0001, "text_records").coalesce(1).write.parquet(inbox)
+    cli.main(["stream", "copy_records", "--source", inbox, "--out", out])
+    cli.main(["stream", "copy_records", "--source", inbox, "--out", out])
+    copied = spark.read.parquet(f"{out}/text.copy")
+    assert copied.count() == text_jobs.copy_records(spark, sf0001).count()
