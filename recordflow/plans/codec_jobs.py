@@ -130,7 +130,9 @@ t AS (SELECT r.topic, r.partition_id, r.log_offset, r.key, r.value,
              WHEN r.key IS NOT NULL AND octet_length(r.key) <> (CASE c.kf WHEN 'int' THEN 4 WHEN 'long' THEN 8 END)
                THEN 'bad_key_length'
              WHEN r.value IS NOT NULL AND octet_length(r.value) <> (CASE c.vf WHEN 'int' THEN 4 WHEN 'long' THEN 8 END)
-               THEN 'bad_value_length' END AS reason
+               THEN 'bad_value_length'
+             WHEN c.kf NOT IN ('string', 'int') OR c.vf NOT IN ('string', 'int', 'long')
+               THEN 'unknown_format' END AS reason
       FROM r LEFT JOIN c ON r.topic = c.topic)
 SELECT * FROM t WHERE reason IS NOT NULL
 """

@@ -21,6 +21,11 @@ from recordflow.sources.tables import distinct_records
 UNKNOWN_TOPIC = "unknown_topic"
 BAD_KEY_LENGTH = "bad_key_length"
 BAD_VALUE_LENGTH = "bad_value_length"
+UNKNOWN_FORMAT = "unknown_format"
+
+# Formats each side can be decoded into (there is no long key column).
+KEY_FORMATS = ("string", "int")
+VALUE_FORMATS = ("string", "int", "long")
 
 
 def _width(fmt) -> F.Column:
@@ -34,8 +39,9 @@ def tag_decoded(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     read), key_string, key_int, value_string, value_long, reason.  ``reason``
     is null for decoded records; otherwise the first failing rule:
     unknown topic, then a non-null int/long key of the wrong length, then a
-    non-null int/long value of the wrong length.  Invalid UTF-8 is repaired,
-    never rejected.
+    non-null int/long value of the wrong length, then a format that cannot be
+    decoded (rather than decoding to nothing).  Invalid UTF-8 is repaired,
+    never rejected; an int value is widened into ``value_long``.
     """
     formats = catalog.select(
         "topic",
@@ -49,6 +55,7 @@ def tag_decoded(raw: DataFrame, catalog: DataFrame) -> DataFrame:
         F.when(kf.isNull(), F.lit(UNKNOWN_TOPIC))
         .when(key.isNotNull() & (F.length(key) != _width(kf)), F.lit(BAD_KEY_LENGTH))
         .when(value.isNotNull() & (F.length(value) != _width(vf)), F.lit(BAD_VALUE_LENGTH))
+        .when(~kf.isin(*KEY_FORMATS) | ~vf.isin(*VALUE_FORMATS), F.lit(UNKNOWN_FORMAT))
     )
     ok = reason.isNull()
     return df.select(
@@ -56,7 +63,8 @@ def tag_decoded(raw: DataFrame, catalog: DataFrame) -> DataFrame:
         F.when(ok & (kf == "string"), utf8_decode(key)).alias("key_string"),
         F.when(ok & (kf == "int"), bytes_to_int(key)).alias("key_int"),
         F.when(ok & (vf == "string"), utf8_decode(value)).alias("value_string"),
-        F.when(ok & (vf == "long"), bytes_to_long(value)).alias("value_long"),
+        F.when(ok & (vf == "long"), bytes_to_long(value))
+         .when(ok & (vf == "int"), bytes_to_int(value).cast("bigint")).alias("value_long"),
         reason.alias("reason"),
     )
 

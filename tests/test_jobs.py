@@ -75,7 +75,9 @@ def test_parity_routing_fixture(spark, tmp_path):
 def test_decode_rules(spark, tmp_path):
     # Made-up catalog and records for the test, with deliberately corrupted bytes.
     catalog = [("raw.ints", "Int", "string", "delete", 24, T0),
-               ("raw.counts", "STRING", "long", "compact", None, T0)]
+               ("raw.counts", "STRING", "long", "compact", None, T0),
+               ("raw.floats", "string", "float", "delete", 24, T0),
+               ("raw.small", "string", "int", "delete", 24, T0)]
     raw = [
         ("raw.ints", 0, 0, T0, bytes.fromhex("FFFFFFFD"), b"a\xffb"),
         ("raw.ints", 0, 1, T0, bytes.fromhex("0001"), b"x"),
@@ -83,15 +85,18 @@ def test_decode_rules(spark, tmp_path):
         ("raw.counts", 0, 3, T0, b"a", bytes.fromhex("C8")),
         ("raw.counts", 0, 4, T0, None, None),
         ("raw.unlisted", 0, 5, T0, b"k", b"v"),
+        ("raw.floats", 0, 6, T0, b"k", bytes.fromhex("3F800000")),
+        ("raw.small", 0, 7, T0, b"k", bytes.fromhex("FFFFFFFF")),
     ]
     d = str(tmp_path)
     write_table(spark, d, "topic_catalog", catalog)
     write_table(spark, d, "raw_records", raw + [raw[0]])
     ok = {r.log_offset: r for r in codec_jobs.decode_records(spark, d).collect()}
-    assert set(ok) == {0, 2, 4}
+    assert set(ok) == {0, 2, 4, 7}
+    assert ok[7].value_long == -1
     assert ok[0].key_int == -3 and ok[0].value_string == "a�b" and ok[0].key_string is None
     assert ok[2].key_string == "the" and ok[2].value_long == 200
     assert ok[4].key_string is None and ok[4].value_long is None
     rej = {r.log_offset: r.reason for r in codec_jobs.decode_rejects(spark, d).collect()}
-    assert rej == {1: "bad_key_length", 3: "bad_value_length", 5: "unknown_topic"}
-    assert codec_jobs.dedupe_records(spark, d).count() == 6
+    assert rej == {1: "bad_key_length", 3: "bad_value_length", 5: "unknown_topic", 6: "unknown_format"}
+    assert codec_jobs.dedupe_records(spark, d).count() == 8
