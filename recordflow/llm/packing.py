@@ -11,6 +11,7 @@ import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,24 +32,36 @@ class ChunkEncoder:
     a space is encoded whole.  Memory is bounded: after ``limit`` characters all is forgotten.
     """
 
-    def __init__(self, tokenizer_json: str, limit: int = 4_000_000):
+    def __init__(self, tokenizer_json: str, limit: int = 6_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.limit, self.held, self.known = limit, 0, {}
+        # Bytes of text that each token stands for.
+        vocabulary = self.tokenizer.get_vocab()
+        self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.widths[list(vocabulary.values())] = list(map(len, vocabulary))
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def learn(self, stretches: list[str]) -> None:
+        """Encode stretches, many in one text, and part the ids again by the bytes that they stand for."""
+        for at in range(0, len(stretches), 4096):
+            group = stretches[at:at + 4096]
+            ids = self.ids(["".join([f" {s}" for s in group])])[0]
+            ends = np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum([len(s.encode("utf-8", "replace")) + 1 for s in group])) + 1
+            data, ends = ids.tobytes(), (4 * ends).tolist()
+            self.known.update(zip(group, [data[a:b] for a, b in zip([0, *ends], ends)]))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         stretches = [t.split(" ") for t in texts]
         heads = self.ids([s[0] for s in stretches])
         if self.held > self.limit:
             self.known, self.held = {}, 0
-        new = [s for s in set().union(*(s[1:] for s in stretches)) - self.known.keys()]
-        plain = [s for s in new if s and not s[0].isspace()]
+        new = set().union(*(s[1:] for s in stretches)) - self.known.keys()
         self.known.update(dict.fromkeys(new))
-        self.known.update(zip(plain, (i.tobytes() for i in self.ids([f" {s}" for s in plain]))))
+        self.learn([s for s in new if s and not s[0].isspace()])
         self.held += sum(map(len, new))
         out = []
         for text, head, parts in zip(texts, heads, stretches):
@@ -57,6 +70,12 @@ class ChunkEncoder:
         return out
 
 
+@cache
+def encoder(tokenizer_json: str) -> ChunkEncoder:
+    """One for all tasks of a worker process."""
+    return ChunkEncoder(tokenizer_json)
+
+
 def cut_lengths(tokens: int, capacity: int) -> list[int]:
     """Lengths of a document's pieces: full sequences, then the largest full shares of one, and a short rest."""
     lengths = [capacity] * (tokens // capacity)
@@ -126,11 +145,11 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: int = 20
         return pa.RecordBatch.from_pydict(columns)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = ChunkEncoder(shared.value), Packer(capacity, TaskContext.get().partitionId() << 33)
+        packer = Packer(capacity, TaskContext.get().partitionId() << 33)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                encoded = encoder.encode([t or "" for t in part["text"].to_pylist()])
+                encoded = encoder(shared.value).encode([t or "" for t in part["text"].to_pylist()])
                 yield rows([piece for doc, ids in zip(part["doc_id"].to_pylist(), encoded)
                             for piece in packer.add(doc, np.append(ids, np.uint32(END_ID)).astype("<u4"))])
         yield rows(list(packer.rest()))
