@@ -6,9 +6,9 @@ to 16 bits.  Sketches of parts merge by the larger register, and the share of eq
 similarity.  Groups of registers (bands) that agree propose pairs; the likelihood of
 both sketches given the set sizes rejects most of the false ones; full sets decide on the rest.
 
-Texts with equal sets are one node from the start, and inside a band all nodes are first compared with the
-smallest only.  Pairs of other nodes are compared where that left a band in several components, so
-large groups of copies cost one comparison a member, and no link between components is missed.
+Texts with equal sets are one node from the start, and inside a band all nodes are first compared with one only, the
+likely original.  Where that leaves a band in several components, the rest is compared block by block inside of
+tasks, which return only links that join components.  So no table of pairs ever grows with the square of a group.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from recordflow.llm.words import WordHashes, words
 
 BANDS, BAND_REGISTERS = 32, 5
 REGISTERS = BANDS * BAND_REGISTERS
+# Most texts, and about most shingles, in a block of a cluster.
+BLOCK_TEXTS, BLOCK_SHINGLES = 512, 1 << 20
 # The sketch's scale: registers are 1 - log(smallest hash) to this base, and RATE spreads the hashes.
 BASE, RATE = 1.001, 20.0
 _draws = np.random.default_rng(20)
@@ -81,30 +83,63 @@ def sketch_documents(documents: DataFrame, shingle_words: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(sketch, "doc_id long, n_shingles long, set_key binary, registers binary")
 
 
-def likely_similar(pairs: DataFrame, similarity: float) -> DataFrame:
-    """Keep pairs whose most likely Jaccard similarity, by both sketches and set sizes, is at least ``similarity``.
+def likely(one: np.ndarray, other: np.ndarray, n_one: np.ndarray, n_other: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets may have this similarity, by the likelihood of both registers given the set sizes.
 
-    The likelihood has a single peak, so its slope at ``similarity`` tells on which side the peak lies.
+    The likelihood has a single peak, so its slope tells on which side the peak lies.  It is taken five standard errors below the
+    threshold: the estimate alone loses no pair.
     """
+    similarity = max(0.0, percent / 100 - 5 * (0.25 / REGISTERS) ** 0.5)
     scale = (BASE - 1) / BASE
+    more, fewer = (one > other).sum(1), (one < other).sum(1)
+    u = n_one / (n_one + n_other)
+    v = 1 - u
+    x = [np.maximum(y, 1e-9) for y in (u - v * similarity, v - u * similarity)]
+    p = [-np.log1p(-y * scale) / np.log(BASE) for y in x]
+    d = [scale / (1 - y * scale) / np.log(BASE) for y in x]
+    slope = (REGISTERS - more - fewer) * (v * d[0] + u * d[1]) / np.maximum(1 - p[0] - p[1], 1e-9) - more * v * d[0] / p[0] - fewer * u * d[1] / p[1]
+    return (slope >= 0) & (100 * np.minimum(n_one, n_other) >= percent * np.maximum(n_one, n_other))
 
+
+def likely_pairs(pairs: DataFrame, percent: int) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if not len(batch):
-                continue
-            one, other = (np.frombuffer(b"".join(batch[c].to_pylist()), ">u2").reshape(-1, REGISTERS) for c in ("registers_a", "registers_b"))
-            more, fewer = (one > other).sum(1), (one < other).sum(1)
-            size = batch["n_a"].to_numpy().astype(float)
-            u = size / (size + batch["n_b"].to_numpy())
-            v = 1 - u
-            p = [-np.log1p(-np.maximum(x, 1e-9) * scale) / np.log(BASE) for x in (u - v * similarity, v - u * similarity)]
-            d = [scale / (1 - np.maximum(x, 1e-9) * scale) / np.log(BASE) for x in (u - v * similarity, v - u * similarity)]
-            slope = (REGISTERS - more - fewer) * (v * d[0] + u * d[1]) / np.maximum(1 - p[0] - p[1], 1e-9) - more * v * d[0] / p[0] - fewer * u * d[1] / p[1]
-            yield batch.filter(pa.array(slope >= 0)).select(["a", "b"])
+            if len(batch):
+                one, other = (np.frombuffer(b"".join(batch[c].to_pylist()), ">u2").reshape(-1, REGISTERS) for c in ("registers_a", "registers_b"))
+                yield batch.filter(pa.array(likely(one, other, batch["n_a"].to_numpy(), batch["n_b"].to_numpy(), percent))).select(["a", "b"])
 
     return pairs.mapInArrow(keep, "a long, b long")
 
 
+def links_between(percent: int):
+    """Compare two blocks of a cluster, or one with itself: links that join components, each found once."""
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        node, block, n = (table[c].to_numpy() for c in ("node", "block", "n"))
+        registers_of = np.frombuffer(b"".join(table["registers"].to_pylist()), ">u2").astype(np.uint16).reshape(-1, REGISTERS)
+        shingles, starts = table["shingles"].combine_chunks(), table["shingles"].combine_chunks().offsets.to_numpy()
+        elements = shingles.values.to_numpy()
+        component = table["component"].to_numpy().copy()
+        right = np.flatnonzero(block == table["high"][0].as_py())
+        found = []
+        for i in np.flatnonzero(block == table["low"][0].as_py()):
+            others = right[component[right] != component[i]]
+            others = others[likely(registers_of[i][None], registers_of[others], n[i], n[others], percent)]
+            if not len(others):
+                continue
+            mine = elements[starts[i]:starts[i + 1]]
+            theirs = np.concatenate([elements[starts[j]:starts[j + 1]] for j in others])
+            hits = mine[np.minimum(np.searchsorted(mine, theirs), len(mine) - 1)] == theirs
+            common = np.add.reduceat(hits, np.cumsum(n[others]) - n[others], dtype=np.int64)
+            for j in others[100 * common >= percent * (n[i] + n[others] - common)]:
+                if component[i] != component[j]:
+                    found.append((node[i], node[j]))
+                    component[component == component[j]] = component[i]
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+    return compare
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text): doc_id, n_shingles, component_id, kept.
 
@@ -121,38 +156,58 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     band = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.xxhash64(i, F.substring("registers", i * width + 1, F.lit(width)))))
     banded = nodes.select("node", band.alias("band"))
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Pairs (a, b) that the full sets confirm."""
-        sides = [nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("registers").alias(f"registers_{x}")) for x in "ab"]
-        sized = pairs.join(sides[0], "a").join(sides[1], "b").where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-        # Five standard errors below the threshold: the estimate alone loses no pair.
-        likely = saved(likely_similar(sized, max(0.0, percent / 100 - 5 * (0.25 / REGISTERS) ** 0.5)).distinct(), "likely-pairs")
-        needed = saved(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "documents-to-compare")
-
+    def full_sets(wanted: DataFrame) -> DataFrame:
+        """(node, shingles) of the documents in ``wanted`` (doc_id), shingles sorted."""
         def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = WordHashes()
             for batch in batches:
                 for at in range(0, len(batch), 256):
                     part = batch.slice(at, 256)
                     yield pa.RecordBatch.from_pydict({"node": part["doc_id"], "shingles": pa.array(
-                        [shingle_set(words(t), shingle_words, hashes).view(np.int64) for t in part["text"].to_pylist()], pa.list_(pa.int64()))})
+                        [np.sort(shingle_set(words(t), shingle_words, hashes).view(np.int64)) for t in part["text"].to_pylist()], pa.list_(pa.int64()))})
 
-        sets = saved(texts.join(needed, "doc_id", "left_semi").mapInArrow(full, "node long, shingles array<long>"), "full-sets")
-        both = likely.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a").join(
+        needed = saved(wanted.distinct(), "documents-to-compare")
+        sets = texts.join(needed, "doc_id", "left_semi").mapInArrow(full, "node long, shingles array<long>")
+        return saved(sets.where("size(shingles) > 0"), "full-sets")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Pairs (a, b) that the full sets confirm."""
+        sides = [nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("registers").alias(f"registers_{x}")) for x in "ab"]
+        hopeful = saved(likely_pairs(pairs.join(sides[0], "a").join(sides[1], "b"), percent).distinct(), "likely-pairs")
+        sets = full_sets(hopeful.select(F.explode(F.array("a", "b")).alias("doc_id")))
+        both = hopeful.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a")), "a").join(
             sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b")), "b")
         common = F.size(F.array_intersect("of_a", "of_b"))
-        return saved(both.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).where("size(of_a) > 0").select("a", "b").distinct(), "confirmed-links")
-
-    leaders = banded.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("members")).where("members > 1")
-    first = linked(banded.join(leaders, "band").select("a", F.col("node").alias("b")).where("a < b").distinct())
+        return saved(both.where(100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b").distinct(), "confirmed-links")
+
+    def linked_across(open_bands: DataFrame) -> DataFrame:
+        """Links between components that bands (band, node, component) hold together.
+
+        Bands that overlap form a cluster, which is cut into blocks of bounded size; every two blocks meet in one task.
+        """
+        least = open_bands.groupBy("band").agg(F.min("node").alias("a"))
+        clusters = connected_components(open_bands.join(least, "band").select("a", F.col("node").alias("b"))).select("node", F.col("component").alias("cluster"))
+        members = open_bands.select("node", "component").distinct().join(clusters, "node").join(full_sets(open_bands.select(F.col("node").alias("doc_id"))), "node")
+        members = saved(members.join(nodes.select("node", "registers").dropDuplicates(["node"]), "node").withColumn("n", F.size("shingles").cast("long")), "cluster-members")
+        blocks = members.groupBy("cluster").agg(F.ceil(F.greatest(F.count("*") / BLOCK_TEXTS, F.sum("n") / BLOCK_SHINGLES)).cast("int").alias("blocks"))
+        dealt = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+        dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        return saved(dealt.select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "component", "n", "registers", "shingles")
+                     .groupBy("cluster", "low", "high").applyInArrow(links_between(percent), "a long, b long"), "links-across")
+
+    # In most bands, the text that others were copied from has what most copies have: it is the best one to compare with.
+    shared = saved(banded.join(banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "band"), "shared-bands")
+    fame = shared.groupBy("node").agg(F.sum("members").alias("fame"))
+    famed = shared.join(fame, "node").select("band", "node", F.struct(-F.col("fame"), "node").alias("rank"))
+    leaders = famed.groupBy("band").agg(F.min("rank").alias("first")).select("band", F.col("first.node").alias("leader"))
+    pairs = famed.join(leaders, "band").where("node != leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b"))
+    first = linked(pairs.distinct())
     grouped = saved(connected_components(first), "first-components")
-    placed = banded.join(grouped, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
+    placed = shared.select("band", "node").join(grouped, "node", "left").select("band", "node", F.coalesce("component", "node").alias("component"))
     split = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members")).where(
         "low < high AND members > 2").select("band")
     open_bands = saved(placed.join(split, "band"), "split-bands")
-    one, other = (open_bands.select("band", F.col("node").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
-    across = one.join(other, "band").where("in_a < in_b").select("a", "b").distinct()
-    links = first.union(linked(across))
+    links = first.union(linked_across(open_bands))
     components = connected_components(links)
     named = nodes.select("set_key", "node").join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("of_set"))
     by_set = sketched.select("doc_id", "n_shingles", "set_key").join(named, "set_key", "left")
