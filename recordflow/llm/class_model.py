@@ -115,10 +115,11 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12
             table[was] -= after
             table[:, was] -= before
             table[was, was] -= itself
-            # What each class would gain: its row and column of the table, the cell in both, and the totals.
+            # What each class would gain: its row and column of the table, the cell in both, and its totals.
+            # The totals of all classes count this unit as a neighbour, wherever it goes.
             rows, columns, own = gain(table + after) - gain(table), gain(table.T + before) - gain(table.T), table.diagonal()
             value = rows.sum(1) - rows.diagonal() + columns.sum(1) - columns.diagonal() + gain(own + after + before + itself) - gain(own)
-            for totals, more in ((table.sum(1), after), (table.sum(0), before)):
+            for totals, more in ((table.sum(1) + before, after), (table.sum(0) + after, before)):
                 value -= gain(totals + more.sum() + itself) - gain(totals)
             best = int(value.argmax())
             table[best] += after
