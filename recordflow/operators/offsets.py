@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.operators.joins import join_side_table
 
 POSITION = ("app_id", "topic", "partition_id")
 
@@ -26,19 +25,22 @@ def committed_positions(commits: DataFrame) -> DataFrame:
                     F.col("_w.t").alias("committed_at"), "commits"))
 
 
-def records_after_commits(records: DataFrame, commits: DataFrame, app_id: str) -> DataFrame:
+def records_after_commits(records: DataFrame, commits: DataFrame, app_id: str,
+                          committed_topics_only: bool = True) -> DataFrame:
     """Distinct records an app must still read: at or after its restart position.
 
-    ``records`` carries topic, partition_id and log_offset.  Only topics the
-    app has committed on are considered; partitions without a commit by the
-    app are read from their first record.
+    ``records`` carries topic, partition_id and log_offset.  Partitions without
+    a commit by the app are read from their first record.  Topics on which it has
+    committed nothing are left out, unless ``committed_topics_only`` is off:
+    then ``records`` holds just what the app reads, and a new app reads it all.
     """
     app = commits.where(F.col("app_id") == app_id)
-    topics = app.select("topic").distinct()
     positions = committed_positions(app).select("topic", "partition_id", "restart_offset")
-    mine = join_side_table(records, topics, "topic", "left_semi")
+    mine = records
+    if committed_topics_only:
+        mine = records.join(app.select("topic").distinct(), "topic", "left_semi")
     mine = mine.dropDuplicates(["topic", "partition_id", "log_offset"])
-    joined = join_side_table(mine, positions, ["topic", "partition_id"], "left")
+    joined = mine.join(positions, ["topic", "partition_id"], "left")
     return (joined.where(F.col("restart_offset").isNull()
                          | (F.col("log_offset") >= F.col("restart_offset")))
             .drop("restart_offset"))
@@ -64,7 +66,7 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
             .withColumn("restart_offset", F.coalesce("restart_offset", "first_offset")))
     cuts = grid.groupBy("topic", "partition_id").agg(
         F.array_sort(F.collect_set("restart_offset")).alias("_cuts"))
-    tagged = join_side_table(ids, cuts, ["topic", "partition_id"])
+    tagged = ids.join(cuts, ["topic", "partition_id"])
     tag = F.size(F.filter("_cuts", lambda c: c <= F.col("log_offset")))
     per_tag = (tagged.groupBy("topic", "partition_id", tag.alias("_tag"))
                .agg(F.count(F.lit(1)).alias("_n")))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.text import signed_parity
 from recordflow.functions.wire import utf8_encode
-from recordflow.operators.joins import join_side_table
 from recordflow.operators.transforms import peek
 from recordflow.operators.words import word_occurrences
 from recordflow.plans.routing_jobs import route_records
@@ -109,7 +108,7 @@ def compacted_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     compact = (catalog(spark, tables_dir)
                .where(F.lower(F.trim("cleanup_policy")) == "compact").select("topic"))
     raw = raw_records(spark, tables_dir).where(F.col("key").isNotNull())
-    recs = join_side_table(raw, compact, "topic", "left_semi")
+    recs = raw.join(compact, "topic", "left_semi")
     last = (recs.groupBy("topic", "partition_id", "key")
             .agg(F.max(F.struct(F.col("log_offset").alias("o"), F.col("value").alias("v"))).alias("_w")))
     return (last.where(F.col("_w.v").isNotNull())

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators.aggregates import latest_struct, top_k
-from recordflow.operators.joins import join_side_table
 from recordflow.operators.offsets import committed_positions as positions_op
 from recordflow.operators.offsets import consumer_lag as consumer_lag_op
 from recordflow.operators.offsets import records_after_commits
@@ -66,7 +65,7 @@ def compact_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_text_records(spark: SparkSession, tables_dir: str, app_id: str) -> DataFrame:
     recs = read_table(spark, tables_dir, "text_records")
-    return records_after_commits(recs, commits(spark, tables_dir), app_id)
+    return records_after_commits(recs, commits(spark, tables_dir), app_id, committed_topics_only=False)
 
 
 def word_count_resumed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,7 +128,7 @@ def hot_keys(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     # Totals from the per-key counts, so the records are read and shuffled once.
     totals = per_key.groupBy("topic").agg(F.sum("records").alias("_total"))
     ranked = top_k(per_key, ["topic"], [F.col("records").desc(), F.col("key").asc_nulls_first()], k)
-    return (join_side_table(ranked, totals, "topic")
+    return (ranked.join(totals, "topic")
             .select("topic", "rank", "key", "records",
                     F.round(F.col("records") / F.col("_total"), 6).alias("share")))
 
@@ -173,7 +172,7 @@ def retained_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     limits = newest.join(policy, "topic").select(
         "topic", (F.unix_micros("_newest") - F.col("retention_hours").cast("bigint") * 3_600_000_000)
         .alias("_oldest_kept"))
-    kept = join_side_table(recs, limits, "topic", "left")
+    kept = recs.join(limits, "topic", "left")
     return (kept.where(F.col("_oldest_kept").isNull()
                        | (F.unix_micros("created_at") >= F.col("_oldest_kept")))
             .select(*cols))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from recordflow.functions.wire import (
     bytes_to_int, bytes_to_long, int_to_bytes, long_to_bytes, utf8_decode, utf8_encode,
 )
-from recordflow.operators.joins import join_side_table
 from recordflow.sources.tables import distinct_records
 
 # Rejection reasons, in the order they are tested.
@@ -48,7 +47,7 @@ def tag_decoded(raw: DataFrame, catalog: DataFrame) -> DataFrame:
         F.lower(F.trim("key_format")).alias("_kf"),
         F.lower(F.trim("value_format")).alias("_vf"),
     )
-    df = join_side_table(distinct_records(raw), formats, "topic", "left")
+    df = distinct_records(raw).join(formats, "topic", "left")
     kf, vf = F.col("_kf"), F.col("_vf")
     key, value = F.col("key"), F.col("value")
     reason = (

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.text import format_line
 from recordflow.operators.aggregates import latest_by_key, latest_struct
-from recordflow.operators.joins import join_side_table
 from recordflow.operators.ordered import running_count
 from recordflow.operators.state import previous_values
 from recordflow.operators.words import word_occurrences
@@ -196,7 +195,7 @@ def running_count_stream(spark: SparkSession, source: StreamSource, root: str):
         prior = snapshot_before(spark, totals_root, TOTALS_SCHEMA, bid)
         added = occ.groupBy("word").agg(F.count(F.lit(1)).alias("count")).persist()
         # Only the totals of words in this batch are needed to continue counting.
-        base = join_side_table(prior, added.select("word"), "word", "left_semi")
+        base = prior.join(added.select("word"), "word", "left_semi")
         rows = running_count(occ, "word", ("log_offset", "partition_id", "pos"), "count", base=base)
         write_changelog(rows.select("partition_id", "log_offset", "pos", "word", "count"), log, bid)
         write_snapshot(merge_counts(prior, added), totals_root, bid)
@@ -286,7 +285,7 @@ def apply_updates(table: DataFrame, updates: DataFrame, later_wins: bool = True)
     """
     cand = updates.select("key", F.col("value").alias("_v"), F.col("partition_id").alias("_p"),
                           F.col("log_offset").alias("_o"))
-    met = join_side_table(table, cand, "key", "left")
+    met = table.join(cand, "key", "left")
     later = F.col("_o").isNotNull()
     if later_wins:
         later = later & (F.struct(F.col("_o"), F.col("_p"))
@@ -306,7 +305,7 @@ def merge_counts(totals: DataFrame, added: DataFrame) -> DataFrame:
     shuffling ``totals``: the additions are broadcast when their size allows,
     and only the word column is shuffled to find new words."""
     add = added.select("word", F.col("count").alias("_n"))
-    met = join_side_table(totals, add, "word", "left")
+    met = totals.join(add, "word", "left")
     kept = met.select("word", (F.col("count") + F.coalesce("_n", F.lit(0))).cast("bigint").alias("count"))
     fresh = added.join(totals.select("word"), "word", "left_anti").select(
         "word", F.col("count").cast("bigint").alias("count"))
@@ -336,8 +335,7 @@ def process_by_key_stream(spark: SparkSession, source: StreamSource, root: str):
         # Only a key's first record in the batch looks up the held value: one row
         # per key, and only the held values of this batch's keys are read out.
         firsts = local.where(F.col("replaced").isNull()).drop("replaced")
-        held = join_side_table(prior.select("key", F.col("value").alias("replaced")),
-                               firsts.select("key"), "key", "left_semi")
+        held = prior.select("key", F.col("value").alias("replaced")).join(firsts.select("key"), "key", "left_semi")
         rows = local.where(F.col("replaced").isNotNull()).unionByName(
             firsts.join(held, "key", "left"))
         write_changelog(rows, f"{base}/out", bid)

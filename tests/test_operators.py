@@ -257,3 +257,10 @@ def test_merge_counts_and_overwrite_updates(spark):
     updates = spark.createDataFrame([("a", "ARRIVED", 0, 5)], TABLE_SCHEMA)
     got = apply_updates(table, updates, later_wins=False).collect()
     assert [(r.value, r.log_offset) for r in got] == [("ARRIVED", 5)]
+
+
+def test_an_app_that_never_committed_reads_all_of_its_topic(spark):
+    df = spark.createDataFrame([("t", 0, o) for o in (3, 4, 4)], "topic string, partition_id int, log_offset bigint")
+    new = records_after_commits(df, commits_df(spark), "new-app", committed_topics_only=False)
+    assert sorted(r.log_offset for r in new.collect()) == [3, 4]
+    assert records_after_commits(df, commits_df(spark), "new-app").count() == 0
