@@ -94,7 +94,7 @@ def route_raw_by_parity_job(spark: SparkSession, tables_dir: str, out_root: str)
                    F.count(F.when(ok & (p >= 0), 1)).alias("routed"),
                    F.count(F.when(ok & (p == -1), 1)).alias("dropped"),
                    F.count(F.when(~ok, 1)).alias("rejected"))
-    write_topic(route_records(watched.where("key_ok").drop("key_ok")), out_root)
+    write_topic(route_records(watched.where("key_ok").drop("key_ok")), out_root, "route_raw_by_parity")
     return obs.get
 
 

@@ -54,7 +54,7 @@ def route_by_parity_job(spark: SparkSession, tables_dir: str, out_root: str) ->
     """Write both branches in one pass (one ``topic=`` folder each); return the counts."""
     obs = Observation("parity")
     watched = peek(int_records(spark, tables_dir), obs, *parity_metrics())
-    write_topic(route_records(watched), out_root)
+    write_topic(route_records(watched), out_root, "route_by_parity")
     return obs.get
 
 
@@ -101,7 +101,7 @@ def route_by_parity_encoded(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def route_by_parity_encoded_job(spark: SparkSession, tables_dir: str, out_root: str) -> None:
-    write_topic(route_by_parity_encoded(spark, tables_dir), out_root)
+    write_topic(route_by_parity_encoded(spark, tables_dir), out_root, "route_by_parity_encoded")
 
 
 # Reference SQL (DuckDB over the tables as views) for the jobs above.

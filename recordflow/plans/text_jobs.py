@@ -43,7 +43,7 @@ def copy_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def copy_records_job(spark: SparkSession, tables_dir: str, out_root: str) -> None:
-    write_topic(copy_records(spark, tables_dir).drop("topic"), out_root, TEXT_COPY)
+    write_topic(copy_records(spark, tables_dir).drop("topic"), out_root, "copy", TEXT_COPY)
 
 
 def uppercase_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def uppercase_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def uppercase_values_job(spark: SparkSession, tables_dir: str, out_root: str) -> None:
-    write_topic(uppercase_values(spark, tables_dir), out_root, TEXT_COPY)
+    write_topic(uppercase_values(spark, tables_dir), out_root, "upper", TEXT_COPY)
 
 
 def lowercase_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def split_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_lines_job(spark: SparkSession, tables_dir: str, out_root: str) -> None:
-    write_topic(split_lines(spark, tables_dir), out_root, TEXT_WORDS)
+    write_topic(split_lines(spark, tables_dir), out_root, "split", TEXT_WORDS)
 
 
 def words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -224,14 +224,10 @@ def latest_uppercase_updates_job(spark: SparkSession, tables_dir: str, out_root:
 def shared_output_topic_job(spark: SparkSession, tables_dir: str, out_root: str) -> None:
     """Run the copy and the upper-case job into one shared output topic.
 
-    Both jobs append to the same folder; each write adds its own files, so
-    neither overwrites the other.
+    Each appends to its own part of the topic, so they may also run side by side.
     """
-    path = f"{out_root.rstrip('/')}/{TEXT_COPY}"
-    copy = copy_records(spark, tables_dir).drop("topic").withColumn("job", F.lit("copy"))
-    copy.write.mode("append").parquet(path)
-    upper = uppercase_values(spark, tables_dir).withColumn("job", F.lit("upper"))
-    upper.write.mode("append").parquet(path)
+    copy_records_job(spark, tables_dir, out_root)
+    uppercase_values_job(spark, tables_dir, out_root)
 
 
 def shared_output_topic(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:

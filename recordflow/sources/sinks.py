@@ -3,41 +3,56 @@
 Everything is written as Parquet (or text for lines) under a root folder that
 stands in for the broker; a ``topic`` column becomes a ``topic=`` partition so
 one pass can feed several topics.  Writes that may be retried (one per
-micro-batch) overwrite only their own ``batch_id=`` or ``version=`` folder.
+micro-batch) replace only their own ``batch_id=`` folder or snapshot.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+COMMITS_SCHEMA = "version bigint, committed_at bigint, folder string"
 
 
-def write_topic(df: DataFrame, root: str, topic: str | None = None,
-                mode: str = "append") -> None:
-    """Append records to a topic folder.
+def write_topic(df: DataFrame, root: str, job: str, topic: str | None = None) -> None:
+    """Append a job's records to a topic folder.
 
-    With ``topic`` the records go to ``root/<topic>``; without it, the frame's
-    ``topic`` column routes each record to ``root/topic=<name>`` in one pass.
+    With ``topic`` the records go to ``root/<topic>/job=<job>``; without it, the frame's
+    ``topic`` column routes each record to ``root/job=<job>/topic=<name>`` in one pass.
+    Spark cleans up a folder's unfinished files when a write to it ends, so jobs that
+    run side by side each need a folder of their own.
     """
     if topic is not None:
-        df.write.mode(mode).parquet(f"{root.rstrip('/')}/{topic}")
+        df.write.mode("append").parquet(f"{root.rstrip('/')}/{topic}/job={job}")
     else:
-        df.write.mode(mode).partitionBy("topic").parquet(root)
+        df.write.mode("append").partitionBy("topic").parquet(f"{root.rstrip('/')}/job={job}")
+
+
+def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What jobs have written to ``path``; no rows if they have not written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def write_changelog(updates: DataFrame, root: str, batch_id: int | None = None) -> None:
     """Append table updates as a changelog; the last update per key is current.
 
     With ``batch_id`` the updates replace that batch's folder only, so a
-    retried micro-batch never duplicates its updates.
+    retried micro-batch never duplicates its updates.  A batch without updates
+    leaves a folder without rows.
     """
     if batch_id is None:
         updates.write.mode("append").parquet(root)
-        return
-    (updates.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(root))
+    else:
+        updates.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
 
 
 def write_lines(df: DataFrame, path: str, column: str = "line", mode: str = "append") -> None:
@@ -48,51 +63,48 @@ def write_lines(df: DataFrame, path: str, column: str = "line", mode: str = "app
 def write_snapshot(df: DataFrame, root: str, version: int) -> None:
     """Write a complete table snapshot as version ``version``.
 
-    The snapshot goes to its own ``version=N`` folder, replacing any earlier
-    attempt at the same version; then ``version`` is appended to the commit
-    log.  Readers use only committed versions, so they never see a snapshot
-    that is half written.
+    Every attempt writes a new folder, and the commit log then names it.
+    Readers open only folders named there, so they never see a snapshot that is
+    half written, nor lose the one they read when a version is written again.
     """
     root = root.rstrip("/")
-    df.write.mode("overwrite").parquet(f"{root}/data/version={version}")
+    folder = f"version={version}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{root}/data/{folder}")
     spark = df.sparkSession
-    (spark.createDataFrame([(int(version),)], "version bigint")
+    (spark.createDataFrame([(int(version), time.time_ns(), folder)], COMMITS_SCHEMA)
      .coalesce(1).write.mode("append").parquet(f"{root}/commits"))
 
 
-def committed_versions(spark: SparkSession, root: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{root.rstrip('/')}/commits")
-    except AnalysisException:
-        return spark.createDataFrame([], "version bigint")
-
-
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """Largest committed version (optionally below ``before``), or None."""
-    v = committed_versions(spark, root)
+def latest_commit(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, str] | None:
+    """Version and folder of the newest committed snapshot (optionally below ``before``), or None."""
+    commits = read_output(spark, f"{root.rstrip('/')}/commits", COMMITS_SCHEMA)
     if before is not None:
-        v = v.where(F.col("version") < before)
-    row = v.agg(F.max("version").alias("v")).first()
-    return None if row is None or row["v"] is None else int(row["v"])
+        commits = commits.where(F.col("version") < before)
+    last = commits.agg(F.max(F.struct("version", "committed_at", "folder")).alias("last")).first()["last"]
+    return None if last is None else (last["version"], last["folder"])
 
 
 def read_snapshot(spark: SparkSession, root: str, schema: str,
                   version: int | None = None) -> DataFrame:
     """Read the latest committed snapshot at or below ``version`` (default: the
     latest of all); empty if there is none."""
-    version = latest_version(spark, root, None if version is None else version + 1)
-    if version is None:
+    commit = latest_commit(spark, root, None if version is None else version + 1)
+    if commit is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/data/version={version}")
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/data/{commit[1]}")
 
 
 def snapshot_before(spark: SparkSession, root: str, schema: str, version: int) -> DataFrame:
-    """The latest committed snapshot older than ``version``; empty if none.
+    """The committed snapshot of the version before ``version``; empty for version 0.
 
     A micro-batch that builds snapshot N reads this, so a retry of batch N
-    starts from the same state as the first attempt.
+    starts from the same state as the first attempt.  Every batch commits a
+    snapshot: if the one before is missing, the state is lost and this fails
+    instead of starting from nothing.
     """
-    prior = latest_version(spark, root, before=version)
-    if prior is None:
+    if version == 0:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/data/version={prior}")
+    commit = latest_commit(spark, root, before=version)
+    if commit is None or commit[0] != version - 1:
+        raise RuntimeError(f"{root} has no committed snapshot {version - 1} to continue from")
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/data/{commit[1]}")

@@ -14,10 +14,13 @@ retried batch overwrites, so retries never duplicate.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from recordflow.functions.text import format_line
 from recordflow.operators.aggregates import latest_by_key, latest_struct
@@ -27,7 +30,7 @@ from recordflow.operators.words import word_occurrences
 from recordflow.plans.routing_jobs import parity_metrics, route_records
 from recordflow.sources.schemas import COUNTS_OUT, TEXT_COPY, TEXT_WORDS
 from recordflow.sources.sinks import (
-    read_snapshot, snapshot_before, write_changelog, write_lines, write_snapshot,
+    read_output, read_snapshot, snapshot_before, write_changelog, write_lines, write_snapshot,
 )
 from recordflow.sources.tables import LOG_ORDER, distinct_records, read_topic
 
@@ -113,21 +116,43 @@ def route_parity_stream(spark: SparkSession, source: StreamSource, root: str):
     """Route by parity into one ``topic=`` folder per branch, in one pass.
 
     Seen / even / odd / dropped counts of every micro-batch are observed as
-    ``parity`` metrics in the query progress.
+    ``parity`` metrics in the query progress (see :class:`BatchMetrics`).
     """
     watched = source.read(spark).observe("parity", *parity_metrics())
     return _append_files(route_records(watched), root, "topics", "route_by_parity",
                          partition_by="topic", every=source.every)
 
 
-def observed(query, name: str) -> list[dict]:
-    """Observed metrics ``name`` of every micro-batch of a finished query."""
-    out = []
-    for p in query.recentProgress:
-        m = p.observedMetrics.get(name) if hasattr(p, "observedMetrics") else None
-        if m is not None:
-            out.append({"batch_id": p.batchId, **m.asDict()})
-    return out
+class BatchMetrics(StreamingQueryListener):
+    """Observed metrics of every micro-batch, however many there are.
+
+    A query itself remembers only its last batches.  Add this listener with
+    ``spark.streams.addListener`` before starting the query.
+    """
+
+    def __init__(self):
+        self._batches = defaultdict(list)
+        self._ended = defaultdict(Event)
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        self._batches[str(event.progress.runId)].append(event.progress)
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryTerminated(self, event):
+        self._ended[str(event.runId)].set()
+
+    def of(self, query, name: str) -> list[dict]:
+        """Metrics ``name`` of the query's batches so far; of all of them once it has stopped."""
+        run = str(query.runId)
+        if not query.isActive and not self._ended[run].wait(60):
+            raise TimeoutError(f"the end of query {run} was not reported")
+        return [{"batch_id": p.batchId, **p.observedMetrics[name].asDict()}
+                for p in self._batches[run] if name in p.observedMetrics]
 
 
 # -- named aggregates -------------------------------------------------------
@@ -172,9 +197,14 @@ def read_count_state(spark: SparkSession, root: str, batch_id: int | None = None
     return state.select(F.col("key.word").alias("word"), F.col("value.count").alias("count"))
 
 
-def compact(spark: SparkSession, changelog: str, key: str, value: str) -> DataFrame:
-    """Last update per key of a changelog written with batch ids."""
-    log = spark.read.parquet(changelog)
+def compact(spark: SparkSession, changelog: str, key: str, value: str, types: str | None = None) -> DataFrame:
+    """Last update per key of a changelog written with batch ids.
+
+    With ``types`` (the columns ``key`` and ``value`` as a schema), a changelog
+    that no batch has written yet has no rows; without it, reading one fails.
+    """
+    log = spark.read.parquet(changelog) if types is None else read_output(
+        spark, changelog, f"{types}, batch_id bigint")
     last = log.groupBy(key).agg(latest_struct(("batch_id",), (value,)).alias("_w"))
     return last.select(key, F.col(f"_w.{value}").alias(value))
 
@@ -229,7 +259,7 @@ def latest_uppercase_stream(spark: SparkSession, source: StreamSource, root: str
         # The micro-batch runs the stateful aggregate once; the lines are then
         # made from this batch's own changelog folder.
         write_changelog(df, f"{base}/changelog", bid)
-        updates = spark.read.parquet(f"{base}/changelog/batch_id={bid}")
+        updates = spark.read.schema(df.schema).parquet(f"{base}/changelog/batch_id={bid}")
         write_lines(updates.select(format_line("key", "value").alias("line")),
                     f"{base}/lines/batch_id={bid}", mode="overwrite")
 

@@ -8,13 +8,15 @@ job's output as a batch DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from recordflow.session import scratch_dir
 from recordflow.sources.schemas import COUNTS_OUT, TEXT_COPY, TEXT_WORDS
+from recordflow.sources.sinks import read_output
 from recordflow.streaming import jobs
 from recordflow.streaming.jobs import StreamSource
 
+RECORD = "partition_id int, log_offset bigint, created_at timestamp, key string, value string"
+
 
 def table_source(tables_dir: str, table: str = "text_records", **kw) -> StreamSource:
     """A stream over one table file of ``tables_dir``."""
@@ -24,48 +26,47 @@ def table_source(tables_dir: str, table: str = "text_records", **kw) -> StreamSo
 def copy_records_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_dir(spark, "copy-stream")
     jobs.copy_stream(spark, table_source(tables_dir), root)
-    return spark.read.parquet(f"{root}/{TEXT_COPY}").select(
-        "topic", "partition_id", "log_offset", "created_at", "key", "value")
+    return read_output(spark, f"{root}/{TEXT_COPY}", f"topic string, {RECORD}")
 
 
 def uppercase_values_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_dir(spark, "upper-stream")
     jobs.uppercase_stream(spark, table_source(tables_dir), root)
-    return spark.read.parquet(f"{root}/{TEXT_COPY}").select(
-        "partition_id", "log_offset", "created_at", "key", "value")
+    return read_output(spark, f"{root}/{TEXT_COPY}", RECORD)
 
 
 def split_lines_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_dir(spark, "split-stream")
     jobs.split_stream(spark, table_source(tables_dir), root)
-    return spark.read.parquet(f"{root}/{TEXT_WORDS}").select(
-        "partition_id", "log_offset", "key", "pos", "word")
+    return read_output(spark, f"{root}/{TEXT_WORDS}",
+                       "partition_id int, log_offset bigint, key string, pos int, word string")
 
 
 def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_dir(spark, "wordcount-stream")
     jobs.word_count_stream(spark, table_source(tables_dir), root)
-    return jobs.compact(spark, f"{root}/{COUNTS_OUT}", "word", "count")
+    return jobs.compact(spark, f"{root}/{COUNTS_OUT}", "word", "count", "word string, count bigint")
 
 
 def running_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_dir(spark, "running-count-stream")
     jobs.running_count_stream(spark, table_source(tables_dir), root)
-    return spark.read.parquet(f"{root}/{COUNTS_OUT}").select(
-        "partition_id", "log_offset", "pos", "word", F.col("count").cast("bigint"))
+    return read_output(spark, f"{root}/{COUNTS_OUT}",
+                       "partition_id int, log_offset bigint, pos int, word string, count bigint")
 
 
 def route_by_parity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_dir(spark, "parity-stream")
     jobs.route_parity_stream(spark, table_source(tables_dir, "int_records"), root)
-    return spark.read.parquet(f"{root}/topics").select(
-        "topic", "partition_id", "log_offset", "key", "value")
+    routed = read_output(spark, f"{root}/topics",
+                         "partition_id int, log_offset bigint, key int, value string, topic string")
+    return routed.select("topic", "partition_id", "log_offset", "key", "value")
 
 
 def latest_uppercase_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_dir(spark, "latest-stream")
     jobs.latest_uppercase_stream(spark, table_source(tables_dir), root)
-    return jobs.compact(spark, f"{root}/changelog", "key", "value")
+    return jobs.compact(spark, f"{root}/changelog", "key", "value", "key string, value string")
 
 
 def uppercase_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,5 +78,5 @@ def uppercase_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def process_by_key_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = scratch_dir(spark, "process-stream")
     jobs.process_by_key_stream(spark, table_source(tables_dir), root)
-    return spark.read.parquet(f"{root}/out").select(
-        "key", "partition_id", "log_offset", "value", "replaced")
+    return read_output(spark, f"{root}/out",
+                       "key string, partition_id int, log_offset bigint, value string, replaced string")

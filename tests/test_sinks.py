@@ -48,3 +48,13 @@ def test_cli_stream_runs_and_resumes(spark, sf0001, tmp_path):
     cli.main(["stream", "copy_records", "--source", inbox, "--out", out])
     copied = spark.read.parquet(f"{out}/text.copy")
     assert copied.count() == text_jobs.copy_records(spark, sf0001).count()
+
+
+def test_jobs_append_to_one_topic_side_by_side(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+    from recordflow.sources.sinks import write_topic
+    sizes = {"small": 10, "large": 300_000}
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda job: write_topic(spark.range(0, sizes[job], 1, 1 if job == "small" else 16),
+                                              str(tmp_path), job, "shared"), sizes))
+    assert {r.job: r["count"] for r in spark.read.parquet(f"{tmp_path}/shared").groupBy("job").count().collect()} == sizes

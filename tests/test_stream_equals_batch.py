@@ -87,11 +87,14 @@ def test_latest_table_and_process(spark, landed, con, tmp_path):
 
 
 def test_route(spark, landed, con, tmp_path):
+    watch = jobs.BatchMetrics()
+    spark.streams.addListener(watch)
     q = jobs.route_parity_stream(spark, source(landed, "int_records"), str(tmp_path / "x"))
     got = spark.read.parquet(str(tmp_path / "x" / "topics")).select(
         "topic", "partition_id", "log_offset", "key", "value")
     assert diff(got, con, routing_jobs.ROUTE_BY_PARITY_SQL) is None
-    metrics = jobs.observed(q, "parity")
+    metrics = watch.of(q, "parity")
+    spark.streams.removeListener(watch)
     seen = sum(m["seen"] for m in metrics)
     assert len(metrics) == PARTS and seen == con.execute(
         "SELECT count(*) FROM (SELECT DISTINCT * FROM int_records)").fetchone()[0]

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from recordflow.sources.schemas import TEXT_RECORDS
@@ -110,8 +111,11 @@ def test_route_stream_metrics(spark, tmp_path):
     inbox, root = str(tmp_path / "in"), str(tmp_path / "job")
     rows = [("ints.input", 0, i, T0, k, "MiXed") for i, k in enumerate([0, 1, -1, None, -3])]
     spark.createDataFrame(rows, INT_RECORDS).coalesce(1).write.parquet(inbox)
+    watch = jobs.BatchMetrics()
+    spark.streams.addListener(watch)
     q = jobs.route_parity_stream(spark, StreamSource(inbox, table="int_records"), root)
-    m = jobs.observed(q, "parity")
+    m = watch.of(q, "parity")
+    spark.streams.removeListener(watch)
     assert m and m[-1]["seen"] == 5 and m[-1]["dropped"] == 2
     out = spark.read.parquet(f"{root}/topics")
     assert out.where(F.col("topic") == "ints.even").count() == 2
@@ -193,3 +197,36 @@ def test_retried_batches_rewrite_the_same_outputs(spark, tmp_path):
         assert _retry_last_batch(root) == 1
         job(spark, src, root)
         assert sorted(output(root).collect()) == first, name
+
+
+def test_a_batch_without_keys_changes_nothing(spark, tmp_path):
+    inbox = str(tmp_path / "in")
+    land(spark, inbox, [rec(0, None, "x"), rec(1, None, None)])
+    land(spark, inbox, [rec(2, "a", "one")])
+    src = StreamSource(inbox, max_files_per_trigger=1)
+    latest, table, steps = (str(tmp_path / n) for n in ("latest", "table", "steps"))
+    jobs.latest_uppercase_stream(spark, src, latest)
+    assert [tuple(r) for r in jobs.compact(spark, f"{latest}/changelog", "key", "value").collect()] == [("a", "ONE")]
+    jobs.uppercase_table_stream(spark, src, table)
+    assert [r.value for r in jobs.read_table_state(spark, table).collect()] == ["ONE"]
+    jobs.process_by_key_stream(spark, src, steps)
+    assert [(r.value, r.replaced) for r in spark.read.parquet(f"{steps}/out").collect()] == [("ONE", None)]
+
+
+def test_streams_over_an_empty_topic_return_no_rows(spark, tmp_path):
+    from recordflow.sources.schemas import INT_RECORDS
+    from recordflow.streaming import queries
+    spark.createDataFrame([], TEXT_RECORDS).write.parquet(str(tmp_path / "text_records.parquet"))
+    spark.createDataFrame([], INT_RECORDS).write.parquet(str(tmp_path / "int_records.parquet"))
+    for name in [n for n in dir(queries) if n.endswith("_stream")]:
+        assert getattr(queries, name)(spark, str(tmp_path)).collect() == [], name
+
+
+def test_state_that_was_lost_is_not_taken_for_empty(spark, tmp_path):
+    from recordflow.sources.sinks import snapshot_before, write_snapshot
+    root = str(tmp_path / "t")
+    assert snapshot_before(spark, root, "n int", 0).count() == 0
+    with pytest.raises(RuntimeError):
+        snapshot_before(spark, root, "n int", 1)
+    write_snapshot(spark.range(3), root, 0)
+    assert snapshot_before(spark, root, "id bigint", 1).count() == 3
