@@ -58,3 +58,15 @@ def previous_values(records: DataFrame, key_col: str = "key", order=LOG_ORDER,
     out = neighbour_in_key(records, key_col, order, ["value"], direction="previous",
                            prefix="_prev_", cuts_from=cuts_from, drop_copies=drop_copies)
     return out.withColumnRenamed("_prev_value", replaced_col)
+
+
+def replaced_values(writes: DataFrame, table: DataFrame) -> DataFrame:
+    """Every write with the value it replaces; ``table`` holds the values from before all of them.
+
+    Only a key's first write looks up the table: one row per key, and only the
+    values of these keys are read out.
+    """
+    local = previous_values(writes).select("key", "partition_id", "log_offset", "value", "replaced")
+    firsts = local.where(F.col("replaced").isNull()).drop("replaced")
+    held = table.select("key", F.col("value").alias("replaced")).join(firsts.select("key"), "key", "left_semi")
+    return local.where(F.col("replaced").isNotNull()).unionByName(firsts.join(held, "key", "left"))

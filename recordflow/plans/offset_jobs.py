@@ -13,8 +13,9 @@ from recordflow.operators.ordered import running_max_before
 from recordflow.operators.state import upsert
 from recordflow.operators.words import word_occurrences
 from recordflow.plans import duckdb_sql as _q
-from recordflow.sources.schemas import COUNTS_OUT
-from recordflow.sources.sinks import write_changelog, write_snapshot
+from recordflow.session import scratch_dir
+from recordflow.sources.schemas import COUNTS_OUT, SCHEMAS
+from recordflow.sources.sinks import latest_commit, read_output, read_snapshot, write_changelog, write_snapshot
 from recordflow.sources.tables import read_table
 
 WORDCOUNT_APP = "wordcount-app"
@@ -80,41 +81,93 @@ def word_count_resumed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restored.unionByName(new).groupBy("word").agg(F.sum("_n").cast("bigint").alias("count"))
 
 
+def next_run(spark: SparkSession, tables_dir: str, root: str, app_id: str) -> tuple[int, DataFrame, DataFrame]:
+    """What a restarted job over the text topic has to do next.
+
+    Returns the number of the run, its new records, and the positions to write
+    as snapshot ``<root>/positions`` once its outputs are there; a run that ends
+    before that is repeated under the same number.  The first run under ``root``
+    starts from the commit log of ``tables_dir``, or without a commit from the
+    first record.  Every partition's end is fixed before records are read, so
+    what arrives meanwhile is left for the next run.
+    """
+    last = latest_commit(spark, f"{root}/positions")
+    run = 0 if last is None else last[0] + 1
+    known = commits(spark, tables_dir) if last is None else read_snapshot(
+        spark, f"{root}/positions", SCHEMAS["committed_offsets"])
+    starts = positions_op(known.where(F.col("app_id") == app_id)).select(
+        "topic", "partition_id", F.col("restart_offset").alias("end"))
+    records = read_table(spark, tables_dir, "text_records")
+    ends = records.groupBy("topic", "partition_id").agg((F.max("log_offset") + 1).alias("end"))
+    fixed = scratch_dir(spark, "end-offsets")
+    starts.union(ends).groupBy("topic", "partition_id").agg(F.max("end").alias("end")).write.parquet(fixed)
+    ends = spark.read.parquet(fixed)
+    new = (records_after_commits(records, known, app_id, committed_topics_only=False)
+           .join(ends, ["topic", "partition_id"]).where(F.col("log_offset") < F.col("end")).drop("end"))
+    positions = ends.select(F.lit(app_id).alias("app_id"), "topic", "partition_id",
+                            F.col("end").alias("committed_offset"), F.current_timestamp().alias("committed_at"))
+    return run, new, positions
+
+
+def resumed_counts(spark: SparkSession, tables_dir: str, out_root: str, before: int | None = None) -> DataFrame:
+    """Word counts after all runs of :func:`word_count_resumed_job`, or after those before run ``before``."""
+    log = read_output(spark, f"{out_root.rstrip('/')}/{COUNTS_OUT}", "word string, count bigint, batch_id bigint")
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    restored = compact_changelog(spark, tables_dir).withColumn("batch_id", F.lit(-1).cast("bigint"))
+    last = restored.unionByName(log).groupBy("word").agg(latest_struct(("batch_id",), ("count",)).alias("_w"))
+    return last.select("word", F.col("_w.count").alias("count"))
+
+
 def word_count_resumed_job(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
-    """Append the resumed counts to the changelog, then return the positions to commit.
+    """Count the records since the last run, publish the words they changed, and commit the new positions.
 
-    The new commit positions are one past the last offset read per partition
-    and are meant to be recorded only after the changelog write succeeded.
+    ``out_root`` is this job's own folder.  A rerun goes on from what it finds there.
     """
-    counts = word_count_resumed(spark, tables_dir)
-    write_changelog(counts, f"{out_root.rstrip('/')}/{COUNTS_OUT}")
-    new = new_text_records(spark, tables_dir, WORDCOUNT_APP)
-    positions = (new.groupBy("topic", "partition_id")
-                 .agg((F.max("log_offset") + 1).alias("committed_offset"))
-                 .select(F.lit(WORDCOUNT_APP).alias("app_id"), "topic", "partition_id",
-                         "committed_offset", F.current_timestamp().alias("committed_at")))
-    positions.write.mode("append").parquet(f"{out_root.rstrip('/')}/committed_offsets")
+    base = out_root.rstrip("/")
+    run, new, positions = next_run(spark, tables_dir, base, WORDCOUNT_APP)
+    added = (word_occurrences(new, lower=True, keep=())
+             .groupBy("word").agg(F.count(F.lit(1)).alias("_n")))
+    updates = added.join(resumed_counts(spark, tables_dir, base, run), "word", "left").select(
+        "word", (F.coalesce("count", F.lit(0)) + F.col("_n")).cast("bigint").alias("count"))
+    write_changelog(updates, f"{base}/{COUNTS_OUT}", run)
+    write_snapshot(positions, f"{base}/positions", run)
     return positions
 
 
+def restored_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed table as an earlier job left it."""
+    return read_table(spark, tables_dir, "store_snapshot").select(
+        "key", "value", F.col("source_partition").alias("partition_id"),
+        F.col("source_offset").alias("log_offset"))
+
+
+def upper_writes_of(records: DataFrame) -> DataFrame:
+    """The records that write to a keyed table, with upper-cased values."""
+    return (records.where(F.col("key").isNotNull() & F.col("value").isNotNull())
+            .select("key", F.upper("value").alias("value"), "partition_id", "log_offset"))
+
+
 def resume_uppercase_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restore the table snapshot, then apply the records after the table job's commits.
 
     Snapshot entries always come before new records; untouched snapshot keys
     keep their stored value and source position.
     """
-    snap = read_table(spark, tables_dir, "store_snapshot").select(
-        "key", "value", F.col("source_partition").alias("partition_id"),
-        F.col("source_offset").alias("log_offset"))
-    new = (new_text_records(spark, tables_dir, TABLE_APP)
-           .where(F.col("key").isNotNull() & F.col("value").isNotNull())
-           .select("key", F.upper("value").alias("value"), "partition_id", "log_offset"))
-    return upsert(snap, new).select("key", "value", "partition_id", "log_offset")
-
-
-def resume_uppercase_table_job(spark: SparkSession, tables_dir: str, out_root: str,
-                               version: int = 1) -> None:
-    write_snapshot(resume_uppercase_table(spark, tables_dir), f"{out_root.rstrip('/')}/table", version)
+    new = upper_writes_of(new_text_records(spark, tables_dir, TABLE_APP))
+    return upsert(restored_table(spark, tables_dir), new).select("key", "value", "partition_id", "log_offset")
+
+
+def resume_uppercase_table_job(spark: SparkSession, tables_dir: str, out_root: str) -> None:
+    """Bring the table up to date and commit it with its positions; a rerun goes on from there."""
+    base = out_root.rstrip("/")
+    run, new, positions = next_run(spark, tables_dir, base, TABLE_APP)
+    table = restored_table(spark, tables_dir)
+    if run:
+        table = read_snapshot(spark, f"{base}/table", table.schema, run - 1)
+    table = upsert(table, upper_writes_of(new)).select("key", "value", "partition_id", "log_offset")
+    write_snapshot(table, f"{base}/table", run)
+    write_snapshot(positions, f"{base}/positions", run)
 
 
 def hot_keys(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.text import format_line
 from recordflow.operators.aggregates import latest_by_key
-from recordflow.operators.state import previous_values, state_as_of as state_as_of_op
+from recordflow.operators.state import previous_values, replaced_values, state_as_of as state_as_of_op
 from recordflow.operators.state import state_history as state_history_op
+from recordflow.operators.state import upsert
 from recordflow.plans import duckdb_sql as _q
+from recordflow.plans.offset_jobs import next_run, upper_writes_of
 from recordflow.sources.sinks import read_snapshot, write_changelog, write_lines, write_snapshot
 from recordflow.sources.tables import read_table
 
+# The name under which the per-key step commits its positions.
+STEP_APP = "uppercase-step"
+
 
 def writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text records that write the table: non-null key and value (copies kept)."""
@@ -96,13 +101,16 @@ def process_by_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("key", "partition_id", "log_offset", "value", "replaced")
 
 
-def process_by_key_job(spark: SparkSession, tables_dir: str, out_root: str,
-                       version: int = 0) -> None:
-    """Write the emitted rows, then the per-key state they leave (the last stored
-    value and its position) as a committed snapshot a restart resumes from."""
+def process_by_key_job(spark: SparkSession, tables_dir: str, out_root: str) -> None:
+    """Take the step for the records since the last run, then commit the state it leaves and its positions."""
     base = out_root.rstrip("/")
-    process_by_key(spark, tables_dir).write.mode("append").parquet(f"{base}/out")
-    write_snapshot(uppercase_table(spark, tables_dir), f"{base}/state/{STORE}", version)
+    run, new, positions = next_run(spark, tables_dir, base, STEP_APP)
+    new = upper_writes_of(new)
+    state = read_snapshot(spark, f"{base}/state/{STORE}",
+                          "key string, value string, partition_id int, log_offset bigint", run - 1)
+    write_changelog(replaced_values(new, state), f"{base}/out", run)
+    write_snapshot(upsert(state, new).select(*state.columns), f"{base}/state/{STORE}", run)
+    write_snapshot(positions, f"{base}/positions", run)
 
 
 # Reference SQL (DuckDB over the tables as views) for the jobs above.

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQueryListener
 from recordflow.functions.text import format_line
 from recordflow.operators.aggregates import latest_by_key, latest_struct
 from recordflow.operators.ordered import running_count
-from recordflow.operators.state import previous_values
+from recordflow.operators.state import replaced_values
 from recordflow.operators.words import word_occurrences
 from recordflow.plans.routing_jobs import parity_metrics, route_records
 from recordflow.sources.schemas import COUNTS_OUT, TEXT_COPY, TEXT_WORDS
@@ -361,14 +361,7 @@ def process_by_key_stream(spark: SparkSession, source: StreamSource, root: str):
     def batch(df: DataFrame, bid: int):
         writes = df.select("key", F.upper("value").alias("value"), "partition_id", "log_offset").persist()
         prior = snapshot_before(spark, state_root, TABLE_SCHEMA, bid)
-        local = previous_values(writes).select("key", "partition_id", "log_offset", "value", "replaced")
-        # Only a key's first record in the batch looks up the held value: one row
-        # per key, and only the held values of this batch's keys are read out.
-        firsts = local.where(F.col("replaced").isNull()).drop("replaced")
-        held = prior.select("key", F.col("value").alias("replaced")).join(firsts.select("key"), "key", "left_semi")
-        rows = local.where(F.col("replaced").isNotNull()).unionByName(
-            firsts.join(held, "key", "left"))
-        write_changelog(rows, f"{base}/out", bid)
+        write_changelog(replaced_values(writes, prior), f"{base}/out", bid)
         last = latest_by_key(writes, keep_position=True).select(
             "key", "value", "partition_id", "log_offset")
         write_snapshot(apply_updates(prior, last, later_wins=False), state_root, bid)
