@@ -15,16 +15,6 @@ from pyspark.sql import functions as F
 from recordflow.sources.tables import LOG_ORDER
 
 
-def group_by(df: DataFrame, key_expr: Column, key_col: str = "key"):
-    """Group by a key derived from the record; records whose new key is null are dropped."""
-    return df.withColumn(key_col, key_expr).where(F.col(key_col).isNotNull()).groupBy(key_col)
-
-
-def group_by_key(df: DataFrame, key_col: str = "key"):
-    """Group by the existing key, skipping records without a key."""
-    return df.where(F.col(key_col).isNotNull()).groupBy(key_col)
-
-
 def count_by_key(df: DataFrame, key_col: str = "key", count_col: str = "count",
                  skip_null_keys: bool = True) -> DataFrame:
     """64-bit count of records per key, repeats included."""
@@ -56,12 +46,6 @@ def latest_by_key(df: DataFrame, key_col: str = "key", value_col: str = "value",
     return agg.select(*cols)
 
 
-def approx_distinct(df: DataFrame, col: str, rsd: float = 0.01) -> DataFrame:
-    """One row: ``distinct_<col>`` estimated by HyperLogLog++ and the exact row count."""
-    return df.agg(F.approx_count_distinct(col, rsd).cast("bigint").alias(f"distinct_{col}"),
-                  F.count(F.lit(1)).alias("rows"))
-
-
 def count_min_estimates(df: DataFrame, item_col: str, eps: float = 0.001,
                         delta: float = 0.001, estimate_col: str = "estimate") -> DataFrame:
     """Count-min sketch estimate of every item's count.
@@ -80,19 +64,17 @@ def count_min_estimates(df: DataFrame, item_col: str, eps: float = 0.001,
     item = F.col(item_col)
     rows = F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("_row")
 
-    def cells(df: DataFrame) -> DataFrame:
-        return (df.select(item, rows)
-                  .withColumn("_cell", F.pmod(F.xxhash64("_row", item), F.lit(width))))
-
-    items = df.select(item_col)
-    sketch = cells(items).groupBy("_row", "_cell").agg(F.count(F.lit(1)).alias("_n"))
+    # Equal items are added up first, so the sketch is fed once per item and not once per occurrence.
+    cells = (df.groupBy(item).agg(F.count(F.lit(1)).alias("_own")).select(item, "_own", rows)
+             .withColumn("_cell", F.pmod(F.xxhash64("_row", item), F.lit(width))))
     # At most depth * width rows, fixed by eps and delta, never by the data.
-    sketch = F.broadcast(sketch)
-    # Distinct items stay partitioned by item through the broadcast lookup,
-    # so taking the minimum per item needs no further shuffle.
-    return (cells(items.distinct()).join(sketch, ["_row", "_cell"], "left")
+    sketch = F.broadcast(cells.groupBy("_row", "_cell").agg(F.sum("_own").alias("_n")))
+    # Items stay partitioned by item through the broadcast lookup, so taking
+    # the minimum per item needs no further shuffle.  A counter holds at least the
+    # item's own count; naming it lets both uses of the counts share one shuffle.
+    return (cells.join(sketch, ["_row", "_cell"])
             .groupBy(item_col)
-            .agg(F.min(F.coalesce("_n", F.lit(0))).cast("bigint").alias(estimate_col)))
+            .agg(F.min(F.greatest("_n", "_own")).cast("bigint").alias(estimate_col)))
 
 
 def top_k(df: DataFrame, group_cols, order_cols, k: int, buckets: int = 64,

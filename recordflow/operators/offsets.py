@@ -51,29 +51,24 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
 
     ``records`` carries topic, partition_id and log_offset.  Unread counts
     distinct records at or after the restart position (offsets have gaps).
-    Each record is counted once for all apps together: the partition's restart
-    positions become sorted cut points, every record is tagged with how many
-    cuts lie at or below it, and an app's unread count is the sum over tags at
-    or above its own cut.
+    The records are read once for all apps together: the restart positions cut
+    each partition into stretches, and of every stretch only its first and last
+    offset and its size are kept.
     """
-    ids = records.select("topic", "partition_id", "log_offset").distinct()
-    parts = ids.groupBy("topic", "partition_id").agg(
-        F.min("log_offset").alias("first_offset"), F.max("log_offset").alias("end_offset"))
-    apps = commits.select("app_id", "topic").distinct()
-    pos = committed_positions(commits).select(*POSITION, "restart_offset")
-    grid = (apps.join(parts, "topic")
-            .join(pos, list(POSITION), "left")
-            .withColumn("restart_offset", F.coalesce("restart_offset", "first_offset")))
-    cuts = grid.groupBy("topic", "partition_id").agg(
-        F.array_sort(F.collect_set("restart_offset")).alias("_cuts"))
-    tagged = ids.join(cuts, ["topic", "partition_id"])
-    tag = F.size(F.filter("_cuts", lambda c: c <= F.col("log_offset")))
-    per_tag = (tagged.groupBy("topic", "partition_id", tag.alias("_tag"))
-               .agg(F.count(F.lit(1)).alias("_n")))
-    with_tag = (grid.join(cuts, ["topic", "partition_id"])
-                .withColumn("_own", F.array_position("_cuts", F.col("restart_offset")).cast("int")))
-    unread = (with_tag.join(per_tag, ["topic", "partition_id"], "left")
-              .groupBy(*POSITION, "end_offset", "restart_offset")
-              .agg(F.coalesce(F.sum(F.when(F.col("_tag") >= F.col("_own"), F.col("_n"))),
-                              F.lit(0)).cast("bigint").alias("unread")))
-    return unread.select(*POSITION, "end_offset", "restart_offset", "unread")
+    where = ["topic", "partition_id"]
+    positions = committed_positions(commits).select(*POSITION, "restart_offset")
+    cuts = positions.groupBy(*where).agg(F.collect_set("restart_offset").alias("_cuts"))
+    before = F.coalesce(F.size(F.filter("_cuts", lambda c: c <= F.col("log_offset"))), F.lit(0))
+    stretches = (records.select(*where, "log_offset").distinct().join(cuts, where, "left")
+                 .groupBy(*where, before.alias("_stretch"))
+                 .agg(F.min("log_offset").alias("first"), F.max("log_offset").alias("last"),
+                      F.count(F.lit(1)).alias("n")))
+    partitions = stretches.groupBy(*where).agg(
+        F.min("first").alias("_first"), F.max("last").alias("end_offset"),
+        F.collect_list(F.struct("first", "n")).alias("_stretches"))
+    unread = F.aggregate("_stretches", F.lit(0).cast("bigint"), lambda total, s: total + F.when(
+        s["first"] >= F.col("restart_offset"), s["n"]).otherwise(F.lit(0)))
+    return (commits.select("app_id", "topic").distinct().join(partitions, "topic")
+            .join(positions, list(POSITION), "left")
+            .withColumn("restart_offset", F.coalesce("restart_offset", "_first"))
+            .select(*POSITION, "end_offset", "restart_offset", unread.alias("unread")))

@@ -18,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,18 +37,17 @@ def cut_points(source: DataFrame, col: str, slices: int) -> list[int]:
     return sorted({int(math.ceil(q)) for q in qs})
 
 
-def slice_of(col: Column, cuts: list[int]) -> Column:
-    """Index of the range ``col`` falls in: the number of cut points <= col.
+def with_slice(df: DataFrame, col: str, cuts: list[int]) -> DataFrame:
+    """Add the index of the range ``col`` falls in: the number of cut points at or below it (null: 0).
 
-    Built as a balanced tree of comparisons, so each row makes about
-    ``log2(len(cuts))`` comparisons inside generated code.
+    The cut points are an array searched in place, so the plan stays as small
+    with tens of thousands of slices as with eight.
     """
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(col < F.lit(cuts[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-    return build(0, len(cuts))
+    if not cuts:
+        return df.withColumn(SLICE, F.lit(0))
+    ranges = Bucketizer(splits=[-math.inf, *map(float, cuts), math.inf], inputCol="_at", outputCol=SLICE)
+    placed = ranges.transform(df.withColumn("_at", F.col(col).cast("double")))
+    return placed.withColumn(SLICE, F.coalesce(F.col(SLICE).cast("int"), F.lit(0))).drop("_at")
 
 
 def _whole_row_extreme(local: DataFrame, fn, lead_fields: list, skip: Sequence[str]):
@@ -67,7 +67,7 @@ def _sliced(df: DataFrame, order: Sequence[str], slices: int | None,
             cuts_from: DataFrame | None) -> DataFrame:
     n = slices or default_partitions(df.sparkSession)
     cuts = cut_points(cuts_from if cuts_from is not None else df, order[0], n)
-    return df.withColumn(SLICE, slice_of(F.col(order[0]), cuts))
+    return with_slice(df, order[0], cuts)
 
 
 def _without_copies(t: DataFrame, key: str | None, order: Sequence[str]) -> DataFrame:

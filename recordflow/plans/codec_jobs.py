@@ -13,7 +13,7 @@ from recordflow.plans.routing_jobs import route_records
 from recordflow.sources import codecs
 from recordflow.sources.schemas import RAW_INTS, RAW_TEXT
 from recordflow.sources.sinks import write_topic
-from recordflow.sources.tables import distinct_records, read_table
+from recordflow.sources.tables import distinct_stored_records, read_table
 
 
 def raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def raw_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_topic(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
     """Distinct raw records of one topic (the topic filter reaches the scan)."""
-    return distinct_records(raw_records(spark, tables_dir).where(F.col("topic") == topic))
+    return distinct_stored_records(raw_records(spark, tables_dir).where(F.col("topic") == topic))
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedupe_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per record identity, bytes unchanged; producer retries kept."""
-    return distinct_records(raw_records(spark, tables_dir))
+    return distinct_stored_records(raw_records(spark, tables_dir))
 
 
 def decode_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ t AS (SELECT r.topic, r.partition_id, r.log_offset, r.key, r.value,
                THEN 'bad_key_length'
              WHEN r.value IS NOT NULL AND octet_length(r.value) <> (CASE c.vf WHEN 'int' THEN 4 WHEN 'long' THEN 8 END)
                THEN 'bad_value_length'
-             WHEN c.kf NOT IN ('string', 'int') OR c.vf NOT IN ('string', 'int', 'long')
+             WHEN c.kf NOT IN ('string', 'int', 'long') OR c.vf NOT IN ('string', 'int', 'long')
                THEN 'unknown_format' END AS reason
       FROM r LEFT JOIN c ON r.topic = c.topic)
 SELECT * FROM t WHERE reason IS NOT NULL

@@ -11,7 +11,7 @@ from recordflow.operators.transforms import branch, peek, route
 from recordflow.plans import duckdb_sql as _q
 from recordflow.sources.schemas import INTS_EVEN, INTS_ODD
 from recordflow.sources.sinks import write_lines, write_topic
-from recordflow.sources.tables import distinct_records, read_table
+from recordflow.sources.tables import distinct_stored_records, read_table
 
 ROUTED = ("topic", "partition_id", "log_offset", "key", "value")
 
@@ -38,7 +38,7 @@ def parity_metrics():
 
 
 def int_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_records(read_table(spark, tables_dir, "int_records"))
+    return distinct_stored_records(read_table(spark, tables_dir, "int_records"))
 
 
 def route_records(df: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from recordflow.plans import duckdb_sql as _q
 from recordflow.session import scratch_dir
 from recordflow.sources.schemas import COUNTS_OUT, TEXT_COPY, TEXT_WORDS
 from recordflow.sources.sinks import read_snapshot, write_changelog, write_snapshot, write_topic
-from recordflow.sources.tables import LOG_ORDER, distinct_records, read_table
+from recordflow.sources.tables import LOG_ORDER, distinct_stored_records, read_table
 
 WORD_ORDER = ("log_offset", "partition_id", "pos")
 # Batches per slice when summing per-batch counts over batches.
@@ -33,7 +33,7 @@ def text_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct records of the text topic."""
-    return distinct_records(text_records(spark, tables_dir))
+    return distinct_stored_records(text_records(spark, tables_dir))
 
 
 def copy_records(spark: SparkSession, tables_dir: str) -> DataFrame:

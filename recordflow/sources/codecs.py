@@ -1,9 +1,8 @@
-"""Typed ingest and wire-format export of keyed records.
+"""Typed ingest of keyed records.
 
 :func:`decode_records` turns raw byte records into typed ones using each
 topic's declared key and value formats from the topic catalog, and tags every
 record that cannot be decoded with a reason instead of failing the job.
-:func:`encode_records` does the reverse for typed records.
 """
 
 from __future__ import annotations
@@ -11,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.wire import (
-    bytes_to_int, bytes_to_long, int_to_bytes, long_to_bytes, utf8_decode, utf8_encode,
-)
+from recordflow.functions.wire import bytes_to_int, bytes_to_long, utf8_decode
 from recordflow.sources.tables import distinct_records
 
 # Rejection reasons, in the order they are tested.
@@ -22,9 +19,8 @@ BAD_KEY_LENGTH = "bad_key_length"
 BAD_VALUE_LENGTH = "bad_value_length"
 UNKNOWN_FORMAT = "unknown_format"
 
-# Formats each side can be decoded into (there is no long key column).
-KEY_FORMATS = ("string", "int")
-VALUE_FORMATS = ("string", "int", "long")
+# Formats that keys and values can be decoded from.
+FORMATS = ("string", "int", "long")
 
 
 def _width(fmt) -> F.Column:
@@ -35,7 +31,7 @@ def tag_decoded(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Decode distinct raw records by their topic's formats, tagging rejects.
 
     Output: topic, partition_id, log_offset, created_at, key, value (bytes as
-    read), key_string, key_int, value_string, value_long, reason.  ``reason``
+    read), key_string, key_int, key_long, value_string, value_long, reason.  ``reason``
     is null for decoded records; otherwise the first failing rule:
     unknown topic, then a non-null int/long key of the wrong length, then a
     non-null int/long value of the wrong length, then a format that cannot be
@@ -54,13 +50,14 @@ def tag_decoded(raw: DataFrame, catalog: DataFrame) -> DataFrame:
         F.when(kf.isNull(), F.lit(UNKNOWN_TOPIC))
         .when(key.isNotNull() & (F.length(key) != _width(kf)), F.lit(BAD_KEY_LENGTH))
         .when(value.isNotNull() & (F.length(value) != _width(vf)), F.lit(BAD_VALUE_LENGTH))
-        .when(~kf.isin(*KEY_FORMATS) | ~vf.isin(*VALUE_FORMATS), F.lit(UNKNOWN_FORMAT))
+        .when(~kf.isin(*FORMATS) | ~vf.isin(*FORMATS), F.lit(UNKNOWN_FORMAT))
     )
     ok = reason.isNull()
     return df.select(
         "topic", "partition_id", "log_offset", "created_at", "key", "value",
         F.when(ok & (kf == "string"), utf8_decode(key)).alias("key_string"),
         F.when(ok & (kf == "int"), bytes_to_int(key)).alias("key_int"),
+        F.when(ok & (kf == "long"), bytes_to_long(key)).alias("key_long"),
         F.when(ok & (vf == "string"), utf8_decode(value)).alias("value_string"),
         F.when(ok & (vf == "long"), bytes_to_long(value))
          .when(ok & (vf == "int"), bytes_to_int(value).cast("bigint")).alias("value_long"),
@@ -69,7 +66,10 @@ def tag_decoded(raw: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def decode_records(raw: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Accepted records with typed key and value columns (see :func:`tag_decoded`)."""
+    """Accepted records with typed key and value columns (see :func:`tag_decoded`).
+
+    Long keys have no column here: such a record is kept with both key columns null.
+    """
     return (tag_decoded(raw, catalog).where(F.col("reason").isNull())
             .select("topic", "partition_id", "log_offset", "created_at",
                     "key_string", "key_int", "value_string", "value_long"))
@@ -103,11 +103,3 @@ def decode_text(raw: DataFrame) -> DataFrame:
         utf8_decode(F.col("key")).alias("key"),
         utf8_decode(F.col("value")).alias("value"),
     )
-
-
-def encode_records(df: DataFrame, key_format: str = "int",
-                   value_format: str = "string") -> DataFrame:
-    """Serialize ``key`` and ``value`` to their wire form; other columns pass through."""
-    enc = {"int": int_to_bytes, "long": long_to_bytes, "string": utf8_encode}
-    return (df.withColumn("key", enc[key_format](F.col("key")))
-              .withColumn("value", enc[value_format](F.col("value"))))

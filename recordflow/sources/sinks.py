@@ -14,6 +14,7 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 COMMITS_SCHEMA = "version bigint, committed_at bigint, folder string"
 
@@ -33,9 +34,9 @@ def write_topic(df: DataFrame, root: str, job: str, topic: str | None = None) ->
 
 
 def read_output(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """What jobs have written to ``path``; no rows if they have not written yet."""
+    """The columns of ``schema`` of what jobs have written to ``path``; no rows if they have not written yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*StructType.fromDDL(schema).names)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

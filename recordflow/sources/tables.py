@@ -8,7 +8,9 @@ record identity ``(topic, partition_id, log_offset)`` are copies of one record
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from recordflow.session import scratch_dir
 from recordflow.sources.schemas import SCHEMAS
 
 RECORD_ID = ("topic", "partition_id", "log_offset")
@@ -62,3 +64,24 @@ def distinct_records(df: DataFrame, id_cols=RECORD_ID) -> DataFrame:
         return df.dropDuplicates(cols)
     return df.repartition(*cols).dropDuplicates(cols)
 
+
+def distinct_stored_records(df: DataFrame, id_cols=RECORD_ID) -> DataFrame:
+    """:func:`distinct_records` of a table read from files, without moving its keys and values.
+
+    Copies are rare, so only the identity of every row and its place in the
+    files are shuffled to find records stored more than once.  Those are written
+    to the shared work folder, one row per record with the place of the row to
+    keep.  Its size is then known, and the planner broadcasts it or, when
+    copies abound, shuffles both sides.
+    """
+    place = F.struct("_metadata.file_path", "_metadata.row_index")
+    repeated = (df.select(*id_cols, place.alias("_place")).groupBy(*id_cols)
+                .agg(F.min("_place").alias("_kept"), F.count(F.lit(1)).alias("_n"))
+                .where("_n > 1").drop("_n"))
+    found = scratch_dir(df.sparkSession, "repeated-records")
+    repeated.write.parquet(found)
+    repeated = df.sparkSession.read.schema(repeated.schema).parquet(found)
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"t.{c}")) for c in id_cols]
+    placed = df.select("*", place.alias("_place")).alias("t")
+    surplus = F.col("r._kept") != F.col("t._place")
+    return placed.join(repeated.alias("r"), [*same, surplus], "left_anti").drop("_place")

@@ -264,3 +264,10 @@ def test_an_app_that_never_committed_reads_all_of_its_topic(spark):
     new = records_after_commits(df, commits_df(spark), "new-app", committed_topics_only=False)
     assert sorted(r.log_offset for r in new.collect()) == [3, 4]
     assert records_after_commits(df, commits_df(spark), "new-app").count() == 0
+
+
+def test_slices_count_the_cut_points_at_or_below(spark):
+    from recordflow.operators.ordered import SLICE, with_slice
+    cuts = list(range(0, 60_000, 3))
+    df = spark.createDataFrame([(v,) for v in (None, -1, 0, 2, 3, 59_996, 59_997, 10 ** 12)], "at long")
+    assert [r[SLICE] for r in with_slice(df, "at", cuts).collect()] == [0, 0, 1, 1, 2, 19_999, 20_000, 20_000]

@@ -1,6 +1,6 @@
 """Physical plans: pruned scans, pushed filters, no Python, bounded shuffles."""
 
-from recordflow.plans import codec_jobs, routing_jobs, table_jobs, text_jobs
+from recordflow.plans import codec_jobs, offset_jobs, routing_jobs, table_jobs, text_jobs
 
 
 def plan(df) -> str:
@@ -9,7 +9,8 @@ def plan(df) -> str:
 
 def test_word_count_reads_only_needed_columns(spark, sf001):
     p = plan(text_jobs.word_count(spark, sf001))
-    assert "ReadSchema: struct<topic:string,partition_id:int,log_offset:bigint,value:string>" in p
+    assert "FileScan parquet [topic" in p and "created_at" not in p and "key#" not in p
+    assert "ReadSchema: struct<topic:string,partition_id:int,log_offset:bigint,value:string" in p
     assert "Python" not in p and "ArrowEval" not in p
 
 
@@ -23,21 +24,25 @@ def test_offset_filter_reaches_the_scan(spark, sf001):
     assert "LessThanOrEqual(log_offset,2500000)" in p
 
 
-def test_stateless_jobs_shuffle_only_to_drop_copies(spark, sf001):
+def test_stateless_jobs_do_not_shuffle_the_records(spark, sf001):
     for df in (text_jobs.copy_records(spark, sf001), text_jobs.split_lines(spark, sf001),
                routing_jobs.route_by_parity(spark, sf001)):
         p = plan(df)
-        assert p.count("Exchange hashpartitioning") == 1, p
+        assert "Exchange hashpartitioning" not in p and "LeftAnti" in p, p
         assert "Python" not in p
 
 
+def test_lag_reads_each_topic_once(spark, sf001):
+    p = plan(offset_jobs.consumer_lag(spark, sf001))
+    assert p.count("text_records.parquet") == 1 and p.count("int_records.parquet") == 1
+
+
 def test_latest_value_needs_no_copy_removal(spark, sf001):
     p = plan(table_jobs.latest_uppercase(spark, sf001))
     assert p.count("Exchange hashpartitioning(key") == 1 and "Python" not in p
 
 
 def test_no_job_evaluates_python(spark, sf001):
-    from recordflow.plans import offset_jobs
     jobs = [text_jobs.copy_records, text_jobs.uppercase_values, text_jobs.lowercase_values,
             text_jobs.split_lines, text_jobs.word_count, text_jobs.running_count,
             text_jobs.record_count_by_key, text_jobs.first_word_count, text_jobs.word_count_unicode,

@@ -3,8 +3,10 @@
 import pytest
 
 from recordflow import cli
-from recordflow.plans import routing_jobs, table_jobs, text_jobs
+from recordflow.plans import codec_jobs, routing_jobs, table_jobs, text_jobs
 from recordflow.sources.sinks import read_snapshot
+from recordflow.sources.tables import read_table
+from tests.tables import T0, write_table
 
 
 @pytest.mark.parametrize("job", sorted(cli.RUN))
@@ -33,6 +35,33 @@ def test_lines_and_snapshots_read_back(spark, sf0001, tmp_path):
     assert sorted(snap.collect()) == sorted(table_jobs.uppercase_table(spark, sf0001).collect())
 
 
+def test_topics_keep_positions_and_targets(spark, sf0001, tmp_path):
+    out = str(tmp_path / "out")
+    text_jobs.copy_records_job(spark, sf0001, out)
+    copied = spark.read.parquet(f"{out}/text.copy").select("partition_id", "log_offset", "key", "value")
+    given = text_jobs.text_records(spark, sf0001).select(*copied.columns).distinct()
+    assert sorted(map(str, copied.collect())) == sorted(map(str, given.collect()))
+    routing_jobs.route_by_parity_job(spark, sf0001, f"{out}/routed")
+    written = spark.read.parquet(f"{out}/routed").select("topic", "partition_id", "log_offset", "key", "value")
+    given = (read_table(spark, sf0001, "int_records").distinct()
+             .where("key IS NULL OR key % 2 >= 0")
+             .selectExpr("if(key % 2 = 1, 'ints.odd', 'ints.even') AS topic", "partition_id", "log_offset", "key",
+                         "if(key % 2 = 1, lower(value), upper(value)) AS value"))
+    assert sorted(map(str, written.collect())) == sorted(map(str, given.collect()))
+
+
+def test_quarantine_keeps_reason_and_bytes(spark, tmp_path):
+    write_table(spark, tmp_path, "topic_catalog", [("raw.ints", "int", "string", "delete", 24, T0)])
+    write_table(spark, tmp_path, "raw_records", [("raw.ints", 0, 0, T0, bytes(4), b"fine"),
+                                                 ("raw.ints", 0, 1, T0, bytes(3), b"short key"),
+                                                 ("raw.lost", 0, 2, T0, None, b"no such topic")])
+    codec_jobs.decode_records_job(spark, str(tmp_path), str(tmp_path / "out"))
+    rows = spark.read.parquet(str(tmp_path / "out")).orderBy("log_offset").collect()
+    assert [(r.outcome, r.reason, bytes(r.value)) for r in rows] == [
+        ("decoded", None, b"fine"), ("quarantine", "bad_key_length", b"short key"),
+        ("quarantine", "unknown_topic", b"no such topic")]
+
+
 def test_cli_list_and_run(spark, sf0001, tmp_path, capsys):
     cli.main(["list"])
     assert "word_count" in capsys.readouterr().out
@@ -41,7 +70,6 @@ def test_cli_list_and_run(spark, sf0001, tmp_path, capsys):
 
 
 def test_cli_stream_runs_and_resumes(spark, sf0001, tmp_path):
-    from recordflow.sources.tables import read_table
     inbox, out = str(tmp_path / "in"), str(tmp_path / "out")
     read_table(spark, sf0001, "text_records").coalesce(1).write.parquet(inbox)
     cli.main(["stream", "copy_records", "--source", inbox, "--out", out])
