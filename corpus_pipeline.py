@@ -29,10 +29,15 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, and one row of each doc_id."""
-    copies = saved(near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id").distinct(), "copies")
-    named = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.union(docs.where("doc_id IS NULL").select(*named.columns)).select(*docs.columns)
+    """Keep one document of each group of near duplicates, that of the smallest doc_id.
+
+    Rows are compared one by one: sources may number their documents alike, or not at all.
+    """
+    by_id = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    rows = saved(by_id.withColumn("row", F.monotonically_increasing_id()), "rows")
+    found = near_duplicates.near_duplicates(rows.select(F.col("row").alias("doc_id"), "text"))
+    copies = saved(found.where("NOT kept").select(F.col("doc_id").alias("row")), "copies")
+    return rows.join(copies, "row", "left_anti").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
