@@ -1,11 +1,11 @@
 """Brown class-based bigram language model.
 
-Every word belongs to a class: the most frequent words on their own, all others by the end of their spelling.
-Exchange clustering moves these units between classes as long as the classes predict each other better.  A text's
+Every training word belongs to a class.  Exchange clustering on the most frequent words gives the classes a start.  Then all
+words choose, in rounds, the class that makes the texts most likely given the classes of their neighbours.  A text's
 probability is that of its sequence of classes times that of each word within its class.
 
-Counts come from all training texts.  Word counts stay a distributed table: its frequent part, of
-bounded size, is broadcast for scoring, and the other words of the texts are joined with the rest.
+Word counts, neighbours and classes stay distributed tables.  Only the counts of class next to class are gathered, and the
+classes of frequent words, a table of bounded size, are broadcast; those of all other words are joined.
 """
 
 from __future__ import annotations
@@ -13,25 +13,29 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
-from zlib import crc32
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from recordflow.llm.language import held_out_part
 from recordflow.llm.storage import saved
-from recordflow.llm.words import words
+from recordflow.llm.words import WordHashes, words
 
 CLASSES = 32
-OWN_UNITS = 1000
-ENDINGS = 64
+FIRST_WORDS = 1000
+ROUNDS = 3
 TABLE_WORDS = 150_000
 # The end of a text, which no word can be.
 END = b""
 PRIOR = 0.5
+# Word pairs that are counted together in memory.
+CHUNK = 1 << 20
+# Slight preferences by neighbouring class, which part words that would otherwise all choose the same empty class.
+LEANINGS = 1e-3 * np.random.default_rng(5).random((2 * CLASSES, CLASSES))
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,52 +58,190 @@ def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield out()
 
 
-class Units(dict):
-    """Unit of each word: its own, or one of its ending."""
+def ids_of(tokens: list[bytes], hashes: WordHashes) -> np.ndarray:
+    """57-bit names of words, which leave room for a side and a class."""
+    return (hashes.of(tokens) >> np.uint64(7)).astype(np.int64)
 
-    def __init__(self, own: list[bytes]):
-        super().__init__(zip(own, range(len(own))))
-        self.own, self[END] = len(own), len(own) + ENDINGS
-        self.count = len(own) + ENDINGS + 1
 
-    def __missing__(self, word: bytes) -> int:
-        unit = self.own + crc32(word[-2:]) % ENDINGS
-        if len(self) < 250_000:
-            self[word] = unit
-        return unit
+@F.arrow_udf(LongType())
+def word_id(found: pa.Array) -> pa.Array:
+    return pa.array(ids_of(found.to_pylist(), WordHashes()))
 
-    def of(self, tokens: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, tokens), np.int64, len(tokens))
 
+def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often word b follows word a, summed over stretches of a partition."""
+    hashes, line = WordHashes(), [END]
 
-def count_neighbours(texts: DataFrame, own: list[bytes]) -> np.ndarray:
-    """How often each unit follows each other one, over all texts."""
+    def out() -> pa.RecordBatch:
+        names, place = np.unique(ids_of(line, hashes), return_inverse=True)
+        pairs, n = np.unique(place[:-1] * len(names) + place[1:], return_counts=True)
+        return pa.RecordBatch.from_pydict({"a": names[pairs // len(names)], "b": names[pairs % len(names)], "n": n})
+
+    for batch in batches:
+        for at in range(0, len(batch), 256):
+            for text in batch["text"].slice(at, 256).to_pylist():
+                line += words(text)
+                line.append(END)
+            if len(line) > CHUNK:
+                yield out()
+                line = [END]
+    yield out()
+
+
+def places(ids: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Position of each id in the sorted ``known``, -1 for others."""
+    at = np.searchsorted(known, ids).clip(0, len(known) - 1)
+    return np.where(known[at] == ids, at, -1)
+
+
+def first_classes(pairs: DataFrame, ids: np.ndarray) -> np.ndarray:
+    """Classes of a few words, sorted by id, from how they follow each other."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = Units(own)
-        pairs = np.zeros(units.count**2, np.int64)
+        total = np.zeros(len(ids)**2)
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                line = [END]
-                for text in batch["text"].slice(at, 1024).to_pylist():
-                    line += words(text)
-                    line.append(END)
-                ids = units.of(line)
-                pairs += np.bincount(ids[:-1] * units.count + ids[1:], minlength=len(pairs))
-        met = np.flatnonzero(pairs)
-        yield pa.RecordBatch.from_pydict({"pair": met, "n": pairs[met]})
-
-    rows = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    size = Units(own).count
-    matrix = np.zeros(size**2)
+            a, b = (places(batch[c].to_numpy(), ids) for c in "ab")
+            both = (a >= 0) & (b >= 0)
+            np.add.at(total, a[both] * len(ids) + b[both], batch["n"].to_numpy()[both])
+        met = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"pair": met, "n": total[met].astype(np.int64)})
+
+    rows = pairs.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    matrix = np.zeros(len(ids)**2)
     matrix[rows["pair"].to_numpy()] = rows["n"].to_numpy()
-    return matrix.reshape(size, size)
+    return exchange_classes(matrix.reshape(len(ids), len(ids)))
+
+
+def count_neighbours(pairs: DataFrame, ids: np.ndarray, classes: np.ndarray, others: DataFrame | None) -> DataFrame:
+    """(id, cell, n): how often words of each class follow a word (cells from 0) or precede it (cells from CLASSES).
+
+    ``classes`` are those of the sorted ``ids``; ``others`` (neighbour, id, side, class, n) are pairs with any other neighbour.
+    """
+    shared = pairs.sparkSession.sparkContext.broadcast((ids, classes))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, group = shared.value
+        held, size = [], 0
+
+        def out() -> pa.RecordBatch:
+            a, b, n = (np.concatenate(x) for x in zip(*held))
+            before, after = places(a, known), places(b, known)
+            keys = np.r_[a[after >= 0] * 2 * CLASSES + group[after[after >= 0]], b[before >= 0] * 2 * CLASSES + CLASSES + group[before[before >= 0]]]
+            keys, place = np.unique(keys, return_inverse=True)
+            total = np.bincount(place, np.r_[n[after >= 0], n[before >= 0]], len(keys)).astype(np.int64)
+            return pa.RecordBatch.from_pydict({"id": keys // (2 * CLASSES), "cell": (keys % (2 * CLASSES)).astype(np.int32), "n": total})
+
+        for batch in batches:
+            held.append([batch[c].to_numpy() for c in "abn"])
+            size += len(batch)
+            if size > 2 * CHUNK:
+                yield out()
+                held, size = [], 0
+        if held:
+            yield out()
+
+    found = pairs.mapInArrow(count, "id long, cell int, n long")
+    if others is not None:
+        found = found.union(others.select("id", (F.col("side") + F.col("class")).alias("cell"), "n"))
+    return found.repartition("id").groupBy("id", "cell").agg(F.sum("n").alias("n"))
+
+
+def with_other_neighbours(pairs: DataFrame, ids: np.ndarray) -> DataFrame:
+    """(neighbour, id, side, n) for all neighbours beyond the sorted ``ids``."""
+    shared = pairs.sparkSession.sparkContext.broadcast(ids)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, n = (batch[c].to_numpy() for c in "abn")
+            for neighbour, word, side in ((b, a, 0), (a, b, CLASSES)):
+                far = places(neighbour, shared.value) < 0
+                yield pa.RecordBatch.from_pydict({"neighbour": neighbour[far], "id": word[far], "side": np.full(far.sum(), side, np.int32), "n": n[far]})
+
+    return pairs.mapInArrow(pick, "neighbour long, id long, side int, n long")
+
+
+def gain(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
+def best_classes(was: np.ndarray, starts: np.ndarray, cell: np.ndarray, n: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class in which each word makes the texts most likely, all others staying where they are.
+
+    ``was`` has the present class of each word, -1 for none; its neighbours are in ``cell`` and ``n`` from its place in ``starts`` on.
+    """
+    sides = np.concatenate([table.T, table])
+    word = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(cell)]))
+    inside = np.arange(CLASSES) == was[:, None]
+
+    def more(x: np.ndarray, add: np.ndarray, own: np.ndarray) -> np.ndarray:
+        rest = x - own * add
+        return gain(rest + add) - gain(rest)
+
+    value = np.add.reduceat(more(sides[cell], n[:, None], inside[word]), starts)
+    for side, totals in ((cell < CLASSES, table.sum(1)), (cell >= CLASSES, table.sum(0))):
+        value -= more(totals, np.bincount(word, n * side, len(starts))[:, None], inside)
+    # Where classes are equally good, a word stays, and new words with the same neighbours go the same way.
+    return (value + np.add.reduceat(LEANINGS[cell], starts) + 0.1 * inside).argmax(1)
+
+
+def choose_classes(neighbours: DataFrame, table: np.ndarray, turn: int) -> DataFrame:
+    """(id, class) from ``neighbours`` (id, class, cell, n): words without a class choose, and of the others one half in each turn.
+
+    If all moved at once, words that attract each other would only change places.
+    """
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((4, 0), np.int64)
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held = np.concatenate([held, [batch[c].to_numpy() for c in ("id", "class", "cell", "n")]], 1)
+            # The last word may go on in the next batch.
+            end = held.shape[1] if batch is None else int(np.searchsorted(held[0], held[0, -1])) if held.size else 0
+            if end:
+                ids, was, cell, n = held[:, :end]
+                starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
+                ids, was = ids[starts], was[starts]
+                best = best_classes(was, starts, cell, n.astype(float), table)
+                # A word that has met no class yet starts anywhere.
+                best = np.where(np.add.reduceat(n, starts) > 0, best, ids % CLASSES)
+                chosen = np.where((was < 0) | (ids % 2 == turn % 2), best, was)
+                yield pa.RecordBatch.from_pydict({"id": ids, "class": chosen.astype(np.int32)})
+                held = held[:, end:]
+
+    return neighbours.select("id", *[F.col(c).cast("long") for c in ("class", "cell", "n")]).sortWithinPartitions("id").mapInArrow(choose, "id long, class int")
+
+
+def class_table(neighbours: DataFrame) -> np.ndarray:
+    """How often each class follows each other one."""
+    table = np.zeros((CLASSES, CLASSES))
+    for row in neighbours.where((F.col("class") >= 0) & (F.col("cell") < CLASSES)).groupBy("class", "cell").agg(F.sum("n").alias("n")).collect():
+        table[row["class"], row["cell"]] = row["n"]
+    return table
+
+
+def learn_classes(texts: DataFrame, counts: DataFrame, frequent: list[bytes]) -> tuple[DataFrame, np.ndarray]:
+    """(id, class) of all words in ``counts``, and how often each class follows each other one."""
+    pairs = saved(texts.mapInArrow(count_pairs, "a long, b long, n long"), "word-pairs")
+    ids = np.unique(ids_of(frequent[:FIRST_WORDS], WordHashes()))
+    groups = first_classes(pairs, ids)
+    first = counts.sparkSession.createDataFrame(pa.table({"id": ids, "class": groups.astype(np.int32)}))
+    classes = counts.select("id").distinct().join(F.broadcast(first), "id", "left").select("id", F.coalesce("class", F.lit(-1)).alias("class"))
+    table_ids, others = np.unique(ids_of(frequent, WordHashes())), None
+    wanted = counts.sparkSession.createDataFrame(pa.table({"id": table_ids}))
+    for turn in range(ROUNDS + 1):
+        far = None if others is None else others.join(classes.withColumnRenamed("id", "neighbour"), "neighbour")
+        near = count_neighbours(pairs, ids, groups, far)
+        near = saved(classes.join(near, "id", "left").select("id", "class", F.coalesce("cell", F.lit(0)).alias("cell"), F.coalesce("n", F.lit(0)).alias("n")), "neighbours")
+        table = class_table(near)
+        if turn == ROUNDS:
+            return classes, table
+        classes = saved(choose_classes(near, table, turn), "classes")
+        if turn == 0:
+            ids, others = table_ids, saved(with_other_neighbours(pairs, table_ids), "other-neighbours")
+        rows = classes.join(F.broadcast(wanted), "id", "left_semi").toArrow().sort_by("id")
+        groups = rows["class"].to_numpy()
 
 
 def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12) -> np.ndarray:
     """Class of each unit by the exchange algorithm: each in turn moves to the class that makes the texts most likely."""
-    def gain(x: np.ndarray) -> np.ndarray:
-        return x * np.log(np.maximum(x, 1))
-
     order = np.argsort(-pairs.sum(1), kind="stable")
     chosen = np.empty(len(pairs), np.int64)
     chosen[order] = np.arange(len(pairs)) % classes
@@ -134,17 +276,19 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12
 
 @dataclass
 class ClassModel:
-    """What scoring needs: the distributed word counts, and tables of bounded size (log10 throughout)."""
+    """What scoring needs: the distributed words with count and class, and tables of bounded size (log10 throughout)."""
 
     counts: DataFrame
     tokens: int
     distinct: int
-    own: list[bytes]
     frequent: list[bytes]
     frequent_counts: np.ndarray
-    classes: np.ndarray
+    frequent_classes: np.ndarray
     transitions: np.ndarray
-    emissions: np.ndarray
+    # Of each class: the total that its words' counts are shares of.
+    totals: np.ndarray
+    # The class of unseen words, that with the most different ones.
+    unseen: int
 
 
 def frequent_words(counts: DataFrame, most: int) -> tuple[list[bytes], np.ndarray]:
@@ -162,26 +306,26 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[list[bytes], np.ndarra
 
 def train(texts: DataFrame) -> ClassModel:
     """Learn from all rows of ``texts`` (text); null is an empty text."""
-    counts = saved(texts.select("text").mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 0"), "word-counts")
+    texts = texts.select("text")
+    counts = texts.mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
+    counts = saved(counts.withColumn("id", word_id("word")), "word-counts")
     frequent, frequent_counts = frequent_words(counts, TABLE_WORDS)
-    own = [w for w in frequent if w != END][:OWN_UNITS]
-    units = Units(own)
-    pairs = count_neighbours(texts.select("text"), own)
-    classes = exchange_classes(pairs)
-    between = np.eye(CLASSES)[classes]
-    between = between.T @ pairs @ between + PRIOR
-    seen = pairs.sum(0) + PRIOR
-    emissions = np.log10(seen / np.bincount(classes, seen, CLASSES)[classes])
-    # Within an ending, words share its probability by their counts, with one share for unseen words.
-    inside = np.zeros((ENDINGS, 2))
-    for row in counts.where(F.col("word") != F.lit(END)).groupBy((F.crc32(F.substring("word", -2, 2)) % ENDINGS).alias("ending")).agg(F.sum("n"), F.count("*")).collect():
+    if not frequent:
+        flat = np.full((CLASSES, CLASSES), -np.log10(CLASSES))
+        return ClassModel(counts.withColumn("class", F.lit(0)), 0, 0, [], frequent_counts, np.zeros(0, np.int64), flat, np.full(CLASSES, np.log10(PRIOR)), 0)
+    classes, table = learn_classes(texts, counts, frequent)
+    counts = saved(counts.join(classes, "id").select("word", "n", "id", "class"), "word-classes")
+    inside = np.zeros((CLASSES, 2))
+    for row in counts.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
         inside[row[0]] = row[1:]
-    for word, n in zip(own, (n for w, n in zip(frequent, frequent_counts) if w != END)):
-        inside[crc32(word[-2:]) % ENDINGS] -= n, 1
-    emissions[len(own):-1] -= np.log10(inside[:, 0] + PRIOR * (inside[:, 1] + 1))
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    assert units.count == len(classes)
-    return ClassModel(counts, *totals, own, frequent, frequent_counts, classes, np.log10(between / between.sum(1, keepdims=True)), emissions)
+    unseen = int(inside[:, 1].argmax())
+    totals = inside[:, 0] + PRIOR * (inside[:, 1] + (np.arange(CLASSES) == unseen))
+    ids = ids_of(frequent, WordHashes())
+    wanted = counts.sparkSession.createDataFrame(pa.table({"id": np.unique(ids)}))
+    rows = classes.join(F.broadcast(wanted), "id", "left_semi").toArrow().sort_by("id")
+    table += PRIOR
+    return ClassModel(counts, int(inside[:, 0].sum()), int(inside[:, 1].sum()), frequent, frequent_counts, rows["class"].to_numpy()[places(ids, rows["id"].to_numpy())],
+                      np.log10(table / table.sum(1, keepdims=True)), np.log10(np.maximum(totals, PRIOR)), unseen)
 
 
 def score(texts: DataFrame, model: ClassModel) -> DataFrame:
@@ -191,50 +335,65 @@ def score(texts: DataFrame, model: ClassModel) -> DataFrame:
     words has the end as its only token.
     """
     others = [c for c in texts.columns if c not in ("text", "n_tokens", "n_known", "base_score", "score", "rare", "row")]
-    shared = texts.sparkSession.sparkContext.broadcast((model.own, pa.array(model.frequent, pa.binary()), model.frequent_counts, model.classes, model.transitions, model.emissions))
+    context = texts.sparkSession.sparkContext
+    shared = context.broadcast((pa.array(model.frequent, pa.binary()), model.frequent_counts, model.frequent_classes))
+    tables = context.broadcast((model.transitions, model.totals))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, frequent, counts, classes, transitions, emissions = shared.value
-        units, frequent = Units(own), frequent.to_pylist()
-        place = dict(zip(frequent, range(len(frequent))))
-        unit_of = units.of(frequent)
-        by_count = np.log10(counts + PRIOR)
-        # Words with a unit of their own have its whole probability, others their count's share.
-        within = np.where((unit_of >= len(own)) & (unit_of < units.count - 1), by_count, 0)
+        (frequent, counts, classes), (transitions, totals) = shared.value, tables.value
+        place = dict(zip(frequent.to_pylist(), range(len(frequent))))
+        # The last one stands for words beyond the table.
+        by_count, classes = np.r_[np.log10(counts + PRIOR), 0], np.r_[classes, -1].astype(np.int64)
+        # Steps from or to words beyond the table count later.
+        steps, shares = np.pad(transitions, (0, 1)), np.r_[totals, 0]
+        end = classes[place.get(END, -1)]
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
-                found, rare, ends = [], [], [0]
+                found, rare, sides, ends = [], [], [np.zeros((3, 0), np.int64)], [0]
                 for text in part["text"].to_pylist():
                     tokens = [*words(text), END]
-                    places = np.fromiter(map(place.get, tokens, repeat(-1)), np.int64, len(tokens))
-                    missing = np.flatnonzero(places < 0)
-                    unit = unit_of[places] if len(frequent) else np.full(len(tokens), units.count - 1)
-                    known = places[places >= 0]
+                    known = np.fromiter(map(place.get, tokens, repeat(-1)), np.int64, len(tokens))
+                    group = classes[known]
+                    before = np.r_[end, group[:-1]]
+                    missing = np.flatnonzero(known < 0)
                     if len(missing):
-                        unknown = [tokens[i] for i in missing]
-                        unit[missing] = units.of(unknown)
-                        rare += unknown
+                        rare += [tokens[i] for i in missing]
+                        sides.append(np.stack([missing, before[missing], np.r_[group[1:], CLASSES][missing]]))
                     ends.append(len(rare))
-                    group = classes[unit]
-                    path = transitions[np.r_[classes[-1], group[:-1]], group].sum() + emissions[unit].sum()
-                    found.append((len(tokens), len(known), by_count[known].sum(), path + within[known].sum()))
+                    base = by_count[known].sum()
+                    found.append((len(tokens), len(tokens) - len(missing), base, base + steps[before, group].sum() - shares[group].sum()))
                 n_tokens, n_known, base, path = zip(*found) if found else [()] * 4
+                spots = [pa.array(x, pa.int32()) for x in np.concatenate(sides, 1)]
                 yield pa.RecordBatch.from_pydict({c: part[c] for c in others} | {
-                    "n_tokens": pa.array(n_tokens, pa.int64()), "n_known": pa.array(n_known, pa.int64()), "base_score": pa.array(base, pa.float64()),
-                    "score": pa.array(path, pa.float64()), "rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rare, pa.binary()))})
+                    "n_tokens": pa.array(n_tokens, pa.int64()), "n_known": pa.array(n_known, pa.int64()), "base_score": pa.array(base, pa.float64()), "score": pa.array(path, pa.float64()),
+                    "rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([*spots, pa.array(rare, pa.binary())], ["at", "before", "after", "word"]))})
+
+    @F.arrow_udf("double")
+    def rare_steps(found: pa.Array) -> pa.Array:
+        """Sum of what the classes of a text's rare words, in order, add to its score."""
+        transitions, totals = tables.value
+        rows, sums = found.flatten(), np.zeros(len(found))
+        before, after, group = (rows.field(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("before", "after", "class"))
+        # Next to a rare word stands the one before it in the list.
+        before = np.where(before < 0, np.r_[0, group[:-1]], before)
+        value = transitions[before, group] - totals[group] + np.where((after >= 0) & (after < CLASSES), transitions[group, after % CLASSES], 0)
+        np.add.at(sums, np.repeat(np.arange(len(found)), found.value_lengths().to_numpy()), value)
+        return pa.array(sums)
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.select(*others).schema)
-    partial = saved(texts.select(*others, "text").mapInArrow(look_up, f"{kinds}, n_tokens long, n_known long, base_score double, score double, rare array<binary>")
+    partial = saved(texts.select(*others, "text").mapInArrow(look_up, f"{kinds}, n_tokens long, n_known long, base_score double, score double, rare array<struct<at:int,before:int,after:int,word:binary>>")
                     .withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-    # Words beyond the table: their counts are joined, and add the same term to both scores.
-    rest = partial.select("row", F.explode("rare").alias("word")).join(model.counts, "word", "left").groupBy("row").agg(
-        F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + PRIOR)).alias("more"))
+    # Words beyond the table: their counts and classes are joined.
+    rest = partial.select("row", F.explode("rare").alias("r")).select("row", "r.*").join(model.counts, "word", "left").groupBy("row").agg(
+        F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + PRIOR)).alias("more"),
+        F.array_sort(F.collect_list(F.struct("at", "before", "after", F.coalesce("class", F.lit(model.unseen)).alias("class")))).alias("path"))
+    rest = rest.select("row", "more_known", "more", rare_steps("path").alias("steps"))
     more = F.coalesce("more", F.lit(0.0))
     return partial.join(rest, "row", "left").select(
         *others, "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         (F.col("base_score") + more - F.col("n_tokens") * float(np.log10(model.tokens + PRIOR * (model.distinct + 1)))).alias("base_score"),
-        (F.col("score") + more).alias("score"))
+        (F.col("score") + more + F.coalesce("steps", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -145,6 +145,26 @@ def test_scores_by_single_words_and_by_classes(docs, empty):
     assert class_model.score(docs.select("doc_id", "text"), class_model.train(empty)).count() == len(ROWS)
 
 
+def test_rare_words_get_the_class_of_their_contexts(spark, monkeypatch):
+    # With so small tables, nearly all words are beyond them.  Colours and verbs share their endings, not their contexts.
+    monkeypatch.setattr(class_model, "FIRST_WORDS", 8)
+    monkeypatch.setattr(class_model, "TABLE_WORDS", 12)
+    texts = [t for i in range(150) for t in (f"the c{i}x car is new", f"they v{i}x it to us")] * 2
+    model = class_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    group = {r.word.decode(): r["class"] for r in model.counts.collect()}
+    assert len(group) == 300 + 9
+    colours, verbs = ([group[f"{kind}{i}x"] for i in range(150)] for kind in "cv")
+    assert max(map(colours.count, colours)) > 140 and max(map(verbs.count, verbs)) > 140 and not set(colours[:1]) & set(verbs)
+    tests = spark.createDataFrame([(0, "the c1x car is new"), (1, "the v1x car is new"), (2, "the c1x c2x v3x unseen"), (3, "")], "i int, text string")
+    scores = {r.i: r.score for r in class_model.score(tests, model).collect()}
+    assert scores[0] > scores[1] + 1
+    for i, text in ((0, "the c1x car is new"), (2, "the c1x c2x v3x unseen"), (3, "")):
+        counts = {r.word: (r.n, r["class"]) for r in model.counts.collect()}
+        path = [counts.get(w, (0, model.unseen)) for w in [b"", *words(text), b""]]
+        expected = sum(model.transitions[a, b] + np.log10(n + 0.5) - model.totals[b] for (_, a), (n, b) in zip(path, path[1:]))
+        assert scores[i] == pytest.approx(expected)
+
+
 def test_no_single_exchange_improves_the_classes():
     pairs = np.random.default_rng(6).integers(0, 30, (14, 14)).astype(float)
     pairs[:7, 7:] += 60
