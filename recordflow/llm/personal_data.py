@@ -83,7 +83,7 @@ def spans(text: Column, pattern: str) -> Column:
 
 
 def find_spans(documents: DataFrame) -> DataFrame:
-    """Per row of ``documents`` (doc_id, text): a row number, the sure spans of each kind, possible others, and the text if it has any."""
+    """Per row of ``documents`` (doc_id, text): a row number, the sure spans of each kind, and possible others."""
     text = F.coalesce("text", F.lit(""))
     none = F.array().cast("array<struct<start:int,end:int,match:string,cue:string>>")
     base = documents.select("doc_id", text.alias("text"), *[
@@ -91,17 +91,17 @@ def find_spans(documents: DataFrame) -> DataFrame:
     sure = base.withColumn("sure", F.concat(*KINDS))
     apart = lambda m: ~F.exists("sure", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"]))
     maybe = sure.select("*", *[F.when(F.col("text").rlike(LOOSE_HINT[k]), F.filter(spans(F.col("text"), LOOSE[k]), apart)).otherwise(none).alias(f"maybe_{k}") for k in KINDS])
-    any_found = F.size("sure") + sum(F.size(f"maybe_{k}") for k in KINDS) > 0
-    return maybe.select("doc_id", F.monotonically_increasing_id().alias("row"), *KINDS, *[f"maybe_{k}" for k in KINDS], F.when(any_found, F.col("text")).alias("text"))
+    return maybe.select("doc_id", F.monotonically_increasing_id().alias("row"), *KINDS, *[f"maybe_{k}" for k in KINDS])
 
 
-def confident_cues(found: DataFrame) -> DataFrame:
-    """(kind, cue) of patterns that nearly always stand before an identifier of that kind, in all texts that hold one or might."""
+def confident_cues(found: DataFrame, documents: DataFrame) -> DataFrame:
+    """(kind, cue) of patterns that nearly always stand before an identifier of that kind, in the texts of all documents."""
     every = F.explode(F.concat(*[each(F.col(name), k, "match", "cue", seed=F.lit(name == k)) for k in KINDS for name in (k, f"maybe_{k}")]))
     graph = saved(found.select(every.alias("m")).select("m.*").where("cue != ''").groupBy("kind", "match", "cue", "seed").agg(F.count("*").alias("n")), "pattern-graph")
     seeded = graph.where("seed").groupBy("kind", "cue").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
     word = F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("cue")
-    uses = found.where("text IS NOT NULL").select(word).join(seeded.select("cue").distinct(), "cue").groupBy("cue").agg(F.count("*").alias("uses"))
+    # Words are counted before they are joined, so that only counts are shuffled.
+    uses = documents.select(word).groupBy("cue").agg(F.count("*").alias("uses"))
     cues = saved(seeded.join(uses, "cue").select("kind", "cue", "uses"), "seeded-cues")
     edges = saved(graph.join(cues, ["kind", "cue"]), "scored-graph")
     trust = edges.select("kind", "match", F.col("seed").cast("double").alias("trust")).distinct()
@@ -119,7 +119,7 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     A null text is empty.  Spans are structs of start and end in code points, the match, and the word before it.
     """
     found = saved(find_spans(documents), "personal-data")
-    cues = confident_cues(found)
+    cues = confident_cues(found, documents)
     more = found.select("row", F.explode(F.concat(*[each(F.col(f"maybe_{k}"), k) for k in KINDS])).alias("m")).select("row", "m.*")
     added = more.join(cues, ["kind", "cue"]).groupBy("row").agg(*[F.collect_list(F.when(F.col("kind") == k, F.col("span"))).alias(f"more_{k}") for k in KINDS])
     return found.select("doc_id", "row", *KINDS).join(added, "row", "left").select("doc_id", *KINDS, *[F.coalesce(f"more_{k}", F.slice(k, 1, 0)).alias(f"more_{k}") for k in KINDS])

@@ -226,6 +226,12 @@ def test_cues_reveal_numbers_in_another_form(spark):
     assert more[50] == ["705 555 1234"] and more[51] == []
 
 
+def test_words_common_in_texts_without_numbers_are_no_cues(spark):
+    seeds = [(i, f"please call +1 (705) 555-{1000 + i} now") for i in range(5)]
+    df = spark.createDataFrame([*seeds, *[(i, "we call it a day") for i in range(10, 60)], (90, "they call 705 555 1234 a size")], "doc_id long, text string")
+    assert personal_data.find_personal_data(df).where("size(more_phone) > 0").count() == 0
+
+
 def test_main_text_of_unseen_layouts(spark):
     model = page_text.train(labelled_pages(200), steps=80)
     pages = [page_blocks(p) for p in labelled_pages(60, seed=9)]
