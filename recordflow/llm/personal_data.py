@@ -2,7 +2,8 @@
 
 Four strict patterns find seeds.  The words in front of seeds (cues) are lexical patterns: a cue that nearly always stands before an
 identifier, such as "phone:", speaks for other strings after it that only look like one.  Cues and strings form a
-graph in which confidence is passed to and fro for a few rounds; strings that end up above the threshold are added.
+graph in which confidence is passed to and fro for a few rounds: trusted strings make new cues of the words before them.
+Strings that end up above the threshold are added wherever they occur.
 
 Everything is DataFrame code.  Long runs of characters take linear time: patterns start only where a run starts and never give back.
 """
@@ -94,23 +95,24 @@ def find_spans(documents: DataFrame) -> DataFrame:
     return maybe.select("doc_id", F.monotonically_increasing_id().alias("row"), *KINDS, *[f"maybe_{k}" for k in KINDS])
 
 
-def confident_cues(found: DataFrame, documents: DataFrame) -> DataFrame:
-    """(kind, cue) of patterns that nearly always stand before an identifier of that kind, in the texts of all documents."""
+def trusted_strings(found: DataFrame, documents: DataFrame) -> DataFrame:
+    """(kind, match) of strings that are identifiers of that kind by their form or by the cues before them, in all documents."""
     every = F.explode(F.concat(*[each(F.col(name), k, "match", "cue", seed=F.lit(name == k)) for k in KINDS for name in (k, f"maybe_{k}")]))
     graph = saved(found.select(every.alias("m")).select("m.*").where("cue != ''").groupBy("kind", "match", "cue", "seed").agg(F.count("*").alias("n")), "pattern-graph")
-    seeded = graph.where("seed").groupBy("kind", "cue").agg(F.count("*").alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
     word = F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("cue")
     # Words are counted before they are joined, so that only counts are shuffled.
     uses = documents.select(word).groupBy("cue").agg(F.count("*").alias("uses"))
-    cues = saved(seeded.join(uses, "cue").select("kind", "cue", "uses"), "seeded-cues")
-    edges = saved(graph.join(cues, ["kind", "cue"]), "scored-graph")
-    trust = edges.select("kind", "match", F.col("seed").cast("double").alias("trust")).distinct()
+    edges = saved(graph.join(uses.join(graph.select("cue").distinct(), "cue", "left_semi"), "cue"), "scored-graph")
+    trust = edges.where("seed").select("kind", "match", F.lit(1.0).alias("trust")).distinct()
     for _ in range(ROUNDS):
-        patterns = saved(edges.join(trust, ["kind", "match"]).groupBy("kind", "cue", "uses").agg(
-            F.least(F.lit(0.999), F.sum(F.col("n") * F.col("trust")) / F.col("uses")).alias("confidence")), "patterns")
-        doubt = F.exp(F.sum(F.col("n") * F.log(1 - F.col("confidence"))))
-        trust = edges.join(patterns.drop("uses"), ["kind", "cue"]).groupBy("kind", "match").agg(F.when(F.max("seed"), 1.0).otherwise(1 - doubt).alias("trust"))
-    return patterns.where(F.col("confidence") >= CONFIDENT).select("kind", "cue")
+        patterns = edges.join(trust, ["kind", "match"]).groupBy("kind", "cue", "uses").agg(
+            F.least(F.lit(0.999), F.sum(F.col("n") * F.col("trust")) / F.col("uses")).alias("confidence"),
+            F.sum((F.col("trust") >= CONFIDENT).cast("long")).alias("strings")).where(F.col("strings") >= LEAST_SEEDS)
+        # Each cue speaks once for a string, however often it stands before it.
+        doubt = F.exp(F.sum(F.log(1 - F.col("confidence"))))
+        trust = saved(edges.join(patterns.select("kind", "cue", "confidence"), ["kind", "cue"], "left").groupBy("kind", "match").agg(
+            F.when(F.max("seed"), 1.0).otherwise(1 - F.coalesce(doubt, F.lit(1.0))).alias("trust")).where("trust > 0"), "trust")
+    return trust.where(F.col("trust") >= CONFIDENT).select("kind", "match")
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -119,15 +121,15 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     A null text is empty.  Spans are structs of start and end in code points, the match, and the word before it.
     """
     found = saved(find_spans(documents), "personal-data")
-    cues = confident_cues(found, documents)
+    trusted = trusted_strings(found, documents)
     more = found.select("row", F.explode(F.concat(*[each(F.col(f"maybe_{k}"), k) for k in KINDS])).alias("m")).select("row", "m.*")
-    added = more.join(cues, ["kind", "cue"]).groupBy("row").agg(*[F.collect_list(F.when(F.col("kind") == k, F.col("span"))).alias(f"more_{k}") for k in KINDS])
+    added = more.join(trusted, ["kind", "match"]).groupBy("row").agg(*[F.collect_list(F.when(F.col("kind") == k, F.col("span"))).alias(f"more_{k}") for k in KINDS])
     return found.select("doc_id", "row", *KINDS).join(added, "row", "left").select("doc_id", *KINDS, *[F.coalesce(f"more_{k}", F.slice(k, 1, 0)).alias(f"more_{k}") for k in KINDS])
 
 
 def each(spans: Column, kind: str, *fields: str, **more: Column) -> Column:
     """The spans as structs of their kind, some of their fields and more columns; without fields, of the whole ``span``."""
-    return F.transform(spans, lambda m: F.struct(F.lit(kind).alias("kind"), *([m[f].alias(f) for f in fields] or [m["cue"].alias("cue"), m.alias("span")]),
+    return F.transform(spans, lambda m: F.struct(F.lit(kind).alias("kind"), *([m[f].alias(f) for f in fields] or [m["match"].alias("match"), m.alias("span")]),
                                                  *[c.alias(name) for name, c in more.items()]))
 
 

@@ -221,9 +221,17 @@ def test_sure_spans_equal_plain_patterns(docs, empty):
 
 def test_cues_reveal_numbers_in_another_form(spark):
     seeds = [(i, f"so telephone: +1 (705) 555-{1000 + i} it is") for i in range(12)]
-    df = spark.createDataFrame([*seeds, (50, "the telephone: 705 555 1234 rings"), (51, "sizes 705 555 1234 fit")], "doc_id long, text string")
+    df = spark.createDataFrame([*seeds, (50, "the telephone: 705 555 1234 rings"), (51, "sizes 705 555 9999 fit"), (52, "or 705 555 1234 again")], "doc_id long, text string")
     more = {r.doc_id: [s.match for s in r.more_phone] for r in personal_data.find_personal_data(df).collect()}
-    assert more[50] == ["705 555 1234"] and more[51] == []
+    assert more[50] == more[52] == ["705 555 1234"] and more[51] == []
+
+
+def test_revealed_numbers_reveal_further_cues(spark):
+    texts = [f"so telephone: +1 (705) 555-{1000 + i} it is" for i in range(40)]
+    texts += [f"{cue} 705 555 {2000 + i} rings" for i in range(8) for cue in ("telephone:", "fax")] + ["fax 705 555 3000 rings", "sizes 705 555 4000 fit"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    more = {r.doc_id: [s.match for s in r.more_phone] for r in personal_data.find_personal_data(df).collect()}
+    assert more[56] == ["705 555 3000"] and more[57] == [] and all(more[i] for i in range(40, 56))
 
 
 def test_words_common_in_texts_without_numbers_are_no_cues(spark):
