@@ -44,16 +44,18 @@ def train(labelled: DataFrame, texts_per_language: int = 4000) -> tuple[list[str
     """Languages and the matrix (bucket, language) of log-probabilities, priors in the last row.
 
     ``labelled`` has ``text`` and ``lang``; rows lacking either, or any letter, teach nothing.
-    At most about ``texts_per_language`` whole texts of each language are read, chosen by a
-    hash of the text, so training costs the same on any corpus.  Languages are counted on all rows.
+    At most about ``texts_per_language`` different texts of each language are read, each once and chosen by
+    a hash, so training costs the same on any corpus.  Languages are counted on all rows.
     """
     known = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text"))).select("lang", "text")
-    totals = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    key = F.xxhash64("text")
+    counted = known.groupBy("lang", key.alias("key")).count().groupBy("lang").agg(F.sum("count").alias("rows"), F.count("*").alias("texts")).collect()
+    totals, different = ({r["lang"]: r[c] for r in counted} for c in ("rows", "texts"))
     if not totals:
         return [], np.zeros(((1 << BUCKET_BITS) + 1, 0), np.float32)
     languages = sorted(totals)
-    share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, texts_per_language / totals[k]))])
-    chosen = known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20))
+    share = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, texts_per_language / different[k]))])
+    chosen = known.where(F.pmod(key, F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

@@ -49,6 +49,13 @@ def test_language_of_held_out_texts(spark, empty):
     assert df.select(language.predict(spark, F.col("text"), language.train(empty)).alias("p")).where("p.lang != 'und'").count() == 0
 
 
+def test_a_language_of_many_copies_is_learned_from_each_text_once(spark):
+    rows = [("abc", "x")] * 900 + [("bcd", "x")] * 900
+    languages, matrix = language.train(spark.createDataFrame(rows, "text string, lang string"), texts_per_language=2)
+    once = language.train(spark.createDataFrame([("abc", "x"), ("bcd", "x")], "text string, lang string"))
+    assert languages == ["x"] and np.array_equal(matrix, once[1]) and matrix[:-1].std() > 0
+
+
 def test_mix_meets_targets_to_the_word(docs, empty):
     mixed = mixing.mix_sources(docs).collect()
     sizes, taken, target = {}, {}, {}
