@@ -31,12 +31,12 @@ def tag_decoded(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Decode distinct raw records by their topic's formats, tagging rejects.
 
     Output: topic, partition_id, log_offset, created_at, key, value (bytes as
-    read), key_string, key_int, key_long, value_string, value_long, reason.  ``reason``
+    read), key_string, key_int, key_long, value_string, value_int, value_long, reason.  ``reason``
     is null for decoded records; otherwise the first failing rule:
     unknown topic, then a non-null int/long key of the wrong length, then a
     non-null int/long value of the wrong length, then a format that cannot be
     decoded (rather than decoding to nothing).  Invalid UTF-8 is repaired,
-    never rejected; an int value is widened into ``value_long``.
+    never rejected.  Each field is decoded into the column of its own format.
     """
     formats = catalog.select(
         "topic",
@@ -59,20 +59,17 @@ def tag_decoded(raw: DataFrame, catalog: DataFrame) -> DataFrame:
         F.when(ok & (kf == "int"), bytes_to_int(key)).alias("key_int"),
         F.when(ok & (kf == "long"), bytes_to_long(key)).alias("key_long"),
         F.when(ok & (vf == "string"), utf8_decode(value)).alias("value_string"),
-        F.when(ok & (vf == "long"), bytes_to_long(value))
-         .when(ok & (vf == "int"), bytes_to_int(value).cast("bigint")).alias("value_long"),
+        F.when(ok & (vf == "int"), bytes_to_int(value)).alias("value_int"),
+        F.when(ok & (vf == "long"), bytes_to_long(value)).alias("value_long"),
         reason.alias("reason"),
     )
 
 
 def decode_records(raw: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Accepted records with typed key and value columns (see :func:`tag_decoded`).
-
-    Long keys have no column here: such a record is kept with both key columns null.
-    """
+    """Accepted records with typed key and value columns (see :func:`tag_decoded`)."""
     return (tag_decoded(raw, catalog).where(F.col("reason").isNull())
             .select("topic", "partition_id", "log_offset", "created_at",
-                    "key_string", "key_int", "value_string", "value_long"))
+                    "key_string", "key_int", "key_long", "value_string", "value_int", "value_long"))
 
 
 def decode_rejects(raw: DataFrame, catalog: DataFrame) -> DataFrame:

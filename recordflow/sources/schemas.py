@@ -66,6 +66,12 @@ COUNT_CHANGELOG = T.StructType([
     T.StructField("count", T.LongType(), True),
 ])
 
+CHANGELOG_POSITIONS = T.StructType([
+    T.StructField("partition_id", T.LongType(), False),
+    T.StructField("next_offset", T.LongType(), False),
+    T.StructField("written_at", T.TimestampType(), False),
+])
+
 SCHEMAS = {
     "text_records": TEXT_RECORDS,
     "int_records": INT_RECORDS,
@@ -74,6 +80,7 @@ SCHEMAS = {
     "committed_offsets": COMMITTED_OFFSETS,
     "store_snapshot": STORE_SNAPSHOT,
     "count_changelog": COUNT_CHANGELOG,
+    "changelog_positions": CHANGELOG_POSITIONS,
 }
 
 # Topic names used by the jobs.

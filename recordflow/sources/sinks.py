@@ -93,19 +93,3 @@ def read_snapshot(spark: SparkSession, root: str, schema: str,
     if commit is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/data/{commit[1]}")
-
-
-def snapshot_before(spark: SparkSession, root: str, schema: str, version: int) -> DataFrame:
-    """The committed snapshot of the version before ``version``; empty for version 0.
-
-    A micro-batch that builds snapshot N reads this, so a retry of batch N
-    starts from the same state as the first attempt.  Every batch commits a
-    snapshot: if the one before is missing, the state is lost and this fails
-    instead of starting from nothing.
-    """
-    if version == 0:
-        return spark.createDataFrame([], schema)
-    commit = latest_commit(spark, root, before=version)
-    if commit is None or commit[0] != version - 1:
-        raise RuntimeError(f"{root} has no committed snapshot {version - 1} to continue from")
-    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/data/{commit[1]}")

@@ -3,13 +3,12 @@
 Each job reads a topic folder as a stream with its declared schema, keeps its
 progress and operator state in ``<root>/_checkpoint``, and writes under
 ``<root>``.  A restart with the same root resumes after the last committed
-micro-batch and reads only new files.  Record copies are dropped with
-streaming de-duplication on the record identity, so a copy that arrives in a
-later micro-batch is still dropped.
+micro-batch and reads only new files.  Record copies are dropped by
+record identity, so a copy that arrives in a later micro-batch is still dropped.
 
-Sinks: plain appends go to the file sink (exactly once).  Changelogs and
-snapshots are written from ``foreachBatch`` into per-batch folders that a
-retried batch overwrites, so retries never duplicate.
+Sinks: plain appends go to the file sink (exactly once).  Changelogs are
+written from ``foreachBatch`` into per-batch folders that a retried batch
+overwrites, and keyed state as versions that it replaces, so retries never duplicate.
 """
 
 from __future__ import annotations
@@ -29,10 +28,10 @@ from recordflow.operators.state import replaced_values
 from recordflow.operators.words import word_occurrences
 from recordflow.plans.routing_jobs import parity_metrics, route_records
 from recordflow.sources.schemas import COUNTS_OUT, TEXT_COPY, TEXT_WORDS
-from recordflow.sources.sinks import (
-    read_output, read_snapshot, snapshot_before, write_changelog, write_lines, write_snapshot,
-)
+from recordflow.sources.keyed_tables import read_before, read_version, write_changes
+from recordflow.sources.sinks import read_output, write_changelog, write_lines
 from recordflow.sources.tables import LOG_ORDER, distinct_records, read_topic
+from recordflow.streaming.copies import without_copies
 
 TABLE_SCHEMA = "key string, value string, partition_id int, log_offset bigint"
 TOTALS_SCHEMA = "word string, count bigint"
@@ -55,19 +54,28 @@ class StreamSource:
     dedupe: bool = True
     every: str | None = None
 
-    def read(self, spark: SparkSession, dedupe: bool | None = None) -> DataFrame:
-        """The stream; copies dropped unless ``dedupe`` (default: the source's) is off."""
+    def read(self, spark: SparkSession, dedupe: bool | None = None, aggregated: bool = False) -> DataFrame:
+        """The stream; copies dropped unless ``dedupe`` (default: the source's) is off (see :func:`each_once`)."""
         df = read_topic(spark, self.path, self.table, streaming=True, glob=self.glob,
                         max_files_per_trigger=self.max_files_per_trigger)
         keep_one = self.dedupe if dedupe is None else dedupe
-        return distinct_records(df) if keep_one else df
+        return each_once(df, aggregated) if keep_one else df
 
 
-def _ckpt(root: str) -> str:
+def each_once(stream: DataFrame, aggregated: bool = False) -> DataFrame:
+    """The stream without copies of records.
+
+    Spark allows no other stateful step before an aggregate that publishes its updates than its own removal of
+    duplicates, so a stream that is ``aggregated`` so keeps one entry per record.  All others keep one bit per offset.
+    """
+    return distinct_records(stream) if aggregated else without_copies(stream)
+
+
+def checkpoint_of(root: str) -> str:
     return f"{root.rstrip('/')}/_checkpoint"
 
 
-def _finish(writer, name: str, every: str | None = None):
+def run_stream(writer, name: str, every: str | None = None):
     """Start the stream.  Without ``every``: process every available file,
     then stop.  With it: keep running, one micro-batch per interval."""
     if every:
@@ -83,10 +91,10 @@ def _append_files(df: DataFrame, root: str, sub: str, name: str, partition_by=No
                   every: str | None = None):
     w = (df.writeStream.format("parquet").outputMode("append")
          .option("path", f"{root.rstrip('/')}/{sub}")
-         .option("checkpointLocation", _ckpt(root)))
+         .option("checkpointLocation", checkpoint_of(root)))
     if partition_by:
         w = w.partitionBy(partition_by)
-    return _finish(w, name, every)
+    return run_stream(w, name, every)
 
 
 # -- stateless jobs ---------------------------------------------------------
@@ -169,9 +177,9 @@ def materialize(table: DataFrame, name: str, root: str, changelog: str = "change
     """
     log = f"{root.rstrip('/')}/{changelog}"
     w = (table.writeStream.outputMode("update")
-         .option("checkpointLocation", _ckpt(root))
+         .option("checkpointLocation", checkpoint_of(root))
          .foreachBatch(lambda df, bid: write_changelog(df, log, bid)))
-    return _finish(w, name, every)
+    return run_stream(w, name, every)
 
 
 # -- word counts ------------------------------------------------------------
@@ -182,7 +190,7 @@ def word_count_stream(spark: SparkSession, source: StreamSource, root: str):
     Every micro-batch appends the new total of each word it touched to
     ``counts.out``.
     """
-    counts = (word_occurrences(source.read(spark), lower=True, keep=())
+    counts = (word_occurrences(source.read(spark, aggregated=True), lower=True, keep=())
               .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
     return materialize(counts, "word_count", root, COUNTS_OUT, source.every)
 
@@ -193,7 +201,7 @@ def read_count_state(spark: SparkSession, root: str, batch_id: int | None = None
     reader = spark.read.format("statestore")
     if batch_id is not None:
         reader = reader.option("batchId", int(batch_id))
-    state = reader.load(_ckpt(root))
+    state = reader.load(checkpoint_of(root))
     return state.select(F.col("key.word").alias("word"), F.col("value.count").alias("count"))
 
 
@@ -213,27 +221,26 @@ def running_count_stream(spark: SparkSession, source: StreamSource, root: str):
     """Running count of every word occurrence, carried across micro-batches.
 
     Batch N numbers its occurrences per word in (log_offset, partition_id, pos)
-    order on top of the totals snapshot of the batches before it, appends the
-    rows to ``counts.out`` and commits totals snapshot N.  A retried batch
-    reads the same earlier snapshot, so it rewrites the same rows.
+    order on top of the totals that the batches before it left, appends the
+    rows to ``counts.out`` and commits the totals of its own words as version N.  A
+    retried batch reads the same earlier totals, so it rewrites the same rows.
     """
     base = root.rstrip("/")
     log, totals_root = f"{base}/{COUNTS_OUT}", f"{base}/totals"
 
     def batch(df: DataFrame, bid: int):
         occ = word_occurrences(df, lower=True, keep=("partition_id", "log_offset")).persist()
-        prior = snapshot_before(spark, totals_root, TOTALS_SCHEMA, bid)
-        added = occ.groupBy("word").agg(F.count(F.lit(1)).alias("count")).persist()
-        # Only the totals of words in this batch are needed to continue counting.
-        base = prior.join(added.select("word"), "word", "left_semi")
-        rows = running_count(occ, "word", ("log_offset", "partition_id", "pos"), "count", base=base)
+        added = occ.groupBy("word").agg(F.count(F.lit(1)).alias("_added")).persist()
+        prior = read_before(spark, totals_root, TOTALS_SCHEMA, ["word"], bid, added.select("word"))
+        rows = running_count(occ, "word", ("log_offset", "partition_id", "pos"), "count", base=prior)
         write_changelog(rows.select("partition_id", "log_offset", "pos", "word", "count"), log, bid)
-        write_snapshot(merge_counts(prior, added), totals_root, bid)
+        total = F.col("_added") + F.coalesce("count", F.lit(0))
+        write_changes(added.join(prior, "word", "left").select("word", total.alias("count")), totals_root, bid, ["word"])
         added.unpersist()
         occ.unpersist()
 
-    w = source.read(spark).writeStream.option("checkpointLocation", _ckpt(root)).foreachBatch(batch)
-    return _finish(w, "running_count", source.every)
+    w = source.read(spark).writeStream.option("checkpointLocation", checkpoint_of(root)).foreachBatch(batch)
+    return run_stream(w, "running_count", source.every)
 
 
 # -- keyed tables -----------------------------------------------------------
@@ -263,9 +270,9 @@ def latest_uppercase_stream(spark: SparkSession, source: StreamSource, root: str
         write_lines(updates.select(format_line("key", "value").alias("line")),
                     f"{base}/lines/batch_id={bid}", mode="overwrite")
 
-    w = (table.writeStream.outputMode("update").option("checkpointLocation", _ckpt(root))
+    w = (table.writeStream.outputMode("update").option("checkpointLocation", checkpoint_of(root))
          .foreachBatch(batch))
-    return _finish(w, "latest_uppercase", source.every)
+    return run_stream(w, "latest_uppercase", source.every)
 
 
 def read_latest_state(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
@@ -278,73 +285,42 @@ def read_latest_state(spark: SparkSession, root: str, batch_id: int | None = Non
     reader = spark.read.format("statestore")
     if batch_id is not None:
         reader = reader.option("batchId", int(batch_id))
-    state = reader.load(_ckpt(root))
+    state = reader.load(checkpoint_of(root))
     return state.select(F.col("key.key").alias("key"), F.upper("value.max.value").alias("value"))
 
 
 def uppercase_table_stream(spark: SparkSession, source: StreamSource, root: str):
-    """Upsert every record into a keyed table and commit a full snapshot per batch.
+    """Upsert every record into a keyed table of which every batch commits a version.
 
-    Snapshot N is snapshot N-1 updated with batch N's last write per key; an
-    existing entry with a later position is kept.  Readers use committed
-    snapshots only (:func:`read_table_state`).
+    Version N is version N-1 with batch N's last write per key; an existing
+    entry with a later position is kept.  A batch reads and writes only the
+    entries of its own keys, and :func:`read_table_state` reads any version whole.
     """
     table_root = f"{root.rstrip('/')}/table"
 
     def batch(df: DataFrame, bid: int):
-        prior = snapshot_before(spark, table_root, TABLE_SCHEMA, bid)
         new = (latest_by_key(df, keep_position=True)
-               .select("key", F.upper("value").alias("value"), "partition_id", "log_offset"))
-        write_snapshot(apply_updates(prior, new), table_root, bid)
+               .select("key", F.upper("value").alias("value"), "partition_id", "log_offset")).persist()
+        prior = read_before(spark, table_root, TABLE_SCHEMA, ["key"], bid, new.select("key"))
+        write_changes(later_writes(new, prior), table_root, bid, ["key"])
+        new.unpersist()
 
     # Copies cannot change the winner by position, so no copy state is kept.
     w = (_writes(source.read(spark, dedupe=False)).writeStream
-         .option("checkpointLocation", _ckpt(root)).foreachBatch(batch))
-    return _finish(w, "uppercase_table", source.every)
+         .option("checkpointLocation", checkpoint_of(root)).foreachBatch(batch))
+    return run_stream(w, "uppercase_table", source.every)
 
 
-def apply_updates(table: DataFrame, updates: DataFrame, later_wins: bool = True) -> DataFrame:
-    """Merge one row per key of ``updates`` into ``table``.
-
-    With ``later_wins`` an update replaces an entry only if its position is
-    later; otherwise every update replaces its key's entry (processing order).
-
-    The table is not shuffled: each of its rows meets the batch's update for
-    its key through a join that broadcasts the updates when their size allows.
-    Only the table's key column is shuffled, to find keys that are new.
-    """
-    cand = updates.select("key", F.col("value").alias("_v"), F.col("partition_id").alias("_p"),
-                          F.col("log_offset").alias("_o"))
-    met = table.join(cand, "key", "left")
-    later = F.col("_o").isNotNull()
-    if later_wins:
-        later = later & (F.struct(F.col("_o"), F.col("_p"))
-                         > F.struct(F.col("log_offset"), F.col("partition_id")))
-    kept = met.select(
-        "key",
-        F.when(later, F.col("_v")).otherwise(F.col("value")).alias("value"),
-        F.when(later, F.col("_p")).otherwise(F.col("partition_id")).alias("partition_id"),
-        F.when(later, F.col("_o")).otherwise(F.col("log_offset")).alias("log_offset"))
-    fresh = updates.join(table.select("key"), "key", "left_anti").select(
-        "key", "value", "partition_id", "log_offset")
-    return kept.unionByName(fresh)
-
-
-def merge_counts(totals: DataFrame, added: DataFrame) -> DataFrame:
-    """Add one row per word of ``added`` (word, count) to ``totals`` without
-    shuffling ``totals``: the additions are broadcast when their size allows,
-    and only the word column is shuffled to find new words."""
-    add = added.select("word", F.col("count").alias("_n"))
-    met = totals.join(add, "word", "left")
-    kept = met.select("word", (F.col("count") + F.coalesce("_n", F.lit(0))).cast("bigint").alias("count"))
-    fresh = added.join(totals.select("word"), "word", "left_anti").select(
-        "word", F.col("count").cast("bigint").alias("count"))
-    return kept.unionByName(fresh)
+def later_writes(updates: DataFrame, table: DataFrame) -> DataFrame:
+    """The rows of ``updates`` whose key is new to ``table`` or written there at an earlier position."""
+    held = table.select("key", F.struct("log_offset", "partition_id").alias("_held"))
+    later = F.col("_held").isNull() | (F.struct("log_offset", "partition_id") > F.col("_held"))
+    return updates.join(held, "key", "left").where(later).drop("_held")
 
 
 def read_table_state(spark: SparkSession, root: str, batch_id: int | None = None) -> DataFrame:
     """The upper-case table as committed after ``batch_id`` (default: the last batch)."""
-    return read_snapshot(spark, f"{root.rstrip('/')}/table", TABLE_SCHEMA, batch_id)
+    return read_version(spark, f"{root.rstrip('/')}/table", TABLE_SCHEMA, ["key"], batch_id)
 
 
 def process_by_key_stream(spark: SparkSession, source: StreamSource, root: str):
@@ -352,21 +328,21 @@ def process_by_key_stream(spark: SparkSession, source: StreamSource, root: str):
 
     Within a micro-batch records are taken in (log_offset, partition_id)
     order; the first record of a key in the batch replaces the value held in
-    the state snapshot of the batches before.  Output rows go to
-    ``out/batch_id=N``; state snapshot N is committed after them.
+    the state that the batches before left.  Output rows go to
+    ``out/batch_id=N``; version N of the state is committed after them.
     """
     base = root.rstrip("/")
     state_root = f"{base}/state"
 
     def batch(df: DataFrame, bid: int):
         writes = df.select("key", F.upper("value").alias("value"), "partition_id", "log_offset").persist()
-        prior = snapshot_before(spark, state_root, TABLE_SCHEMA, bid)
+        last = latest_by_key(writes, keep_position=True).select("key", "value", "partition_id", "log_offset").persist()
+        prior = read_before(spark, state_root, TABLE_SCHEMA, ["key"], bid, last.select("key"))
         write_changelog(replaced_values(writes, prior), f"{base}/out", bid)
-        last = latest_by_key(writes, keep_position=True).select(
-            "key", "value", "partition_id", "log_offset")
-        write_snapshot(apply_updates(prior, last, later_wins=False), state_root, bid)
+        write_changes(last, state_root, bid, ["key"])
+        last.unpersist()
         writes.unpersist()
 
-    w = (_writes(source.read(spark)).writeStream.option("checkpointLocation", _ckpt(root))
+    w = (_writes(source.read(spark)).writeStream.option("checkpointLocation", checkpoint_of(root))
          .foreachBatch(batch))
-    return _finish(w, "process_by_key", source.every)
+    return run_stream(w, "process_by_key", source.every)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.sources.codecs import decode_int_keyed, decode_text
-from recordflow.sources.tables import distinct_records
+from recordflow.streaming.jobs import each_once
 
 
 def read_kafka(spark: SparkSession, servers: str, topics: str, streaming: bool = True,
@@ -68,7 +68,7 @@ class KafkaSource:
     dedupe: bool = True
     every: str | None = None
 
-    def read(self, spark: SparkSession, dedupe: bool | None = None) -> DataFrame:
+    def read(self, spark: SparkSession, dedupe: bool | None = None, aggregated: bool = False) -> DataFrame:
         raw = read_kafka(spark, self.servers, self.topics, True, self.starting_offsets,
                          self.max_offsets_per_trigger)
         if self.key_format == "int":
@@ -76,4 +76,4 @@ class KafkaSource:
         else:
             df = decode_text(raw)
         keep_one = self.dedupe if dedupe is None else dedupe
-        return distinct_records(df) if keep_one else df
+        return each_once(df, aggregated) if keep_one else df

@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["text_records", "int_records", "raw_records", "topic_catalog",
-          "committed_offsets", "store_snapshot", "count_changelog"]
+          "committed_offsets", "store_snapshot", "count_changelog", "changelog_positions"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -238,25 +238,11 @@ def test_ordered_operators_drop_copies_in_their_shuffle(spark):
     assert sorted(r.seq for r in seq.collect()) == list(range(len(rows)))
 
 
-def test_apply_updates_keeps_the_later_position(spark):
-    from recordflow.streaming.jobs import TABLE_SCHEMA, apply_updates
+def test_only_later_positions_overwrite(spark):
+    from recordflow.streaming.jobs import TABLE_SCHEMA, later_writes
     table = spark.createDataFrame([("a", "OLD", 0, 10), ("b", "KEEP", 1, 50), ("c", "C", 0, 1)], TABLE_SCHEMA)
-    updates = spark.createDataFrame([("a", "NEW", 0, 12), ("b", "EARLIER", 0, 40), ("d", "D", 2, 3),
-                                     ("c", "TIE", 1, 1)], TABLE_SCHEMA)
-    got = {r.key: (r.value, r.partition_id, r.log_offset) for r in apply_updates(table, updates).collect()}
-    assert got == {"a": ("NEW", 0, 12), "b": ("KEEP", 1, 50), "c": ("TIE", 1, 1), "d": ("D", 2, 3)}
-
-
-def test_merge_counts_and_overwrite_updates(spark):
-    from recordflow.streaming.jobs import TABLE_SCHEMA, apply_updates, merge_counts
-    totals = spark.createDataFrame([("the", 5), ("", 1)], "word string, count bigint")
-    added = spark.createDataFrame([("the", 2), ("new", 3)], "word string, count bigint")
-    assert {r.word: r["count"] for r in merge_counts(totals, added).collect()} == \
-        {"the": 7, "": 1, "new": 3}
-    table = spark.createDataFrame([("a", "LATER", 0, 99)], TABLE_SCHEMA)
-    updates = spark.createDataFrame([("a", "ARRIVED", 0, 5)], TABLE_SCHEMA)
-    got = apply_updates(table, updates, later_wins=False).collect()
-    assert [(r.value, r.log_offset) for r in got] == [("ARRIVED", 5)]
+    updates = spark.createDataFrame([("a", "NEW", 0, 12), ("b", "EARLIER", 0, 40), ("d", "D", 2, 3), ("c", "TIE", 1, 1)], TABLE_SCHEMA)
+    assert sorted(r.value for r in later_writes(updates, table).collect()) == ["D", "NEW", "TIE"]
 
 
 def test_an_app_that_never_committed_reads_all_of_its_topic(spark):

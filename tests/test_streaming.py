@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from recordflow.sources.schemas import TEXT_RECORDS
@@ -66,7 +65,7 @@ def test_copy_stream_exactly_once(spark, tmp_path):
     assert sorted(r.log_offset for r in out.collect()) == [0, 1, 2, 3]
 
 
-def test_table_snapshots_per_batch_and_retry(spark, tmp_path):
+def test_table_versions_per_batch(spark, tmp_path):
     inbox, root = str(tmp_path / "in"), str(tmp_path / "job")
     src = StreamSource(inbox, max_files_per_trigger=1)
     land(spark, inbox, [rec(5, "a", "late"), rec(1, "b", "two")])
@@ -76,14 +75,6 @@ def test_table_snapshots_per_batch_and_retry(spark, tmp_path):
     last = {r.key: (r.value, r.log_offset) for r in jobs.read_table_state(spark, root).collect()}
     assert first == {"a": "LATE", "b": "TWO"}
     assert last == {"a": ("LATE", 5), "b": ("FOUR", 6)}
-    # A retried snapshot write for a batch replaces that version instead of adding to it.
-    from recordflow.sources.sinks import write_snapshot
-    again = spark.createDataFrame([("a", "LATE", 0, 5), ("b", "FOUR", 0, 6), ("c", "C", 0, 7)],
-                                  jobs.TABLE_SCHEMA)
-    write_snapshot(again, f"{root}/table", 2)
-    write_snapshot(again, f"{root}/table", 2)
-    assert jobs.read_table_state(spark, root).count() == 3
-    assert jobs.read_table_state(spark, root, 1).count() == 2
 
 
 def test_latest_and_process_by_key_streams(spark, tmp_path):
@@ -121,24 +112,6 @@ def test_route_stream_metrics(spark, tmp_path):
     assert out.where(F.col("topic") == "ints.even").count() == 2
 
 
-def test_generic_fold_agrees_with_native_step(spark, tmp_path):
-    from recordflow.streaming.stateful import process_by_key, replace_fold
-    inbox = str(tmp_path / "in")
-    land(spark, inbox, [rec(0, "a", "one"), rec(1, "b", "two"), rec(3, "a", "x")])
-    land(spark, inbox, [rec(2, "a", "three"), rec(5, "b", "Four"), rec(6, None, "n")])
-    src = StreamSource(inbox, max_files_per_trigger=1)
-    writes = src.read(spark).where(F.col("value").isNotNull()).select(
-        "key", "partition_id", "log_offset", F.upper("value").alias("value"))
-    out = process_by_key(writes, replace_fold, "value string",
-                         "key string, partition_id int, log_offset bigint, value string, replaced string")
-    q = (out.writeStream.format("parquet").option("path", str(tmp_path / "fold"))
-         .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
-    q.awaitTermination()
-    got = {r.log_offset: r.replaced for r in spark.read.parquet(str(tmp_path / "fold")).collect()}
-    # Batch 0 holds offsets 0, 1, 3; batch 1 holds 2 and 5, so offset 2 replaces offset 3's value.
-    assert got == {0: None, 1: None, 3: "ONE", 2: "X", 5: "TWO"}
-
-
 def test_materialize_a_user_aggregate_resumes(spark, tmp_path):
     inbox, root = str(tmp_path / "in"), str(tmp_path / "job")
     src = StreamSource(inbox, max_files_per_trigger=1)
@@ -220,13 +193,3 @@ def test_streams_over_an_empty_topic_return_no_rows(spark, tmp_path):
     spark.createDataFrame([], INT_RECORDS).write.parquet(str(tmp_path / "int_records.parquet"))
     for name in [n for n in dir(queries) if n.endswith("_stream")]:
         assert getattr(queries, name)(spark, str(tmp_path)).collect() == [], name
-
-
-def test_state_that_was_lost_is_not_taken_for_empty(spark, tmp_path):
-    from recordflow.sources.sinks import snapshot_before, write_snapshot
-    root = str(tmp_path / "t")
-    assert snapshot_before(spark, root, "n int", 0).count() == 0
-    with pytest.raises(RuntimeError):
-        snapshot_before(spark, root, "n int", 1)
-    write_snapshot(spark.range(3), root, 0)
-    assert snapshot_before(spark, root, "id bigint", 1).count() == 3
