@@ -14,9 +14,10 @@ from __future__ import annotations
 import argparse
 import json
 
-from recordflow.plans import codec_jobs, offset_jobs, routing_jobs, table_jobs, text_jobs
+from recordflow.plans import codec_jobs, offset_jobs, output_jobs, report_jobs, routing_jobs, table_jobs, text_jobs
 from recordflow.session import build_session
 from recordflow.streaming import jobs as stream_jobs
+from recordflow.streaming.holds import merge_updates_stream
 from recordflow.streaming.jobs import StreamSource
 
 # Batch jobs with their own sinks: (spark, tables_dir, out_root).
@@ -40,6 +41,9 @@ RUN = {
     "format_records": routing_jobs.format_records_job,
     "decode_records": codec_jobs.decode_records_job,
     "route_raw_by_parity": codec_jobs.route_raw_by_parity_job,
+    "publish_job_outputs": output_jobs.publish_job_outputs_job,
+    "repartition_topic": output_jobs.repartition_topic_job,
+    "hourly_topic_metrics": report_jobs.hourly_topic_metrics_job,
 }
 
 # Streaming jobs: (spark, StreamSource, out_root).
@@ -53,6 +57,7 @@ STREAM = {
     "latest_uppercase": (stream_jobs.latest_uppercase_stream, "text_records"),
     "uppercase_table": (stream_jobs.uppercase_table_stream, "text_records"),
     "process_by_key": (stream_jobs.process_by_key_stream, "text_records"),
+    "merge_table_updates": (merge_updates_stream, "text_records"),
 }
 
 
@@ -63,6 +68,7 @@ def main(argv=None) -> None:
     r.add_argument("job", choices=sorted(RUN))
     r.add_argument("--tables", required=True, help="folder holding <table>.parquet inputs")
     r.add_argument("--out", required=True, help="output root folder")
+    r.add_argument("--broker", help="host:port of a broker to publish to instead (publish_job_outputs only; not tested against a broker)")
     s = sub.add_parser("stream", help="run a streaming job over a folder of files")
     s.add_argument("job", choices=sorted(STREAM))
     s.add_argument("--source", required=True, help="folder the stream reads")
@@ -78,7 +84,7 @@ def main(argv=None) -> None:
         return
     spark = build_session(f"recordflow-{args.job}")
     if args.cmd == "run":
-        result = RUN[args.job](spark, args.tables, args.out)
+        result = RUN[args.job](spark, args.tables, args.out, **({"broker": args.broker} if args.broker else {}))
         if result is not None and not hasattr(result, "schema"):
             print(json.dumps(result, default=str))
     else:

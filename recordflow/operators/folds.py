@@ -35,12 +35,12 @@ def fold_by_key(records: DataFrame, fold: Fold, keys: Sequence[str], order: Sequ
     Null keys make a group of their own.  ``order`` starts with a number; rows equal in ``keys`` and ``order`` are one record.
     """
     cuts = cut_points(records, order[0], slices or default_partitions(records.sparkSession))
-    sliced = with_slice(records, order[0], cuts).withColumn("_keys", F.struct(*keys)).drop(*(k for k in keys if k not in order))
-    parts = step_results(sliced, lambda record, summary: ((), fold.add(summary, record)), "none int", fold.summary, [SLICE, "_keys"], order)
+    sliced = with_slice(records, order[0], cuts).withColumnRenamed(SLICE, "stretch").withColumn("group", F.struct(*keys)).drop(*(k for k in keys if k not in order))
+    parts = step_results(sliced, lambda record, summary: ((), fold.add(summary, record)), "none int", fold.summary, ["stretch", "group"], order)
     parts = parts.where("left IS NOT NULL").select("left.*")
 
     def join(part: tuple, summary: tuple | None) -> tuple:
         return (), tuple(part[2:]) if summary is None else fold.join(summary, tuple(part[2:]))
 
-    whole = step_results(parts, join, "none int", fold.summary, ["_keys"], [SLICE])
-    return whole.where("left IS NOT NULL").select("left.*").select("_keys.*", *[c for c in parts.columns if c not in (SLICE, "_keys")])
+    whole = step_results(parts, join, "none int", fold.summary, ["group"], ["stretch"])
+    return whole.where("left IS NOT NULL").select("left.*").select("group.*", *parts.columns[2:])

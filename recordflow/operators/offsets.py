@@ -46,21 +46,45 @@ def records_after_commits(records: DataFrame, commits: DataFrame, app_id: str,
             .drop("restart_offset"))
 
 
+def in_stretches(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """``records`` with ``_stretch``: how many different restart positions of their partition lie at or before them.
+
+    An app's unread records are then whole stretches, so the records are read once for all apps together.
+    """
+    cuts = positions.groupBy("topic", "partition_id").agg(F.collect_set("restart_offset").alias("_cuts"))
+    before = F.coalesce(F.size(F.filter("_cuts", lambda c: c <= F.col("log_offset"))), F.lit(0))
+    return records.join(cuts, ["topic", "partition_id"], "left").withColumn("_stretch", before).drop("_cuts")
+
+
+def lost_before_read(records: DataFrame, commits: DataFrame) -> DataFrame:
+    """Per app and partition of the topic it reads: unread records lost and remaining, and the first of the latter.
+
+    ``records`` (topic, partition_id, log_offset, kept) says whether retention still keeps a record; copies count once.
+    """
+    where = ["topic", "partition_id"]
+    positions = committed_positions(commits).select(*POSITION, "restart_offset")
+    kept = F.col("kept")
+    stretches = in_stretches(records.dropDuplicates([*where, "log_offset"]), positions).groupBy(*where, "_stretch").agg(
+        F.min("log_offset").alias("_first"), F.count(F.when(~kept, 1)).alias("_lost"), F.count(F.when(kept, 1)).alias("_kept"),
+        F.min(F.when(kept, F.col("log_offset"))).alias("_resume"))
+    unread = F.col("restart_offset").isNull() | (F.col("_first") >= F.col("restart_offset"))
+    return (commits.select("app_id", "topic").distinct().join(stretches, "topic").join(positions, list(POSITION), "left").groupBy(*POSITION)
+            .agg(F.sum(F.when(unread, F.col("_lost")).otherwise(0)).alias("lost"), F.sum(F.when(unread, F.col("_kept")).otherwise(0)).alias("remaining"),
+                 F.min(F.when(unread, F.col("_resume"))).alias("resume_offset")))
+
+
 def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Per app and partition of the topic it reads: end offset, restart offset, unread.
 
     ``records`` carries topic, partition_id and log_offset.  Unread counts
     distinct records at or after the restart position (offsets have gaps).
-    The records are read once for all apps together: the restart positions cut
-    each partition into stretches, and of every stretch only its first and last
-    offset and its size are kept.
+    Of every stretch between restart positions only its first and last offset
+    and its size are kept.
     """
     where = ["topic", "partition_id"]
     positions = committed_positions(commits).select(*POSITION, "restart_offset")
-    cuts = positions.groupBy(*where).agg(F.collect_set("restart_offset").alias("_cuts"))
-    before = F.coalesce(F.size(F.filter("_cuts", lambda c: c <= F.col("log_offset"))), F.lit(0))
-    stretches = (records.select(*where, "log_offset").distinct().join(cuts, where, "left")
-                 .groupBy(*where, before.alias("_stretch"))
+    stretches = (in_stretches(records.select(*where, "log_offset").distinct(), positions)
+                 .groupBy(*where, "_stretch")
                  .agg(F.min("log_offset").alias("first"), F.max("log_offset").alias("last"),
                       F.count(F.lit(1)).alias("n")))
     partitions = stretches.groupBy(*where).agg(

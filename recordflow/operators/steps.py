@@ -29,12 +29,11 @@ def step_results(records: DataFrame, step: Step, output: str, state: str, keys:
 
     ``output`` and ``state`` are the schemas of emitted rows and of the state.  Each row has either ``out``, an emitted row, or ``left``:
     ``keys`` and the state after the key's last record.  ``states`` (``keys`` and the columns of ``state``) holds earlier states.
-    Rows with a null key are skipped, and rows equal in ``keys`` and ``order`` are copies of one record.
+    A record with a null among its keys has no state: the step sees it with None, and what it leaves is forgotten.  Rows equal in ``keys``
+    and ``order`` are copies of one record.
     """
     keys, columns, fields = list(keys), records.columns, StructType.fromDDL(state).names
-    held = records.where(F.lit(True)).withColumn("_state", F.lit(None).cast(f"struct<{state}>"))
-    for key in keys:
-        held = held.where(F.col(key).isNotNull())
+    held = records.withColumn("_state", F.lit(None).cast(f"struct<{state}>"))
     if states is not None:
         held = held.unionByName(states.select(*keys, F.struct(*fields).alias("_state")), allowMissingColumns=True)
     left = StructType([records.schema[k] for k in keys] + StructType.fromDDL(state).fields)
@@ -62,6 +61,8 @@ def step_results(records: DataFrame, step: Step, output: str, state: str, keys:
                     at = place
                     rows_out, now = step(record, now)
                     out.extend(rows_out)
+                    if None in key:
+                        now = None
             yield batch_of(out, states_left)
         if now is not None:
             yield batch_of([], [(*key, *now)])
@@ -70,8 +71,9 @@ def step_results(records: DataFrame, step: Step, output: str, state: str, keys:
         rows = chain(({"out": dict(zip(names, r)), "left": None} for r in out), ({"out": None, "left": dict(zip(left.names, r))} for r in states_left))
         return pa.RecordBatch.from_pylist(list(rows), arrow)
 
-    # Earlier states have no position, so they sort before the key's records.
-    return held.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, result)
+    # Records without a key need not meet, so they are spread by position.  Earlier states have none, and sort before their key's records.
+    no_key = F.when(F.greatest(*[F.col(k).isNull() for k in keys], F.lit(False)), F.col(order[0]))
+    return held.repartition(*keys, no_key).sortWithinPartitions(*keys, *order).mapInArrow(run, result)
 
 
 def run_step(records: DataFrame, step: Step, output: str, state: str, keys: Sequence[str], order: Sequence[str] = ("log_offset",)) -> DataFrame:

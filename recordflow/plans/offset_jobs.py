@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recordflow.operators.aggregates import latest_struct, top_k
 from recordflow.operators.offsets import committed_positions as positions_op
 from recordflow.operators.offsets import consumer_lag as consumer_lag_op
+from recordflow.operators.offsets import lost_before_read as lost_before_read_op
 from recordflow.operators.offsets import records_after_commits
 from recordflow.operators.ordered import running_max_before
 from recordflow.operators.state import upsert
@@ -81,7 +82,7 @@ def word_count_resumed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restored.unionByName(new).groupBy("word").agg(F.sum("_n").cast("bigint").alias("count"))
 
 
-def next_run(spark: SparkSession, tables_dir: str, root: str, app_id: str) -> tuple[int, DataFrame, DataFrame]:
+def next_run(spark: SparkSession, tables_dir: str, root: str, app_id: str, until: DataFrame | None = None) -> tuple[int, DataFrame, DataFrame]:
     """What a restarted job over the text topic has to do next.
 
     Returns the number of the run, its new records, and the positions to write
@@ -89,7 +90,8 @@ def next_run(spark: SparkSession, tables_dir: str, root: str, app_id: str) -> tu
     before that is repeated under the same number.  The first run under ``root``
     starts from the commit log of ``tables_dir``, or without a commit from the
     first record.  Every partition's end is fixed before records are read, so
-    what arrives meanwhile is left for the next run.
+    what arrives meanwhile is left for the next run.  ``until`` (partition_id, next_offset)
+    sets earlier ends; partitions that it does not list are left for the next run as a whole.
     """
     last = latest_commit(spark, f"{root}/positions")
     run = 0 if last is None else last[0] + 1
@@ -99,6 +101,8 @@ def next_run(spark: SparkSession, tables_dir: str, root: str, app_id: str) -> tu
         "topic", "partition_id", F.col("restart_offset").alias("end"))
     records = read_table(spark, tables_dir, "text_records")
     ends = records.groupBy("topic", "partition_id").agg((F.max("log_offset") + 1).alias("end"))
+    if until is not None:
+        ends = ends.join(until, "partition_id").select("topic", "partition_id", F.least("end", "next_offset").alias("end"))
     fixed = scratch_dir(spark, "end-offsets")
     starts.union(ends).groupBy("topic", "partition_id").agg(F.max("end").alias("end")).write.parquet(fixed)
     ends = spark.read.parquet(fixed)
@@ -119,13 +123,14 @@ def resumed_counts(spark: SparkSession, tables_dir: str, out_root: str, before:
     return last.select("word", F.col("_w.count").alias("count"))
 
 
-def word_count_resumed_job(spark: SparkSession, tables_dir: str, out_root: str) -> DataFrame:
+def word_count_resumed_job(spark: SparkSession, tables_dir: str, out_root: str, until: DataFrame | None = None) -> DataFrame:
     """Count the records since the last run, publish the words they changed, and commit the new positions.
 
     ``out_root`` is this job's own folder.  A rerun goes on from what it finds there.
+    ``until`` may end this run earlier than the topic does (see :func:`next_run`).
     """
     base = out_root.rstrip("/")
-    run, new, positions = next_run(spark, tables_dir, base, WORDCOUNT_APP)
+    run, new, positions = next_run(spark, tables_dir, base, WORDCOUNT_APP, until)
     added = (word_occurrences(new, lower=True, keep=())
              .groupBy("word").agg(F.count(F.lit(1)).alias("_n")))
     updates = added.join(resumed_counts(spark, tables_dir, base, run), "word", "left").select(
@@ -206,8 +211,8 @@ def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("_seen").alias("seen_created_at"), gap.alias("late_by_seconds")))
 
 
-def retained_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records of the input topics that time-based retention still keeps.
+def records_with_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct records of both input topics and whether time-based retention still keeps them, as ``kept``.
 
     For a topic whose catalog policy is ``delete`` with ``retention_hours``
     set, a record is kept when its ``created_at`` is at most that many hours
@@ -225,10 +230,45 @@ def retained_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     limits = newest.join(policy, "topic").select(
         "topic", (F.unix_micros("_newest") - F.col("retention_hours").cast("bigint") * 3_600_000_000)
         .alias("_oldest_kept"))
-    kept = recs.join(limits, "topic", "left")
-    return (kept.where(F.col("_oldest_kept").isNull()
-                       | (F.unix_micros("created_at") >= F.col("_oldest_kept")))
-            .select(*cols))
+    kept = F.col("_oldest_kept").isNull() | (F.unix_micros("created_at") >= F.col("_oldest_kept"))
+    return recs.join(limits, "topic", "left").select(*cols, kept.alias("kept"))
+
+
+def retained_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the input topics that time-based retention still keeps."""
+    return records_with_retention(spark, tables_dir).where("kept").drop("kept")
+
+
+def lost_before_read(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per job and partition, the unread records that retention has deleted, those that remain, and where the job resumes."""
+    return lost_before_read_op(records_with_retention(spark, tables_dir), commits(spark, tables_dir))
+
+
+def changelog_ends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per partition of the text topic, the first offset whose words the changelog of a restarted count does not have yet."""
+    return (read_table(spark, tables_dir, "changelog_positions").groupBy(F.col("partition_id").cast("int").alias("partition_id"))
+            .agg(F.max("next_offset").alias("next_offset")))
+
+
+def changelog_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per word of the uncommitted records: its occurrences, those that the changelog covers, and the difference."""
+    new = new_text_records(spark, tables_dir, WORDCOUNT_APP).join(changelog_ends(spark, tables_dir), "partition_id", "left")
+    covered = new.withColumn("covered", F.coalesce(F.col("log_offset") < F.col("next_offset"), F.lit(False)))
+    counts = word_occurrences(covered, lower=True, keep=("covered",)).groupBy("word").agg(
+        F.count(F.lit(1)).alias("uncommitted"), F.count(F.when(F.col("covered"), 1)).alias("published"))
+    return counts.select("*", (F.col("uncommitted") - F.col("published")).alias("lag"))
+
+
+def word_count_restart_chain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Updates of a word count that is restarted twice.
+
+    The first restart reads up to where the changelog positions end and commits what it has counted; the second goes on from its changelog and positions.
+    """
+    root = scratch_dir(spark, "restart-chain")
+    word_count_resumed_job(spark, tables_dir, root, changelog_ends(spark, tables_dir))
+    word_count_resumed_job(spark, tables_dir, root)
+    log = read_output(spark, f"{root}/{COUNTS_OUT}", "word string, count bigint, batch_id bigint")
+    return log.select((F.col("batch_id") + 1).cast("int").alias("restart"), "word", "count")
 
 
 # Reference SQL (DuckDB over the tables as views) for the jobs above.
@@ -308,3 +348,30 @@ SELECT r.topic, r.partition_id, r.log_offset, r.created_at
 FROM recs r LEFT JOIN limits l ON r.topic = l.topic
 WHERE l.oldest IS NULL OR epoch_us(r.created_at) >= l.oldest
 """
+_RETENTION = f"""(
+WITH kept AS ({RETAINED_RECORDS_SQL})
+SELECT i.topic, i.partition_id, i.log_offset, k.topic IS NOT NULL AS kept
+FROM (SELECT DISTINCT topic, partition_id, log_offset FROM {_ALL_RECORDS}) i LEFT JOIN kept k USING (topic, partition_id, log_offset))"""
+LOST_BEFORE_READ_SQL = f"""
+SELECT a.app_id, r.topic, r.partition_id, count(*) FILTER (unread AND NOT kept) AS lost, count(*) FILTER (unread AND kept) AS remaining,
+       min(log_offset) FILTER (unread AND kept) AS resume_offset
+FROM (SELECT a.app_id, r.*, r.log_offset >= coalesce(c.restart_offset, r.log_offset) AS unread
+      FROM (SELECT DISTINCT app_id, topic FROM committed_offsets) a JOIN {_RETENTION} r ON a.topic = r.topic
+      LEFT JOIN ({_q.restart_positions()}) c ON c.app_id = a.app_id AND c.topic = r.topic AND c.partition_id = r.partition_id) r
+JOIN (SELECT DISTINCT app_id FROM committed_offsets) a ON a.app_id = r.app_id
+GROUP BY a.app_id, r.topic, r.partition_id
+"""
+_COVERED_WORDS = _q.tokens(f"""(SELECT n.*, coalesce(n.log_offset < c.next_offset, false) AS covered
+  FROM {_q.records_after('wordcount-app', "(SELECT DISTINCT * FROM text_records)")} n
+  LEFT JOIN (SELECT partition_id, max(next_offset) AS next_offset FROM changelog_positions GROUP BY partition_id) c ON c.partition_id = n.partition_id)""",
+                           _q.lower_full("value"), "covered")
+CHANGELOG_LAG_SQL = f"""
+SELECT word, count(*) AS uncommitted, count(*) FILTER (covered) AS published, count(*) FILTER (NOT covered) AS lag FROM ({_COVERED_WORDS}) GROUP BY word
+"""
+WORD_COUNT_RESTART_CHAIN_SQL = f"""
+WITH restored AS ({COMPACT_CHANGELOG_SQL}),
+lags AS (SELECT l.*, coalesce(r.count, 0) AS base FROM ({CHANGELOG_LAG_SQL}) l LEFT JOIN restored r ON r.word = l.word)
+SELECT 1 AS restart, word, CAST(base + published AS BIGINT) AS count FROM lags WHERE published > 0
+UNION ALL
+SELECT 2, word, CAST(base + uncommitted AS BIGINT) FROM lags WHERE lag > 0
+"""

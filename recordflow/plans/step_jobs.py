@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.folds import Fold, fold_by_key
 from recordflow.operators.steps import Step, run_step
-from recordflow.sources.tables import distinct_records, read_table
+from recordflow.sources.tables import read_table
 
 RECORD = "partition_id int, log_offset bigint, created_at timestamp, key string, value string"
 # What the retry step remembers of the last record that it let through.
@@ -36,8 +36,7 @@ def retry_filter(seconds: float = 120) -> Step:
 def drop_producer_retries(spark: SparkSession, tables_dir: str, seconds: float = 120) -> DataFrame:
     """Text records without producer retries, per partition and key; records without a key all pass."""
     records = read_table(spark, tables_dir, "text_records").drop("topic")
-    passed = run_step(records, retry_filter(seconds), RECORD, PASSED, PARTITION_KEY)
-    return passed.union(distinct_records(records.where("key IS NULL")).select(passed.columns))
+    return run_step(records, retry_filter(seconds), RECORD, PASSED, PARTITION_KEY)
 
 
 MULTIPLIER, MODULUS = 1000003, 2147483647

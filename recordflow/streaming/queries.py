@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordflow.plans import step_jobs
 from recordflow.session import scratch_dir
 from recordflow.sources.schemas import COUNTS_OUT, TEXT_COPY, TEXT_WORDS
 from recordflow.sources.sinks import read_output
-from recordflow.streaming import jobs
+from recordflow.streaming import holds, jobs, steps
 from recordflow.streaming.jobs import StreamSource
 
 RECORD = "partition_id int, log_offset bigint, created_at timestamp, key string, value string"
@@ -80,3 +81,17 @@ def process_by_key_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     jobs.process_by_key_stream(spark, table_source(tables_dir), root)
     return read_output(spark, f"{root}/out",
                        "key string, partition_id int, log_offset bigint, value string, replaced string")
+
+
+def merge_table_updates(spark: SparkSession, tables_dir: str, hold_seconds: float = 3600) -> DataFrame:
+    """One row per hold of the upper-case table's updates, published or still open (see :mod:`recordflow.streaming.holds`)."""
+    root = scratch_dir(spark, "held-updates")
+    holds.merge_updates_stream(spark, table_source(tables_dir), root, hold_seconds)
+    return holds.read_holds(spark, root)
+
+
+def drop_producer_retries_stream(spark: SparkSession, tables_dir: str, seconds: float = 120) -> DataFrame:
+    """Text records without producer retries, by the same step as :func:`recordflow.plans.step_jobs.drop_producer_retries`."""
+    root = scratch_dir(spark, "retries-stream")
+    steps.step_stream(spark, table_source(tables_dir), root, step_jobs.retry_filter(seconds), step_jobs.RECORD, step_jobs.PASSED, step_jobs.PARTITION_KEY)
+    return steps.read_steps(spark, root, step_jobs.RECORD)

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from recordflow.plans import codec_jobs, offset_jobs, routing_jobs, table_jobs, text_jobs
+from recordflow.plans import codec_jobs, offset_jobs, report_jobs, routing_jobs, step_jobs, table_jobs, text_jobs
 from recordflow.streaming import queries as sq
 from tests.compare import diff, duck
 
@@ -48,6 +48,12 @@ CASES = [
     (offset_jobs.hot_keys, offset_jobs.HOT_KEYS_SQL),
     (offset_jobs.late_records, offset_jobs.LATE_RECORDS_SQL),
     (offset_jobs.retained_records, offset_jobs.RETAINED_RECORDS_SQL),
+    (offset_jobs.lost_before_read, offset_jobs.LOST_BEFORE_READ_SQL),
+    (offset_jobs.changelog_lag, offset_jobs.CHANGELOG_LAG_SQL),
+    (offset_jobs.word_count_restart_chain, offset_jobs.WORD_COUNT_RESTART_CHAIN_SQL),
+    (step_jobs.drop_producer_retries, step_jobs.DROP_PRODUCER_RETRIES_SQL),
+    (report_jobs.trending_words, report_jobs.TRENDING_WORDS_SQL),
+    (sq.drop_producer_retries_stream, step_jobs.DROP_PRODUCER_RETRIES_SQL),
     (sq.copy_records_stream, text_jobs.COPY_RECORDS_SQL),
     (sq.uppercase_values_stream, text_jobs.UPPERCASE_VALUES_SQL),
     (sq.split_lines_stream, text_jobs.SPLIT_LINES_SQL),
