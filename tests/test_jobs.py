@@ -93,7 +93,7 @@ def test_decode_rules(spark, tmp_path):
     write_table(spark, d, "raw_records", raw + [raw[0]])
     ok = {r.log_offset: r for r in codec_jobs.decode_records(spark, d).collect()}
     assert set(ok) == {0, 2, 4, 7}
-    assert ok[7].value_long == -1
+    assert ok[7].value_int == -1 and ok[7].value_long is None
     assert ok[0].key_int == -3 and ok[0].value_string == "a�b" and ok[0].key_string is None
     assert ok[2].key_string == "the" and ok[2].value_long == 200
     assert ok[4].key_string is None and ok[4].value_long is None
