@@ -1,7 +1,7 @@
 """Encode documents as byte-level BPE tokens, and decode them again, with every distinct word encoded only once.
 
 A split pattern cuts texts into words.  Documents are read in blocks; a block lists its distinct words and writes its
-documents as numbers in that list.  The lists of all blocks are shuffled by word, so that equal words meet, are
+documents as numbers in that list.  The lists of all blocks are shuffled by a hash of the words, so that equal words meet, are
 encoded once, and return to their blocks, where they take the places of the numbers.
 """
 
@@ -12,7 +12,8 @@ from base64 import b64decode
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
-from itertools import count
+from itertools import chain, count
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm.storage import saved_in_buckets
+from recordflow.session import default_partitions
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters after which a block is full: what one task holds at a time.
 BLOCK = 32_000_000
-BLOCK_ROWS = "block long, doc_ids array<long>, lengths array<int>, places binary, number int, word string"
+BLOCK_ROWS = "block long, doc_ids array<long>, lengths array<int>, places binary, bucket int, numbers array<int>, words array<string>"
 
 
 def token_bytes(ranks: str) -> dict[bytes, int]:
@@ -65,19 +67,25 @@ class Block:
         self.places.append(np.fromiter(map(self.numbers.__getitem__, words), np.uint32, len(words)))
         self.chars += len(text)
 
-    def rows(self) -> Iterator[pa.RecordBatch]:
-        """One row for all documents, and one per word."""
+    def rows(self, buckets: int) -> Iterator[pa.RecordBatch]:
+        """One row for all documents, and one for the words of each bucket, to which a word's hash assigns it."""
         schema = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())), ("places", pa.binary()),
-                            ("number", pa.int32()), ("word", pa.string())])
+                            ("bucket", pa.int32()), ("numbers", pa.list_(pa.int32())), ("words", pa.list_(pa.string()))])
         if self.doc_ids:
             yield pa.RecordBatch.from_pylist([{"block": self.key, "doc_ids": self.doc_ids, "lengths": list(map(len, self.places)),
                                                "places": packed(np.concatenate(self.places))}], schema)
-        n, words = len(self.numbers), pa.array(self.numbers, pa.string())
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(n, self.key)), *[pa.nulls(n, t) for t in schema.types[1:4]], pa.array(np.arange(n, dtype=np.int32)), words], schema=schema)
+        bucket = np.fromiter((crc32(word.encode()) % buckets for word in self.numbers), np.int32, len(self.numbers))
+        order = np.argsort(bucket, kind="stable").astype(np.int32)
+        found, starts = np.unique(bucket[order], return_index=True)
+        ends, n = pa.array([*starts, len(order)], pa.int32()), len(found)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(n, self.key)), *[pa.nulls(n, t) for t in schema.types[1:4]], pa.array(found), pa.ListArray.from_arrays(
+            ends, pa.array(order)), pa.ListArray.from_arrays(ends, pa.array(self.numbers, pa.string()).take(pa.array(order)))], schema=schema)
 
 
 def word_blocks(documents: DataFrame) -> DataFrame:
-    """Blocks of ``documents``: rows with doc_ids, lengths and places of their documents, and rows with number and word."""
+    """Blocks of ``documents``: rows with doc_ids, lengths and places of their documents, and rows with numbers and words of a bucket."""
+    buckets = default_partitions(documents.sparkSession)
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, find = count(TaskContext.get().partitionId() << 33), regex.compile(SPLIT).findall
         block = Block(next(keys))
@@ -85,33 +93,50 @@ def word_blocks(documents: DataFrame) -> DataFrame:
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 block.add(doc, text.as_py() or "", find)
                 if block.chars >= BLOCK:
-                    yield from block.rows()
+                    yield from block.rows(buckets)
                     block = Block(next(keys))
-        yield from block.rows()
+        yield from block.rows(buckets)
 
     return saved_in_buckets(documents.select("doc_id", "text").mapInArrow(split, BLOCK_ROWS), "block", "word-blocks")
 
 
+class Encoded(dict):
+    """Ids of words, each encoded when it is first met."""
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> list[int]:
+        ids = self[word] = self.encode(word)
+        return ids
+
+
 def encode_words(words: DataFrame, ranks: str) -> DataFrame:
-    """``words`` (block, number, word) with ids instead of the word.  Equal words are neighbours here, and are encoded once."""
+    """``words`` (block, bucket, numbers, words) with ids, and how many each word has, instead of the words.
+
+    All lists of a bucket come one after another, so a word is encoded once, and only a bucket's words are held.
+    """
     shared = words.sparkSession.sparkContext.broadcast(ranks)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, last = encoder(shared.value).encode_ordinary, (None, [])
+        tokens, bucket, known = encoder(shared.value).encode_ordinary, None, {}
         for batch in batches:
-            if not len(batch):
-                continue
-            distinct = batch["word"].dictionary_encode()
-            ids = [last[1] if word == last[0] else tokens(word) for word in distinct.dictionary.to_pylist()]
-            last = batch["word"][-1].as_py(), ids[distinct.indices[-1].as_py()]
-            yield pa.RecordBatch.from_pydict({"block": batch["block"], "number": batch["number"], "ids": pa.array(ids, pa.list_(pa.int32())).take(distinct.indices)})
+            for i, this in enumerate(batch["bucket"].to_pylist()):
+                if this != bucket:
+                    bucket, known = this, Encoded(tokens)
+                ids = list(map(known.__getitem__, batch["words"][i].as_py()))
+                yield pa.RecordBatch.from_pydict({"block": batch["block"].slice(i, 1), "numbers": batch["numbers"].slice(i, 1), "sizes": pa.array(
+                    [list(map(len, ids))], pa.list_(pa.int32())), "ids": pa.array([list(chain.from_iterable(ids))], pa.list_(pa.int32()))})
 
-    return words.repartition("word").sortWithinPartitions("word").mapInArrow(encode, "block long, number int, ids array<int>")
+    return words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encode, "block long, numbers array<int>, sizes array<int>, ids array<int>")
 
 
 def put_in_place(words: pa.Table, documents: pa.Table) -> pa.Table:
     """The token ids of a block's documents, from those of its words."""
-    ids = words.sort_by("number")["ids"].combine_chunks()
+    numbers, sizes, ids = (pa.array(words[c].combine_chunks().flatten(), pa.int32()) for c in ("numbers", "sizes", "ids"))
+    listed = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes.to_numpy()]), pa.int32()), ids)
+    ids = listed.take(pa.array(np.argsort(numbers.to_numpy())))
     done = []
     for doc_ids, lengths, places in zip(*(documents[c].to_pylist() for c in ("doc_ids", "lengths", "places"))):
         ends = np.cumsum([0, *lengths])
@@ -129,7 +154,7 @@ def put_in_place(words: pa.Table, documents: pa.Table) -> pa.Table:
 def encode_documents(documents: DataFrame, ranks: str) -> DataFrame:
     """(doc_id, ids) of every row of ``documents`` (doc_id, text), by the vocabulary in ``ranks``.  A null text has no tokens."""
     blocks = word_blocks(documents)
-    words = encode_words(blocks.where("word IS NOT NULL").select("block", "number", "word"), ranks)
+    words = encode_words(blocks.where("words IS NOT NULL").select("block", "bucket", "numbers", "words"), ranks)
     texts = blocks.where("doc_ids IS NOT NULL").select("block", "doc_ids", "lengths", "places")
     return words.groupBy("block").cogroup(texts.groupBy("block")).applyInArrow(put_in_place, "doc_id long, ids array<int>")
 

@@ -2,7 +2,7 @@
 
 Every document is a leaf: the checksum of its columns.  The leaves of a language, by doc_id, form a tree in which eight
 neighbours share a parent, the checksum of their checksums; the roots of the languages form another such tree on top.
-The tree is built level by level and stored as rows that name their parent.  A recursive query then climbs from every
+The tree is built from below and stored as rows that name their parent.  A recursive query then climbs from every
 leaf to the root and gathers the siblings on its way, which are the proof.
 
 Digests are joined and hashed as lower-case hex text, and stored as bytes.
@@ -10,8 +10,12 @@ Digests are joined and hashed as lower-case hex text, and stored as bytes.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from recordflow.llm.storage import saved
 from recordflow.llm.words import LETTERS_LOWER, LETTERS_UPPER
@@ -19,6 +23,9 @@ from recordflow.session import default_partitions
 
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 WIDTH = 8
+# So many levels are built at a time, from at most 8 ** 3 neighbours.
+STRIDE = 3
+NODE = pa.schema([("tree", pa.string()), ("level", pa.int32()), ("place", pa.int64()), ("size", pa.int64()), ("digest", pa.binary()), ("children", pa.binary())])
 # The tree above the languages.  Names of the others are empty (no language) or begin with "=".
 TOP = "*"
 
@@ -64,27 +71,38 @@ def in_order(rows: DataFrame, order: list[str]) -> DataFrame:
     return stored.withColumn("part", part).join(starts, ["tree", "part"]).withColumn("place", F.col("row") + F.col("shift")).drop("part", "shift")
 
 
-def parent_of(level: int) -> tuple[Column, Column]:
+def parent_of(level: Column) -> tuple[Column, Column]:
     """The parent of a node of ``level``, and the node's slot there; null for the last node of its tree."""
-    above = F.struct("tree", F.lit(level + 1).alias("level"), F.floor(F.col("place") / WIDTH).alias("place"))
+    above = F.struct("tree", (level + 1).cast("int").alias("level"), F.floor(F.col("place") / WIDTH).alias("place"))
     return F.when(F.col("size") > 1, above).alias("parent"), F.when(F.col("size") > 1, (F.col("place") % WIDTH).cast("int")).alias("slot")
 
 
+def nodes_above(rows: pa.Table) -> pa.Table:
+    """Up to three levels above at most 512 neighbours of one tree: tree, level, place, size, digest and children of each node."""
+    rows = rows.sort_by("place")
+    tree, level, place, size = (rows[c][0].as_py() for c in ("tree", "level", "place", "size"))
+    digests, nodes = rows["digest"].to_pylist(), []
+    for _ in range(STRIDE):
+        if size == 1:
+            break
+        level, place, size = level + 1, place // WIDTH, -(-size // WIDTH)
+        children = [b"".join(digests[i:i + WIDTH]) for i in range(0, len(digests), WIDTH)]
+        digests = [sha256(c.hex().encode()).digest() for c in children]
+        nodes += [(tree, level, place + i, size, *pair) for i, pair in enumerate(zip(digests, children))]
+    return pa.Table.from_pylist([dict(zip(NODE.names, n)) for n in nodes], NODE)
+
+
 def build_levels(leaves: DataFrame) -> list[DataFrame]:
-    """The levels above ``leaves`` (tree, place, size, digest): tree, place, size, digest, node, children, parent, slot."""
-    levels, below = [], leaves
+    """All nodes above ``leaves`` (tree, place, size, digest), a few levels in each table, with node, parent and slot."""
+    tables, below, top = [], leaves.select("tree", F.lit(0).alias("level"), "place", "size", "digest"), 0
     left = leaves.agg(F.max("size")).first()[0] or 0
     while left > 1:
-        children = F.sort_array(F.collect_list(F.struct("place", "digest")))
-        joined = F.array_join(F.transform(children, lambda child: hex_text(child["digest"])), "")
-        nodes = (below.where("size > 1").groupBy("tree", F.ceil(F.col("size") / WIDTH).alias("size"), F.floor(F.col("place") / WIDTH).alias("place"))
-                 .agg(joined.alias("joined")))
-        level = len(levels) + 1
-        below = saved(nodes.select("tree", "place", "size", checksum(F.col("joined")).alias("digest"), F.unhex("joined").alias("children"),
-                                   F.struct("tree", F.lit(level).alias("level"), "place").alias("node"), *parent_of(level)), "tree-level")
-        levels.append(below)
-        left = -(-left // WIDTH)
-    return levels
+        run = F.floor(F.col("place") / WIDTH ** STRIDE).alias("run")
+        nodes = below.where("size > 1").groupBy("tree", run).applyInArrow(nodes_above, from_arrow_schema(NODE))
+        tables.append(saved(nodes.select("*", F.struct("tree", "level", "place").alias("node"), *parent_of(F.col("level"))), "tree-levels"))
+        top, left = top + STRIDE, -(-left // WIDTH ** STRIDE)
+        below = tables[-1].where(F.col("level") == top).select(below.columns)
+    return tables
 
 
 def manifest(documents: DataFrame, tampered_text: Column | None = None) -> DataFrame:
@@ -98,16 +116,16 @@ def manifest(documents: DataFrame, tampered_text: Column | None = None) -> DataF
     tampered = leaf_digest() if tampered_text is None else leaf_digest(text=tampered_text)
     read = saved(documents.select("doc_id", tree, leaf_digest().alias("digest"), tampered.alias("tampered")), "leaves")
     leaves = in_order(read.withColumn("copy", F.monotonically_increasing_id()), ["doc_id", "digest", "copy"])
-    leaves = saved(leaves.select("*", *parent_of(0)), "placed-leaves")
+    leaves = saved(leaves.select("*", *parent_of(F.lit(0))), "placed-leaves")
     levels = build_levels(leaves)
     last = [rows.where("size = 1").select("tree", "digest") for rows in (leaves, *levels)]
     subroots = last[0]
     for rows in last[1:]:
         subroots = subroots.union(rows)
     tops = in_order(subroots.select(F.lit(TOP).alias("tree"), F.col("tree").alias("below"), "digest"), ["below"])
-    tops = saved(tops.select("*", *parent_of(0)), "subroots")
+    tops = saved(tops.select("*", *parent_of(F.lit(0))), "subroots")
     top_levels = build_levels(tops)
-    root = (top_levels[-1] if top_levels else tops).select(hex_text(F.col("digest"))).first()
+    root = (top_levels[-1] if top_levels else tops).where("size = 1").select(hex_text(F.col("digest"))).first()
     links = tops.select(F.col("below").alias("tree"), F.col("parent").alias("top"), F.col("slot").alias("top_slot"))
 
     def linked(rows: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def saved_in_buckets(df: DataFrame, key: str, name: str) -> DataFrame:
     """
     spark, path = df.sparkSession, scratch_dir(df.sparkSession, name)
     table = path.rsplit("/", 1)[1].replace("-", "_")
-    df.write.bucketBy(default_partitions(spark), key).option("path", path).saveAsTable(table)
+    df.write.bucketBy(default_partitions(spark), key).option("path", path).option("compression", "zstd").saveAsTable(table)
     stored = spark.table(table)
     spark.sql(f"DROP TABLE {table}")
     return stored
