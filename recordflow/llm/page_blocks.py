@@ -18,6 +18,8 @@ EMPTY_TAGS = set("area base br col embed hr img input link meta source track wbr
 # An opening tag here closes an open one of the same group.
 CLOSED_BY_NEXT = [{"p"}, {"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"}]
 LABEL = "data-main"
+# Of ancestors with the same tag and names, only so many of the innermost are kept: more say nothing new, and pages may nest them without end.
+ALIKE = 3
 
 
 @lru_cache(maxsize=10_000)
@@ -70,8 +72,13 @@ class BlockParser(HTMLParser):
         _, path, label = self.open[-1] if self.open else ("", (), None)
         found = dict(attrs) if tag in BLOCK_TAGS or LABEL in dict(attrs) else {}
         if tag in BLOCK_TAGS:
-            path += ((tag, name_words(" ".join(found.get(k) or "" for k in ("class", "id", "role"))) if found else ()),)
-        self.open.append((tag, path, int(found[LABEL] or 0) if LABEL in found else label))
+            here = tag, name_words(" ".join(found.get(k) or "" for k in ("class", "id", "role"))) if found else ()
+            if path.count(here) == ALIKE:
+                at = path.index(here)
+                path = path[:at] + path[at + 1:]
+            path += (here,)
+        # Pages that were not made for training may use the attribute for something else.
+        self.open.append((tag, path, {"0": 0, "1": 1}.get(found.get(LABEL), label)))
         self.links += tag == "a"
         self.hidden += tag in HIDDEN_TAGS
 

@@ -35,7 +35,11 @@ LOOSE = {
 # A text can only match if it holds one of these, which are quick to look for.
 STRICT_HINT = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": r"\+[0-9]"}
 LOOSE_HINT = {"email": r"[\[(]at[\])]", "ip": "[0-9A-Fa-f]:[0-9A-Fa-f:]", "card": "[0-9]{4}", "phone": "[0-9]{2}"}
-CUE = r"([^\x20\x09-\x0D]{1,40}+)[\x20\x09-\x0D]*+$"
+# What stands before a match: a whole word and white space, or, in the same word, letters or digits and one other character.
+CUE = r"(?:^|[\x20\x09-\x0D])([^\x20\x09-\x0D]{1,40}+)[\x20\x09-\x0D]++$"
+GLUED_CUE = r"(?:^|[\x20\x09-\x0D])([\p{L}\p{N}]{0,38}+[^\p{L}\p{N}\x20\x09-\x0D])$"
+# The same form wherever it stands in a text, at the start of a longer word.
+GLUED_USE = r"(?<![^\x20\x09-\x0D])[\p{L}\p{N}]{0,38}+[^\p{L}\p{N}\x20\x09-\x0D](?=[^\x20\x09-\x0D])"
 CONFIDENT = 0.8
 LEAST_SEEDS = 3
 ROUNDS = 3
@@ -75,7 +79,8 @@ def spans(text: Column, pattern: str) -> Column:
     def add(line: Column, pair: Column) -> Column:
         begin = line["at"] + F.length(pair["gap"])
         end = begin + F.length(pair["match"])
-        cue = F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(60)), CUE, 1))
+        before = F.lower(F.right(pair["gap"], F.lit(60)))
+        cue = F.concat(F.regexp_extract(before, CUE, 1), F.regexp_extract(before, GLUED_CUE, 1))
         return F.struct(end.alias("at"), F.array_append(line["found"], F.struct(
             begin.alias("start"), end.alias("end"), pair["match"].alias("match"), cue.alias("cue"))).alias("found"))
 
@@ -99,10 +104,10 @@ def trusted_strings(found: DataFrame, documents: DataFrame) -> DataFrame:
     """(kind, match) of strings that are identifiers of that kind by their form or by the cues before them, in all documents."""
     every = F.explode(F.concat(*[each(F.col(name), k, "match", "cue", seed=F.lit(name == k)) for k in KINDS for name in (k, f"maybe_{k}")]))
     graph = saved(found.select(every.alias("m")).select("m.*").where("cue != ''").groupBy("kind", "match", "cue", "seed").agg(F.count("*").alias("n")), "pattern-graph")
-    word = F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("cue")
+    said = F.explode(F.concat(F.split(F.lower("text"), r"[\x20\x09-\x0D]+"), F.regexp_extract_all(F.lower("text"), F.lit(GLUED_USE), F.lit(0)))).alias("cue")
     # Words are counted before they are joined, so that only counts are shuffled.
-    uses = documents.select(word).groupBy("cue").agg(F.count("*").alias("uses"))
-    edges = saved(graph.join(uses.join(graph.select("cue").distinct(), "cue", "left_semi"), "cue"), "scored-graph")
+    uses = documents.select(said).groupBy("cue").agg(F.count("*").alias("uses"))
+    edges = saved(graph.join(uses, "cue"), "scored-graph")
     trust = edges.where("seed").select("kind", "match", F.lit(1.0).alias("trust")).distinct()
     for _ in range(ROUNDS):
         patterns = edges.join(trust, ["kind", "match"]).groupBy("kind", "cue", "uses").agg(
