@@ -28,7 +28,7 @@ from recordflow.session import default_partitions
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Characters after which a block is full: what one task holds at a time.
 BLOCK = 32_000_000
-BLOCK_ROWS = "block long, doc_ids array<long>, lengths array<int>, places binary, bucket int, numbers array<int>, words array<string>"
+BLOCK_ROWS = "block long, doc_ids array<long>, lengths array<int>, places binary, buckets binary, bucket int, words array<string>"
 
 
 def token_bytes(ranks: str) -> dict[bytes, int]:
@@ -68,22 +68,25 @@ class Block:
         self.chars += len(text)
 
     def rows(self, buckets: int) -> Iterator[pa.RecordBatch]:
-        """One row for all documents, and one for the words of each bucket, to which a word's hash assigns it."""
+        """One row for all documents, and one for the words of each bucket, to which a word's hash assigns it.
+
+        A bucket lists its words by number, so the buckets of all words suffice to find the numbers again.
+        """
         schema = pa.schema([("block", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int32())), ("places", pa.binary()),
-                            ("bucket", pa.int32()), ("numbers", pa.list_(pa.int32())), ("words", pa.list_(pa.string()))])
+                            ("buckets", pa.binary()), ("bucket", pa.int32()), ("words", pa.list_(pa.string()))])
+        bucket = np.fromiter((crc32(word.encode()) % buckets for word in self.numbers), np.int32, len(self.numbers))
         if self.doc_ids:
             yield pa.RecordBatch.from_pylist([{"block": self.key, "doc_ids": self.doc_ids, "lengths": list(map(len, self.places)),
-                                               "places": packed(np.concatenate(self.places))}], schema)
-        bucket = np.fromiter((crc32(word.encode()) % buckets for word in self.numbers), np.int32, len(self.numbers))
+                                               "places": packed(np.concatenate(self.places)), "buckets": packed(bucket)}], schema)
         order = np.argsort(bucket, kind="stable").astype(np.int32)
         found, starts = np.unique(bucket[order], return_index=True)
         ends, n = pa.array([*starts, len(order)], pa.int32()), len(found)
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(n, self.key)), *[pa.nulls(n, t) for t in schema.types[1:4]], pa.array(found), pa.ListArray.from_arrays(
-            ends, pa.array(order)), pa.ListArray.from_arrays(ends, pa.array(self.numbers, pa.string()).take(pa.array(order)))], schema=schema)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(n, self.key)), *[pa.nulls(n, t) for t in schema.types[1:5]], pa.array(found), pa.ListArray.from_arrays(
+            ends, pa.array(self.numbers, pa.string()).take(pa.array(order)))], schema=schema)
 
 
 def word_blocks(documents: DataFrame) -> DataFrame:
-    """Blocks of ``documents``: rows with doc_ids, lengths and places of their documents, and rows with numbers and words of a bucket."""
+    """Blocks of ``documents``: rows with doc_ids, lengths and places of their documents and the buckets of all words, and rows with the words of a bucket."""
     buckets = default_partitions(documents.sparkSession)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +116,7 @@ class Encoded(dict):
 
 
 def encode_words(words: DataFrame, ranks: str) -> DataFrame:
-    """``words`` (block, bucket, numbers, words) with ids, and how many each word has, instead of the words.
+    """``words`` (block, bucket, words) with ids, and how many each word has, instead of the words.
 
     All lists of a bucket come one after another, so a word is encoded once, and only a bucket's words are held.
     """
@@ -126,19 +129,20 @@ def encode_words(words: DataFrame, ranks: str) -> DataFrame:
                 if this != bucket:
                     bucket, known = this, Encoded(tokens)
                 ids = list(map(known.__getitem__, batch["words"][i].as_py()))
-                yield pa.RecordBatch.from_pydict({"block": batch["block"].slice(i, 1), "numbers": batch["numbers"].slice(i, 1), "sizes": pa.array(
+                yield pa.RecordBatch.from_pydict({"block": batch["block"].slice(i, 1), "bucket": batch["bucket"].slice(i, 1), "sizes": pa.array(
                     [list(map(len, ids))], pa.list_(pa.int32())), "ids": pa.array([list(chain.from_iterable(ids))], pa.list_(pa.int32()))})
 
-    return words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encode, "block long, numbers array<int>, sizes array<int>, ids array<int>")
+    return words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(encode, "block long, bucket int, sizes array<int>, ids array<int>")
 
 
 def put_in_place(words: pa.Table, documents: pa.Table) -> pa.Table:
     """The token ids of a block's documents, from those of its words."""
-    numbers, sizes, ids = (pa.array(words[c].combine_chunks().flatten(), pa.int32()) for c in ("numbers", "sizes", "ids"))
+    words = words.sort_by("bucket")
+    sizes, ids = (pa.array(words[c].combine_chunks().flatten(), pa.int32()) for c in ("sizes", "ids"))
     listed = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes.to_numpy()]), pa.int32()), ids)
-    ids = listed.take(pa.array(np.argsort(numbers.to_numpy())))
     done = []
-    for doc_ids, lengths, places in zip(*(documents[c].to_pylist() for c in ("doc_ids", "lengths", "places"))):
+    for doc_ids, lengths, places, buckets in zip(*(documents[c].to_pylist() for c in ("doc_ids", "lengths", "places", "buckets"))):
+        ids = listed.take(pa.array(np.argsort(np.argsort(unpacked(buckets, len(listed)), kind="stable"))))
         ends = np.cumsum([0, *lengths])
         places = unpacked(places, int(ends[-1]))
         # Some documents at a time, so that no more than their tokens are held twice.
@@ -154,8 +158,8 @@ def put_in_place(words: pa.Table, documents: pa.Table) -> pa.Table:
 def encode_documents(documents: DataFrame, ranks: str) -> DataFrame:
     """(doc_id, ids) of every row of ``documents`` (doc_id, text), by the vocabulary in ``ranks``.  A null text has no tokens."""
     blocks = word_blocks(documents)
-    words = encode_words(blocks.where("words IS NOT NULL").select("block", "bucket", "numbers", "words"), ranks)
-    texts = blocks.where("doc_ids IS NOT NULL").select("block", "doc_ids", "lengths", "places")
+    words = encode_words(blocks.where("words IS NOT NULL").select("block", "bucket", "words"), ranks)
+    texts = blocks.where("doc_ids IS NOT NULL").select("block", "doc_ids", "lengths", "places", "buckets")
     return words.groupBy("block").cogroup(texts.groupBy("block")).applyInArrow(put_in_place, "doc_id long, ids array<int>")
 
 

@@ -32,7 +32,7 @@ def test_blocks_do_not_matter(spark):
         one.add(i, text, split)
     docs, words = one.rows(1)
     row = docs.to_pylist()[0]
-    places, listed = byte_tokens.unpacked(row["places"], sum(row["lengths"])), dict(zip(words["numbers"].flatten().to_pylist(), words["words"].flatten().to_pylist()))
+    places, listed = byte_tokens.unpacked(row["places"], sum(row["lengths"])), words["words"].flatten().to_pylist()
     assert row["lengths"] == [3, 0, 2] and [listed[i] for i in places] == ["a", " b", " a", "b", " c"]
 
 
