@@ -97,8 +97,12 @@ def word_blocks(documents: DataFrame) -> DataFrame:
                 block.add(doc, text.as_py() or "", find)
                 if block.chars >= BLOCK:
                     yield from block.rows(buckets)
+                    pa.default_memory_pool().release_unused()
                     block = Block(next(keys))
         yield from block.rows(buckets)
+        # Worker processes live on after a task, beside those of the next stage.
+        del block
+        pa.default_memory_pool().release_unused()
 
     return saved_in_buckets(documents.select("doc_id", "text").mapInArrow(split, BLOCK_ROWS), "block", "word-blocks")
 
@@ -152,6 +156,8 @@ def put_in_place(words: pa.Table, documents: pa.Table) -> pa.Table:
             starts = found.offsets.to_numpy()[cut - cut[0]]
             done.append(pa.RecordBatch.from_pydict({"doc_id": pa.array(doc_ids[at:at + 256], pa.int64()), "ids": pa.ListArray.from_arrays(
                 pa.array(starts - starts[0], pa.int32()), found.flatten())}))
+    del words, documents, sizes, listed, ids
+    pa.default_memory_pool().release_unused()
     return pa.Table.from_batches(done)
 
 
