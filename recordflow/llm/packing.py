@@ -7,6 +7,7 @@ worker packs its documents alone in one pass, with a few open sequences in memor
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections import defaultdict
@@ -17,63 +18,38 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from tiktoken import Encoding
 
 END_ID = 1
+# How byte-level tokenizers part a text before they merge bytes.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 # Classes from this one on take pieces as they are; in larger ones, what exceeds a full share is cut off.
 WHOLE_FROM = 16
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
-class ChunkEncoder:
-    """Token ids by a byte-level BPE, remembered per stretch between spaces.
-
-    Such a tokenizer never joins what lies on two sides of a space that stands between other characters,
-    so the ids of a text are those of its stretches, each with its leading space.  A text in which white space follows
-    a space is encoded whole.  Memory is bounded: after ``limit`` characters all is forgotten.
-    """
-
-    def __init__(self, tokenizer_json: str, limit: int = 6_000_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.limit, self.held, self.known = limit, 0, {}
-        # Bytes of text that each token stands for.
-        vocabulary = self.tokenizer.get_vocab()
-        self.widths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.widths[list(vocabulary.values())] = list(map(len, vocabulary))
-
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def learn(self, stretches: list[str]) -> None:
-        """Encode stretches, many in one text, and part the ids again by the bytes that they stand for."""
-        for at in range(0, len(stretches), 4096):
-            group = stretches[at:at + 4096]
-            ids = self.ids(["".join([f" {s}" for s in group])])[0]
-            ends = np.searchsorted(np.cumsum(self.widths[ids]), np.cumsum([len(s.encode("utf-8", "replace")) + 1 for s in group])) + 1
-            data, ends = ids.tobytes(), (4 * ends).tolist()
-            self.known.update(zip(group, [data[a:b] for a, b in zip([0, *ends], ends)]))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        stretches = [t.split(" ") for t in texts]
-        heads = self.ids([s[0] for s in stretches])
-        if self.held > self.limit:
-            self.known, self.held = {}, 0
-        new = set().union(*(s[1:] for s in stretches)) - self.known.keys()
-        self.known.update(dict.fromkeys(new))
-        self.learn([s for s in new if s and not s[0].isspace()])
-        self.held += sum(map(len, new))
-        out = []
-        for text, head, parts in zip(texts, heads, stretches):
-            found = list(map(self.known.__getitem__, parts[1:]))
-            out.append(self.ids([text])[0] if None in found else np.frombuffer(head.tobytes() + b"".join(found), "<u4"))
-        return out
+def byte_characters() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for: printable ones mean themselves, those from 256 on the rest."""
+    shown = [b for b in range(33, 256) if chr(b).isprintable()]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
 @cache
-def encoder(tokenizer_json: str) -> ChunkEncoder:
-    """One for all tasks of a worker process."""
-    return ChunkEncoder(tokenizer_json)
+def encoder(tokenizer_json: str) -> Encoding:
+    """Turns texts into the ids of a byte-level BPE, given as a tokenizer file; one for all tasks of a worker process.
+
+    Names of special tokens in a text become those tokens.  Ids have to follow the order of the merges.
+    """
+    tokenizer = json.loads(tokenizer_json)
+    vocabulary, merges = tokenizer["model"]["vocab"], tokenizer["model"]["merges"]
+    merged = [vocabulary["".join(m).replace(" ", "")] for m in merges]
+    if tokenizer["pre_tokenizer"]["type"] != "ByteLevel" or merged != sorted(merged):
+        raise ValueError("the tokenizer must be a byte-level BPE whose ids follow its merges")
+    bytes_of = byte_characters()
+    special = {t["content"]: t["id"] for t in tokenizer["added_tokens"]}
+    ranks = {bytes(map(bytes_of.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
+    return Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut_lengths(tokens: int, capacity: int) -> list[int]:
@@ -149,7 +125,7 @@ def pack_documents(documents: DataFrame, tokenizer_json: str, capacity: int = 20
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch.slice(at, 256)
-                encoded = encoder(shared.value).encode([t or "" for t in part["text"].to_pylist()])
+                encoded = (encoder(shared.value).encode_to_numpy(t or "", allowed_special="all") for t in part["text"].to_pylist())
                 yield rows([piece for doc, ids in zip(part["doc_id"].to_pylist(), encoded)
                             for piece in packer.add(doc, np.append(ids, np.uint32(END_ID)).astype("<u4"))])
         yield rows(list(packer.rest()))

@@ -7,6 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from recordflow.llm import (class_model, edit_fingerprints, language, mixing, near_duplicates, packing, page_text, personal_data,
                             repeated_lines, vector_duplicates)
@@ -114,26 +115,35 @@ def test_components_of_a_long_chain(spark):
 def test_packed_pieces_restore_all_tokens(docs, empty):
     tokenizer = packing.default_tokenizer()
     pieces = packing.pack_documents(docs, tokenizer, capacity=64).collect()
-    encoder = packing.ChunkEncoder(tokenizer)
+    plain = Tokenizer.from_str(tokenizer)
     by_doc, by_sequence = {}, {}
     for p in pieces:
         assert zlib.crc32(np.array(p.ids, "<u4").tobytes()) == p.ids_crc32 and len(p.ids) == p.length
         by_doc.setdefault(p.doc_id, {}).update({p.start: p.ids})
         by_sequence.setdefault(p.sequence_id, []).append((p.offset, p.length))
     for doc, text, *_ in ROWS:
-        assert [i for _, ids in sorted(by_doc[doc].items()) for i in ids] == [*encoder.ids([text or ""])[0].tolist(), packing.END_ID]
+        assert [i for _, ids in sorted(by_doc[doc].items()) for i in ids] == [*plain.encode(text or "", add_special_tokens=False).ids, packing.END_ID]
     for spans in by_sequence.values():
         ends = np.cumsum([n for _, n in sorted(spans)])
         assert ends[-1] <= 64 and [o for o, _ in sorted(spans)] == [0, *ends[:-1]]
     assert packing.pack_documents(empty, tokenizer).count() == 0
 
 
-def test_stretches_encode_like_whole_texts():
-    encoder = packing.ChunkEncoder(packing.default_tokenizer())
+def test_ids_are_those_of_the_tokenizer_file():
+    tokenizer = packing.default_tokenizer()
+    encoder, plain = packing.encoder(tokenizer), Tokenizer.from_str(tokenizer)
     draw = np.random.default_rng(5)
-    parts = [" ", "  ", "\n", " \n", "\t", " ", "a", "B", "é", "漢", "'s", "12", "...", "<|endoftext|>", "the", "\r\n", "%%%"]
-    texts = ["".join(draw.choice(parts, draw.integers(0, 12))) for _ in range(3000)]
-    assert all((a == b).all() for a, b in zip(encoder.encode(texts), encoder.ids(texts), strict=True))
+    parts = [" ", "  ", "\n", " \n", "\t", " ", "a", "B", "é", "漢", "'s", "12", "...", "<|endoftext|>", "the", "\r\n", "%%%", "\u3000", "\x85", "😀", "²", "\0"]
+    texts = ["".join(draw.choice(parts, draw.integers(0, 12))) for _ in range(3000)] + [*plain.get_vocab(), "a" * 300_000, " " * 300_000]
+    assert all(encoder.encode(t, allowed_special="all") == plain.encode(t, add_special_tokens=False).ids for t in texts)
+
+
+def test_little_padding(spark):
+    sizes = np.random.default_rng(8).geometric(0.01, 600)
+    rows = [(i, " ".join(["the"] * int(n))) for i, n in enumerate(sizes)]
+    pieces = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), packing.default_tokenizer(), with_ids=False)
+    used, sequences = pieces.agg(F.sum("length"), F.count_distinct("sequence_id")).first()
+    assert used / (2048 * sequences) > 0.9
 
 
 def test_scores_by_single_words_and_by_classes(docs, empty):
