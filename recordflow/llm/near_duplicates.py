@@ -193,7 +193,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         dealt = members.join(blocks, "cluster").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
         dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         return saved(dealt.select("cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "component", "n", "registers", "shingles")
-                     .groupBy("cluster", "low", "high").applyInArrow(links_between(percent), "a long, b long"), "links-across")
+                     .repartition("cluster", "low", "high").groupBy("cluster", "low", "high").applyInArrow(links_between(percent), "a long, b long"), "links-across")
 
     # In most bands, the text that others were copied from has what most copies have: it is the best one to compare with.
     shared = saved(banded.join(banded.groupBy("band").agg(F.count("*").alias("members")).where("members > 1"), "band"), "shared-bands")
