@@ -122,7 +122,8 @@ def near_vectors(embeddings: DataFrame, least: float = 0.98) -> DataFrame:
     dealt = listed.join(blocks, key).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         *key, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "vec_id", "embedding", "pivots")
-    found = saved(dealt.groupBy(*key, "low", "high").applyInArrow(
+    # The joins before may have left a whole list in one partition.
+    found = saved(dealt.repartition(*key, "low", "high").groupBy(*key, "low", "high").applyInArrow(
         links_in_block(least, max(SHARED, len(pivots))), "vec_id long, links long, root long"), "vector-links")
     totals = found.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "vec_id")
