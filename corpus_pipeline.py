@@ -14,12 +14,13 @@ from recordflow.llm.storage import saved
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language: no text, or no letter in it."""
+    """Drop documents without any language (no text, or no letter in it) and fill in the language of those without a label."""
     model = language.train(docs)
     # Without any label there is no language to tell apart, and each text with a letter is in some language.
     if not model[0]:
         return docs.where(language.has_letter(F.col("text")))
-    return docs.where(language.predict(spark, F.col("text"), model)["lang"] != language.UNKNOWN)
+    found = language.predict(spark, F.col("text"), model)["lang"]
+    return docs.where(language.has_letter(F.col("text"))).withColumn("lang", F.coalesce("lang", found))
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
