@@ -50,10 +50,11 @@ def in_stretches(records: DataFrame, positions: DataFrame) -> DataFrame:
     """``records`` with ``_stretch``: how many different restart positions of their partition lie at or before them.
 
     An app's unread records are then whole stretches, so the records are read once for all apps together.
+    The restart positions, one row per topic partition, are broadcast, so no partition's records are gathered in one task.
     """
     cuts = positions.groupBy("topic", "partition_id").agg(F.collect_set("restart_offset").alias("_cuts"))
     before = F.coalesce(F.size(F.filter("_cuts", lambda c: c <= F.col("log_offset"))), F.lit(0))
-    return records.join(cuts, ["topic", "partition_id"], "left").withColumn("_stretch", before).drop("_cuts")
+    return records.join(F.broadcast(cuts), ["topic", "partition_id"], "left").withColumn("_stretch", before).drop("_cuts")
 
 
 def lost_before_read(records: DataFrame, commits: DataFrame) -> DataFrame:
@@ -64,7 +65,9 @@ def lost_before_read(records: DataFrame, commits: DataFrame) -> DataFrame:
     where = ["topic", "partition_id"]
     positions = committed_positions(commits).select(*POSITION, "restart_offset")
     kept = F.col("kept")
-    stretches = in_stretches(records.dropDuplicates([*where, "log_offset"]), positions).groupBy(*where, "_stretch").agg(
+    # Dealt by whole identity, whatever partitioning the records come with.
+    distinct = records.repartition(*where, "log_offset").dropDuplicates([*where, "log_offset"])
+    stretches = in_stretches(distinct, positions).groupBy(*where, "_stretch").agg(
         F.min("log_offset").alias("_first"), F.count(F.when(~kept, 1)).alias("_lost"), F.count(F.when(kept, 1)).alias("_kept"),
         F.min(F.when(kept, F.col("log_offset"))).alias("_resume"))
     unread = F.col("restart_offset").isNull() | (F.col("_first") >= F.col("restart_offset"))

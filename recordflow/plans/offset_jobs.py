@@ -17,7 +17,7 @@ from recordflow.plans import duckdb_sql as _q
 from recordflow.session import scratch_dir
 from recordflow.sources.schemas import COUNTS_OUT, SCHEMAS
 from recordflow.sources.sinks import latest_commit, read_output, read_snapshot, write_changelog, write_snapshot
-from recordflow.sources.tables import read_table
+from recordflow.sources.tables import distinct_records, read_table
 
 WORDCOUNT_APP = "wordcount-app"
 TABLE_APP = "table-app"
@@ -212,17 +212,17 @@ def late_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def records_with_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct records of both input topics and whether time-based retention still keeps them, as ``kept``.
+    """Records of both input topics, copies included, and whether time-based retention still keeps them, as ``kept``.
 
     For a topic whose catalog policy is ``delete`` with ``retention_hours``
     set, a record is kept when its ``created_at`` is at most that many hours
     before the topic's newest record.  Topics without such a policy (compact,
     unlimited retention, or not in the catalog) keep every record.
+    The limits, one row per topic, are broadcast, so no topic's records are gathered in one task.
     """
     cols = ["topic", "partition_id", "log_offset", "created_at"]
     recs = (read_table(spark, tables_dir, "text_records").select(*cols)
-            .unionByName(read_table(spark, tables_dir, "int_records").select(*cols))
-            .dropDuplicates(["topic", "partition_id", "log_offset"]))
+            .unionByName(read_table(spark, tables_dir, "int_records").select(*cols)))
     newest = recs.groupBy("topic").agg(F.max("created_at").alias("_newest"))
     policy = (read_table(spark, tables_dir, "topic_catalog")
               .where((F.lower(F.trim("cleanup_policy")) == "delete") & F.col("retention_hours").isNotNull())
@@ -231,12 +231,12 @@ def records_with_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
         "topic", (F.unix_micros("_newest") - F.col("retention_hours").cast("bigint") * 3_600_000_000)
         .alias("_oldest_kept"))
     kept = F.col("_oldest_kept").isNull() | (F.unix_micros("created_at") >= F.col("_oldest_kept"))
-    return recs.join(limits, "topic", "left").select(*cols, kept.alias("kept"))
+    return recs.join(F.broadcast(limits), "topic", "left").select(*cols, kept.alias("kept"))
 
 
 def retained_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the input topics that time-based retention still keeps."""
-    return records_with_retention(spark, tables_dir).where("kept").drop("kept")
+    return distinct_records(records_with_retention(spark, tables_dir).where("kept").drop("kept"))
 
 
 def lost_before_read(spark: SparkSession, tables_dir: str) -> DataFrame:

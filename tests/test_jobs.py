@@ -1,6 +1,9 @@
 """Whole jobs on small tables: the three original test cases and the fixtures."""
 
-from recordflow.plans import codec_jobs, routing_jobs, table_jobs, text_jobs
+from pyspark.sql import functions as F
+
+from recordflow.operators.offsets import in_stretches
+from recordflow.plans import codec_jobs, offset_jobs, routing_jobs, table_jobs, text_jobs
 from tests.tables import T0, text_rows, write_table
 
 
@@ -100,3 +103,26 @@ def test_decode_rules(spark, tmp_path):
     rej = {r.log_offset: r.reason for r in codec_jobs.decode_rejects(spark, d).collect()}
     assert rej == {1: "bad_key_length", 3: "bad_value_length", 5: "unknown_topic", 6: "unknown_format"}
     assert codec_jobs.dedupe_records(spark, d).count() == 8
+
+
+def test_records_of_one_topic_partition_stay_spread_over_tasks(spark, tmp_path):
+    folder = str(tmp_path)
+    write_table(spark, folder, "text_records", text_rows([("k", "v")] * 4000))
+    write_table(spark, folder, "int_records", [])
+    write_table(spark, folder, "topic_catalog", [("text.input", "string", "string", "delete", 1, T0)])
+    write_table(spark, folder, "committed_offsets", [("app", "text.input", 0, 100, T0)])
+    # As with tables too large for Spark to broadcast on its own.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        retained = offset_jobs.retained_records(spark, folder)
+        placed = in_stretches(retained, offset_jobs.committed_positions(spark, folder))
+        for df in (retained, placed):
+            sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+            assert sum(sizes) == 3601 and max(sizes) < 1000
+        assert [tuple(r) for r in offset_jobs.lost_before_read(spark, folder).collect()] == [("app", "text.input", 0, 299, 3601, 399)]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
