@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from recordflow.llm.language import held_out_part
-from recordflow.llm.storage import saved
+from recordflow.llm.storage import saved, saved_in_buckets
 from recordflow.llm.words import WordHashes, words
+from recordflow.session import default_partitions
 
 CLASSES = 32
 FIRST_WORDS = 1000
@@ -32,8 +33,9 @@ TABLE_WORDS = 150_000
 # The end of a text, which no word can be.
 END = b""
 PRIOR = 0.5
-# Word pairs that are counted together in memory.
-CHUNK = 1 << 20
+# Counts that are sent together, and the rows that they are sent in.
+BLOCK = 512 * 2 * CLASSES
+BLOCKS = "block int, counts binary"
 # Slight preferences by neighbouring class, which part words that would otherwise all choose the same empty class.
 LEANINGS = 1e-3 * np.random.default_rng(5).random((2 * CLASSES, CLASSES))
 
@@ -68,95 +70,142 @@ def word_id(found: pa.Array) -> pa.Array:
     return pa.array(ids_of(found.to_pylist(), WordHashes()))
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often word b follows word a, summed over stretches of a partition."""
-    hashes, line = WordHashes(), [END]
+def in_table(texts: list[str | None], place: dict[bytes, int]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    """All words and ends of the texts, where each text begins and the last one stops, and the tokens' places, -1 for unknown ones."""
+    tokens, bounds = [], [0]
+    for text in texts:
+        tokens += words(text)
+        tokens.append(END)
+        bounds.append(len(tokens))
+    return tokens, np.array(bounds), np.fromiter(map(place.get, tokens, repeat(-1)), np.int32, len(tokens))
 
-    def out() -> pa.RecordBatch:
-        names, place = np.unique(ids_of(line, hashes), return_inverse=True)
-        pairs, n = np.unique(place[:-1] * len(names) + place[1:], return_counts=True)
-        return pa.RecordBatch.from_pydict({"a": names[pairs // len(names)], "b": names[pairs % len(names)], "n": n})
 
-    for batch in batches:
-        for at in range(0, len(batch), 256):
-            for text in batch["text"].slice(at, 256).to_pylist():
-                line += words(text)
-                line.append(END)
-            if len(line) > CHUNK:
-                yield out()
-                line = [END]
-    yield out()
+def code_texts(texts: DataFrame, frequent: list[bytes]) -> DataFrame:
+    """Each text as the places in ``frequent`` of its words and its end (codes); -1 stands for other words, whose ids follow in order (rare)."""
+    shared = texts.sparkSession.sparkContext.broadcast(pa.array(frequent, pa.binary()))
 
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, hashes = dict(zip(shared.value.to_pylist(), range(len(shared.value)))), WordHashes()
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                tokens, bounds, codes = in_table(batch["text"].slice(at, 256).to_pylist(), place)
+                missing = np.flatnonzero(codes < 0)
+                rare = ids_of([tokens[i] for i in missing], hashes)
+                yield pa.RecordBatch.from_pydict({"codes": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), codes),
+                                                  "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(missing, bounds), pa.int32()), rare)})
 
-def places(ids: np.ndarray, known: np.ndarray) -> np.ndarray:
-    """Position of each id in the sorted ``known``, -1 for others."""
-    at = np.searchsorted(known, ids).clip(0, len(known) - 1)
-    return np.where(known[at] == ids, at, -1)
+    return texts.mapInArrow(code, "codes array<int>, rare array<long>")
 
 
-def first_classes(pairs: DataFrame, ids: np.ndarray) -> np.ndarray:
-    """Classes of a few words, sorted by id, from how they follow each other."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(ids)**2)
+def rare_words(coded: DataFrame, end: int) -> tuple[DataFrame, DataFrame]:
+    """Neighbours of all words beyond the table: a row of codes per word (id, before, after), and (neighbour, id, side) where both are beyond it."""
+    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (places(batch[c].to_numpy(), ids) for c in "ab")
-            both = (a >= 0) & (b >= 0)
-            np.add.at(total, a[both] * len(ids) + b[both], batch["n"].to_numpy()[both])
-        met = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"pair": met, "n": total[met].astype(np.int64)})
+            codes = np.r_[np.int32(end), batch["codes"].flatten().to_numpy()]
+            at = np.flatnonzero(codes < 0)
+            yield pa.RecordBatch.from_pydict({"id": batch["rare"].flatten(), "before": codes[at - 1], "after": codes[at + 1]})
 
-    rows = pairs.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    matrix = np.zeros(len(ids)**2)
-    matrix[rows["pair"].to_numpy()] = rows["n"].to_numpy()
-    return exchange_classes(matrix.reshape(len(ids), len(ids)))
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, at = batch["rare"].flatten().to_numpy(), np.flatnonzero(batch["codes"].flatten().to_numpy() < 0)
+            first = np.flatnonzero(np.diff(at) == 1)
+            a, b = ids[first], ids[first + 1]
+            yield pa.RecordBatch.from_pydict({"neighbour": np.r_[b, a], "id": np.r_[a, b], "side": np.repeat(np.int32([0, CLASSES]), len(first))})
 
+    parts = default_partitions(coded.sparkSession)
+    found = coded.mapInArrow(occurrences, "id long, before int, after int").repartition(parts, "id")
+    found = found.groupBy("id").agg(F.collect_list("before").alias("before"), F.collect_list("after").alias("after"))
+    linked = coded.mapInArrow(links, "neighbour long, id long, side int").repartition(parts, "neighbour")
+    return saved_in_buckets(found, "id", "rare-words"), saved_in_buckets(linked, "neighbour", "rare-links")
 
-def count_neighbours(pairs: DataFrame, ids: np.ndarray, classes: np.ndarray, others: DataFrame | None) -> DataFrame:
-    """(id, cell, n): how often words of each class follow a word (cells from 0) or precede it (cells from CLASSES).
 
-    ``classes`` are those of the sorted ``ids``; ``others`` (neighbour, id, side, class, n) are pairs with any other neighbour.
-    """
-    shared = pairs.sparkSession.sparkContext.broadcast((ids, classes))
+def in_blocks(total: np.ndarray) -> pa.RecordBatch:
+    """A task's counts, cut into compressed blocks, so that few and small rows are shuffled."""
+    blocks = np.pad(total, (0, -len(total) % BLOCK)).reshape(-1, BLOCK)
+    return pa.RecordBatch.from_pydict({"block": pa.array(range(len(blocks)), pa.int32()),
+                                       "counts": [pa.compress(b, "zstd", asbytes=True) for b in blocks]})
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, group = shared.value
-        held, size = [], 0
 
-        def out() -> pa.RecordBatch:
-            a, b, n = (np.concatenate(x) for x in zip(*held))
-            before, after = places(a, known), places(b, known)
-            keys = np.r_[a[after >= 0] * 2 * CLASSES + group[after[after >= 0]], b[before >= 0] * 2 * CLASSES + CLASSES + group[before[before >= 0]]]
-            keys, place = np.unique(keys, return_inverse=True)
-            total = np.bincount(place, np.r_[n[after >= 0], n[before >= 0]], len(keys)).astype(np.int64)
-            return pa.RecordBatch.from_pydict({"id": keys // (2 * CLASSES), "cell": (keys % (2 * CLASSES)).astype(np.int32), "n": total})
+def from_block(counts: pa.Scalar, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(pa.decompress(counts.as_buffer(), BLOCK * np.dtype(kind).itemsize, "zstd"), kind)
+
+
+def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, counts in zip(batch["block"].to_pylist(), batch["counts"]):
+            total[block] = total.get(block, np.int64(0)) + from_block(counts, np.int32)
+    yield pa.RecordBatch.from_pydict({"block": pa.array(total, pa.int32()), "counts": pa.array([pa.compress(b, "zstd", asbytes=True) for b in total.values()], pa.binary())})
+
 
+def summed(parts: DataFrame) -> DataFrame:
+    return parts.repartition("block").mapInArrow(add_blocks, BLOCKS)
+
+
+def first_classes(coded: DataFrame, first: np.ndarray, end: int) -> np.ndarray:
+    """Classes of the most frequent words, in the order of their places in ``first``, from how they follow each other."""
+    size = len(first)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size**2, np.int32)
         for batch in batches:
-            held.append([batch[c].to_numpy() for c in "abn"])
-            size += len(batch)
-            if size > 2 * CHUNK:
-                yield out()
-                held, size = [], 0
-        if held:
-            yield out()
+            codes = np.r_[end, batch["codes"].flatten().to_numpy()]
+            near = (codes >= 0) & (codes < size)
+            both = np.flatnonzero(near[:-1] & near[1:])
+            np.add.at(total, codes[both] * size + codes[both + 1], 1)
+        yield in_blocks(total)
+
+    rows = summed(coded.select("codes").mapInArrow(count, BLOCKS)).toArrow().sort_by("block")
+    matrix = np.concatenate([from_block(x) for x in rows["counts"]])[:size**2].reshape(size, size)
+    return exchange_classes(matrix[np.ix_(first, first)].astype(float))
 
-    found = pairs.mapInArrow(count, "id long, cell int, n long")
-    if others is not None:
-        found = found.union(others.select("id", (F.col("side") + F.col("class")).alias("cell"), "n"))
-    return found.repartition("id").groupBy("id", "cell").agg(F.sum("n").alias("n"))
 
+def count_neighbours(coded: DataFrame, rare: DataFrame, groups: np.ndarray, end: int, only_classes: bool) -> DataFrame:
+    """Blocks with how often words of each class follow a word of the table (cells from 0) or precede it (cells from CLASSES).
 
-def with_other_neighbours(pairs: DataFrame, ids: np.ndarray) -> DataFrame:
-    """(neighbour, id, side, n) for all neighbours beyond the sorted ``ids``."""
-    shared = pairs.sparkSession.sparkContext.broadcast(ids)
+    The last block has how often each class follows each other one.  ``groups`` are the classes of the table's words, with -1 for
+    none and at the end; ``rare`` has the other words with class, neighbours and the cells of neighbours beyond the table.
+    """
+    shared = coded.sparkSession.sparkContext.broadcast(groups)
+    steps = -(-(len(groups) - 1) * 2 * CLASSES // BLOCK) * BLOCK
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, total = shared.value, np.zeros(steps + BLOCK, np.int32)
         for batch in batches:
-            a, b, n = (batch[c].to_numpy() for c in "abn")
-            for neighbour, word, side in ((b, a, 0), (a, b, CLASSES)):
-                far = places(neighbour, shared.value) < 0
-                yield pa.RecordBatch.from_pydict({"neighbour": neighbour[far], "id": word[far], "side": np.full(far.sum(), side, np.int32), "n": n[far]})
+            for at in range(0, len(batch), 1024):
+                codes = np.r_[end, batch["codes"].slice(at, 1024).flatten().to_numpy()]
+                classes = group[codes]
+                a, b, before, after = codes[:-1], codes[1:], classes[:-1], classes[1:]
+                if not only_classes:
+                    np.add.at(total, (a * 2 * CLASSES + after)[(a >= 0) & (after >= 0)], 1)
+                    np.add.at(total, (b * 2 * CLASSES + CLASSES + before)[(b >= 0) & (before >= 0)], 1)
+                total[steps:] += np.bincount((before * CLASSES + after)[(before >= 0) & (after >= 0)], minlength=BLOCK).astype(np.int32)
+        yield in_blocks(total)
+
+    def of_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, total = shared.value, np.zeros(steps + BLOCK, np.int32)
+        for batch in batches:
+            classes = batch["class"].to_numpy().astype(np.int64)
+            for column, side in (("before", 0), ("after", CLASSES)):
+                word, codes = listed(batch[column])
+                word, codes = word[codes >= 0], codes[codes >= 0]
+                own, other = classes[word], group[codes]
+                if not only_classes:
+                    np.add.at(total, codes * 2 * CLASSES + side + own, 1)
+                step = own * CLASSES + other if side else other * CLASSES + own
+                np.add.at(total, steps + step[other >= 0], 1)
+            word, cells = listed(batch["cells"])
+            np.add.at(total, (steps + classes[word] * CLASSES + cells)[cells < CLASSES], 1)
+        if total.any():
+            yield in_blocks(total)
+
+    found = coded.select("codes").mapInArrow(in_texts, BLOCKS)
+    return summed(found.union(rare.where("class >= 0").mapInArrow(of_rare, BLOCKS)))
 
-    return pairs.mapInArrow(pick, "neighbour long, id long, side int, n long")
+
+def listed(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row and value of all entries of a column of lists; null is an empty list."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy()), lists.flatten().to_numpy().astype(np.int64)
 
 
 def gain(x: np.ndarray) -> np.ndarray:
@@ -183,61 +232,78 @@ def best_classes(was: np.ndarray, starts: np.ndarray, cell: np.ndarray, n: np.nd
     return (value + np.add.reduceat(LEANINGS[cell], starts) + 0.1 * inside).argmax(1)
 
 
-def choose_classes(neighbours: DataFrame, table: np.ndarray, turn: int) -> DataFrame:
-    """(id, class) from ``neighbours`` (id, class, cell, n): words without a class choose, and of the others one half in each turn.
+def next_classes(ids: np.ndarray, was: np.ndarray, counts: np.ndarray, table: np.ndarray, turn: int) -> np.ndarray:
+    """Classes after a turn, from the ``counts`` of each word's cells: words without a class choose, and of the others one half in each turn.
 
     If all moved at once, words that attract each other would only change places.
     """
+    met, filled = counts.any(1), counts > 0
+    filled[~met, 0] = True
+    word, cell = np.nonzero(filled)
+    best = best_classes(was, np.searchsorted(word, np.arange(len(ids))), cell, counts[word, cell].astype(float), table)
+    # A word that has met no class yet starts anywhere.
+    return np.where((was < 0) | (ids % 2 == turn % 2), np.where(met, best, ids % CLASSES), was)
+
+
+def choose_frequent(near: DataFrame, ids: np.ndarray, groups: np.ndarray, table: np.ndarray, turn: int) -> np.ndarray:
+    """The next classes of the table's words, from the blocks in ``near``."""
+    shared, size = near.sparkSession.sparkContext.broadcast((ids, groups)), BLOCK // (2 * CLASSES)
+
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((4, 0), np.int64)
-        for batch in chain(batches, [None]):
-            if batch is not None:
-                held = np.concatenate([held, [batch[c].to_numpy() for c in ("id", "class", "cell", "n")]], 1)
-            # The last word may go on in the next batch.
-            end = held.shape[1] if batch is None else int(np.searchsorted(held[0], held[0, -1])) if held.size else 0
-            if end:
-                ids, was, cell, n = held[:, :end]
-                starts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-                ids, was = ids[starts], was[starts]
-                best = best_classes(was, starts, cell, n.astype(float), table)
-                # A word that has met no class yet starts anywhere.
-                best = np.where(np.add.reduceat(n, starts) > 0, best, ids % CLASSES)
-                chosen = np.where((was < 0) | (ids % 2 == turn % 2), best, was)
-                yield pa.RecordBatch.from_pydict({"id": ids, "class": chosen.astype(np.int32)})
-                held = held[:, end:]
-
-    return neighbours.select("id", *[F.col(c).cast("long") for c in ("class", "cell", "n")]).sortWithinPartitions("id").mapInArrow(choose, "id long, class int")
-
-
-def class_table(neighbours: DataFrame) -> np.ndarray:
-    """How often each class follows each other one."""
-    table = np.zeros((CLASSES, CLASSES))
-    for row in neighbours.where((F.col("class") >= 0) & (F.col("cell") < CLASSES)).groupBy("class", "cell").agg(F.sum("n").alias("n")).collect():
-        table[row["class"], row["cell"]] = row["n"]
-    return table
-
-
-def learn_classes(texts: DataFrame, counts: DataFrame, frequent: list[bytes]) -> tuple[DataFrame, np.ndarray]:
-    """(id, class) of all words in ``counts``, and how often each class follows each other one."""
-    pairs = saved(texts.mapInArrow(count_pairs, "a long, b long, n long"), "word-pairs")
-    ids = np.unique(ids_of(frequent[:FIRST_WORDS], WordHashes()))
-    groups = first_classes(pairs, ids)
-    first = counts.sparkSession.createDataFrame(pa.table({"id": ids, "class": groups.astype(np.int32)}))
-    classes = counts.select("id").distinct().join(F.broadcast(first), "id", "left").select("id", F.coalesce("class", F.lit(-1)).alias("class"))
-    table_ids, others = np.unique(ids_of(frequent, WordHashes())), None
-    wanted = counts.sparkSession.createDataFrame(pa.table({"id": table_ids}))
+        for batch in batches:
+            for block, counts in zip(batch["block"].to_pylist(), batch["counts"]):
+                own, was = (x[block * size:min((block + 1) * size, len(ids))] for x in shared.value)
+                found = next_classes(own, was, from_block(counts).reshape(size, -1)[:len(own)], table, turn)
+                yield pa.RecordBatch.from_pydict({"place": block * size + np.arange(len(own)), "class": found})
+
+    return near.mapInArrow(choose, "place long, class long").toArrow().sort_by("place")["class"].to_numpy()
+
+
+def choose_rare(rare: DataFrame, groups: np.ndarray, table: np.ndarray, turn: int) -> DataFrame:
+    """(id, class): the next classes of the words beyond the table."""
+    shared = rare.sparkSession.sparkContext.broadcast(groups)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                counts = np.zeros((len(part), 2 * CLASSES), np.int64)
+                for column, side in (("after", 0), ("before", CLASSES)):
+                    word, codes = listed(part[column])
+                    known = shared.value[codes] >= 0
+                    np.add.at(counts, (word[known], side + shared.value[codes[known]]), 1)
+                np.add.at(counts, listed(part["cells"]), 1)
+                found = next_classes(part["id"].to_numpy(), part["class"].to_numpy(), counts, table, turn)
+                yield pa.RecordBatch.from_pydict({"id": part["id"], "class": found.astype(np.int32)})
+
+    return rare.mapInArrow(choose, "id long, class int")
+
+
+def learn_classes(texts: DataFrame, frequent: list[bytes]) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """(id, class) of all words, the classes of the ``frequent`` ones, and how often each class follows each other one."""
+    spark, ids, end = texts.sparkSession, ids_of(frequent, WordHashes()), frequent.index(END)
+    coded = saved(code_texts(texts, frequent), "coded-texts")
+    words_beyond, links = rare_words(coded, end)
+    first = np.argsort(ids[:FIRST_WORDS])
+    groups = np.full(len(ids) + 1, -1)
+    groups[first] = first_classes(coded, first, end)
+    rare = words_beyond.select("*", F.lit(-1).alias("class"), F.lit(None).cast("array<int>").alias("cells"))
     for turn in range(ROUNDS + 1):
-        far = None if others is None else others.join(classes.withColumnRenamed("id", "neighbour"), "neighbour")
-        near = count_neighbours(pairs, ids, groups, far)
-        near = saved(classes.join(near, "id", "left").select("id", "class", F.coalesce("cell", F.lit(0)).alias("cell"), F.coalesce("n", F.lit(0)).alias("n")), "neighbours")
-        table = class_table(near)
+        near = saved(count_neighbours(coded, rare, groups, end, turn == ROUNDS), "neighbours")
+        last = -(-len(ids) * 2 * CLASSES // BLOCK)
+        table = from_block(near.where(F.col("block") == last).toArrow()["counts"][0])[:CLASSES**2].reshape(CLASSES, CLASSES).astype(float)
         if turn == ROUNDS:
-            return classes, table
-        classes = saved(choose_classes(near, table, turn), "classes")
-        if turn == 0:
-            ids, others = table_ids, saved(with_other_neighbours(pairs, table_ids), "other-neighbours")
-        rows = classes.join(F.broadcast(wanted), "id", "left_semi").toArrow().sort_by("id")
-        groups = rows["class"].to_numpy()
+            break
+        chosen = choose_rare(rare, groups, table, turn)
+        # Later turns join by id, so their tasks hold whole buckets already.
+        classes = saved_in_buckets(chosen if turn else chosen.repartition(default_partitions(spark), "id"), "id", "classes")
+        groups = np.r_[choose_frequent(near.where(F.col("block") < last), ids, groups, table, turn), -1]
+        cells = links.join(classes.withColumnRenamed("id", "neighbour"), "neighbour").select("id", (F.col("side") + F.col("class")).alias("cell"))
+        cells = cells.repartition(default_partitions(spark), "id").groupBy("id").agg(F.collect_list("cell").alias("cells"))
+        rare = words_beyond.join(classes, "id").join(saved_in_buckets(cells, "id", "rare-neighbours"), "id", "left")
+    different, at = np.unique(ids, return_index=True)
+    known = spark.createDataFrame(pa.table({"id": different, "class": groups[at].astype(np.int32)}))
+    return classes.join(F.broadcast(known), "id", "left_anti").union(known), groups[:-1], table
 
 
 def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12) -> np.ndarray:
@@ -292,7 +358,7 @@ class ClassModel:
 
 
 def frequent_words(counts: DataFrame, most: int) -> tuple[list[bytes], np.ndarray]:
-    """The most frequent words, up to ``most``, in order; the least count that they need is read off a histogram."""
+    """The most frequent words, up to ``most``, in order, and always the end; the least count that they need is read off a histogram."""
     step = F.floor(F.log2("n") * 16).alias("step")
     least, total = 0, 0
     for row in sorted(counts.groupBy(step).count().collect(), reverse=True):
@@ -300,7 +366,7 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[list[bytes], np.ndarra
         if total > most:
             least = row["step"] + 1
             break
-    rows = counts.select("word", "n", step).where(F.col("step") >= least).select("word", "n").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    rows = counts.select("word", "n", step).where((F.col("step") >= least) | (F.length("word") == 0)).select("word", "n").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     return rows["word"].to_pylist(), rows["n"].to_numpy()
 
 
@@ -313,18 +379,15 @@ def train(texts: DataFrame) -> ClassModel:
     if not frequent:
         flat = np.full((CLASSES, CLASSES), -np.log10(CLASSES))
         return ClassModel(counts.withColumn("class", F.lit(0)), 0, 0, [], frequent_counts, np.zeros(0, np.int64), flat, np.full(CLASSES, np.log10(PRIOR)), 0)
-    classes, table = learn_classes(texts, counts, frequent)
+    classes, frequent_classes, table = learn_classes(texts, frequent)
     counts = saved(counts.join(classes, "id").select("word", "n", "id", "class"), "word-classes")
     inside = np.zeros((CLASSES, 2))
     for row in counts.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
         inside[row[0]] = row[1:]
     unseen = int(inside[:, 1].argmax())
     totals = inside[:, 0] + PRIOR * (inside[:, 1] + (np.arange(CLASSES) == unseen))
-    ids = ids_of(frequent, WordHashes())
-    wanted = counts.sparkSession.createDataFrame(pa.table({"id": np.unique(ids)}))
-    rows = classes.join(F.broadcast(wanted), "id", "left_semi").toArrow().sort_by("id")
     table += PRIOR
-    return ClassModel(counts, int(inside[:, 0].sum()), int(inside[:, 1].sum()), frequent, frequent_counts, rows["class"].to_numpy()[places(ids, rows["id"].to_numpy())],
+    return ClassModel(counts, int(inside[:, 0].sum()), int(inside[:, 1].sum()), frequent, frequent_counts, frequent_classes,
                       np.log10(table / table.sum(1, keepdims=True)), np.log10(np.maximum(totals, PRIOR)), unseen)
 
 
@@ -350,24 +413,21 @@ def score(texts: DataFrame, model: ClassModel) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 512):
                 part = batch.slice(at, 512)
-                found, rare, sides, ends = [], [], [np.zeros((3, 0), np.int64)], [0]
-                for text in part["text"].to_pylist():
-                    tokens = [*words(text), END]
-                    known = np.fromiter(map(place.get, tokens, repeat(-1)), np.int64, len(tokens))
-                    group = classes[known]
-                    before = np.r_[end, group[:-1]]
-                    missing = np.flatnonzero(known < 0)
-                    if len(missing):
-                        rare += [tokens[i] for i in missing]
-                        sides.append(np.stack([missing, before[missing], np.r_[group[1:], CLASSES][missing]]))
-                    ends.append(len(rare))
-                    base = by_count[known].sum()
-                    found.append((len(tokens), len(tokens) - len(missing), base, base + steps[before, group].sum() - shares[group].sum()))
-                n_tokens, n_known, base, path = zip(*found) if found else [()] * 4
-                spots = [pa.array(x, pa.int32()) for x in np.concatenate(sides, 1)]
+                tokens, bounds, known = in_table(part["text"].to_pylist(), place)
+                starts, n_tokens = bounds[:-1], np.diff(bounds)
+                group = classes[known]
+                # Before each text stands the end of another one.
+                before, after = np.r_[end, group[:-1]], np.r_[group[1:], CLASSES]
+                after[bounds[1:] - 1] = CLASSES
+                missing = np.flatnonzero(known < 0)
+                ends = np.searchsorted(missing, bounds)
+                base = np.add.reduceat(by_count[known], starts)
+                path = base + np.add.reduceat(steps[before, group] - shares[group], starts)
+                spots = [pa.array(x, pa.int32()) for x in (missing - np.repeat(starts, np.diff(ends)), before[missing], after[missing])]
+                rare = pa.StructArray.from_arrays([*spots, pa.array([tokens[i] for i in missing], pa.binary())], ["at", "before", "after", "word"])
                 yield pa.RecordBatch.from_pydict({c: part[c] for c in others} | {
-                    "n_tokens": pa.array(n_tokens, pa.int64()), "n_known": pa.array(n_known, pa.int64()), "base_score": pa.array(base, pa.float64()), "score": pa.array(path, pa.float64()),
-                    "rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays([*spots, pa.array(rare, pa.binary())], ["at", "before", "after", "word"]))})
+                    "n_tokens": n_tokens, "n_known": n_tokens - np.diff(ends), "base_score": base, "score": path,
+                    "rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare)})
 
     @F.arrow_udf("double")
     def rare_steps(found: pa.Array) -> pa.Array:

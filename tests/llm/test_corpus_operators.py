@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from recordflow.llm import (class_model, edit_fingerprints, language, mixing, near_duplicates, packing, page_text, personal_data,
-                            repeated_lines, vector_duplicates)
+                            repeated_lines, storage, vector_duplicates)
 from recordflow.llm.components import connected_components
 from recordflow.llm.page_blocks import labelled_pages, page_blocks
+from recordflow.session import scratch_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string"
 LONG = " ".join(f"word{i % 700}" for i in range(3000))
@@ -182,6 +183,15 @@ def test_rare_words_get_the_class_of_their_contexts(spark, monkeypatch):
         assert scores[i] == pytest.approx(expected)
 
 
+def test_learning_classes_stores_no_word_pairs(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(storage, "scratch_dir", lambda *of: stored.append(scratch_dir(*of)) or stored[-1])
+    # Made-up texts: 20,000 words, 200 different ones, and nearly as many pairs of them as can be.
+    draw = np.random.default_rng(7).integers(0, 200, (200, 100))
+    class_model.train(spark.createDataFrame([(" ".join(f"w{i}" for i in line),) for line in draw.tolist()], "text string"))
+    assert 0 < sum(spark.read.schema("n int").parquet(path).count() for path in stored) < 5 * (200 + 200)
+
+
 def test_no_single_exchange_improves_the_classes():
     pairs = np.random.default_rng(6).integers(0, 30, (14, 14)).astype(float)
     pairs[:7, 7:] += 60
