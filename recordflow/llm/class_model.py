@@ -10,89 +10,96 @@ classes of frequent words, a table of bounded size, are broadcast; those of all
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from recordflow.llm.language import held_out_part
 from recordflow.llm.storage import saved, saved_in_buckets
-from recordflow.llm.words import WordHashes, words
 from recordflow.session import default_partitions
 
 CLASSES = 32
 FIRST_WORDS = 1000
 ROUNDS = 3
 TABLE_WORDS = 150_000
+# Bytes of text that a task splits into words at once.
+PIECE = 1 << 24
 # The end of a text, which no word can be.
 END = b""
 PRIOR = 0.5
 # Counts that are sent together, and the rows that they are sent in.
 BLOCK = 512 * 2 * CLASSES
 BLOCKS = "block int, counts binary"
+# Of the blocks' type, since adding up is ten times slower where numpy has to convert.
+ONE = np.int32(1)
 # Slight preferences by neighbouring class, which part words that would otherwise all choose the same empty class.
 LEANINGS = 1e-3 * np.random.default_rng(5).random((2 * CLASSES, CLASSES))
 
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word counts of a partition, given out whenever many words have come together."""
-    counts: Counter[bytes] = Counter()
+def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut so that their texts take a few megabytes at a time."""
+    for batch in batches:
+        rows = max(1, len(batch) * PIECE // max(1, batch.nbytes))
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
 
-    def out() -> pa.RecordBatch:
-        rows = pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.binary()), "n": pa.array(counts.values(), pa.int64())})
-        counts.clear()
-        return rows
 
-    for batch in batches:
-        for at in range(0, len(batch), 256):
-            texts = batch["text"].slice(at, 256).to_pylist()
-            for text in texts:
-                counts.update(words(text))
-            counts[END] += len(texts)
-            if len(counts) > 250_000:
-                yield out()
-    yield out()
+def tokens_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words and ends of the texts, and where each text begins and the last one stops; A-Z become lower case."""
+    ended = pc.binary_join_element_wise(texts, "\n", "", null_handling="replace")
+    # Behind the last white space stands an empty string, the end.
+    found = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_ltrim_whitespace(ended)))
+    return found.flatten().cast(pa.binary()), np.r_[0, np.cumsum(found.value_lengths().to_numpy())]
+
+
+def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Word counts of each piece of a partition."""
+    for piece in pieces(batches):
+        counts = pc.value_counts(tokens_of(piece["text"])[0])
+        yield pa.RecordBatch.from_arrays(counts.flatten(), ["word", "n"])
 
 
-def ids_of(tokens: list[bytes], hashes: WordHashes) -> np.ndarray:
+def ids_of(tokens: pa.Array) -> np.ndarray:
     """57-bit names of words, which leave room for a side and a class."""
-    return (hashes.of(tokens) >> np.uint64(7)).astype(np.int64)
+    hashes = b"".join([blake2b(word, digest_size=8).digest() for word in tokens.to_pylist()])
+    return (np.frombuffer(hashes, "<u8") >> np.uint64(7)).astype(np.int64)
 
 
 @F.arrow_udf(LongType())
 def word_id(found: pa.Array) -> pa.Array:
-    return pa.array(ids_of(found.to_pylist(), WordHashes()))
+    return pa.array(ids_of(found))
+
 
+def in_table(texts: pa.Array, frequent: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """Where each text begins and the last one stops, and the places in ``frequent`` of all words and ends, -1 for other words.
 
-def in_table(texts: list[str | None], place: dict[bytes, int]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-    """All words and ends of the texts, where each text begins and the last one stops, and the tokens' places, -1 for unknown ones."""
-    tokens, bounds = [], [0]
-    for text in texts:
-        tokens += words(text)
-        tokens.append(END)
-        bounds.append(len(tokens))
-    return tokens, np.array(bounds), np.fromiter(map(place.get, tokens, repeat(-1)), np.int32, len(tokens))
+    The different other words follow, and which of them each -1 stands for.
+    """
+    tokens, bounds = tokens_of(texts)
+    tokens = tokens.dictionary_encode()
+    # Each different word is looked up once.
+    places, used = pc.index_in(tokens.dictionary, frequent).fill_null(-1).to_numpy(), tokens.indices.to_numpy()
+    codes, others = places[used], places < 0
+    return bounds, codes, tokens.dictionary.filter(pa.array(others)), (np.cumsum(others) - 1)[used[codes < 0]]
 
 
-def code_texts(texts: DataFrame, frequent: list[bytes]) -> DataFrame:
+def code_texts(texts: DataFrame, frequent: pa.Array) -> DataFrame:
     """Each text as the places in ``frequent`` of its words and its end (codes); -1 stands for other words, whose ids follow in order (rare)."""
-    shared = texts.sparkSession.sparkContext.broadcast(pa.array(frequent, pa.binary()))
+    shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place, hashes = dict(zip(shared.value.to_pylist(), range(len(shared.value)))), WordHashes()
-        for batch in batches:
-            for at in range(0, len(batch), 256):
-                tokens, bounds, codes = in_table(batch["text"].slice(at, 256).to_pylist(), place)
-                missing = np.flatnonzero(codes < 0)
-                rare = ids_of([tokens[i] for i in missing], hashes)
-                yield pa.RecordBatch.from_pydict({"codes": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), codes),
-                                                  "rare": pa.ListArray.from_arrays(pa.array(np.searchsorted(missing, bounds), pa.int32()), rare)})
+        for piece in pieces(batches):
+            bounds, codes, others, which = in_table(piece["text"], shared.value)
+            ends = np.searchsorted(np.flatnonzero(codes < 0), bounds)
+            yield pa.RecordBatch.from_pydict({"codes": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), codes),
+                                              "rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids_of(others)[which])})
 
     return texts.mapInArrow(code, "codes array<int>, rare array<long>")
 
@@ -152,7 +159,7 @@ def first_classes(coded: DataFrame, first: np.ndarray, end: int) -> np.ndarray:
             codes = np.r_[end, batch["codes"].flatten().to_numpy()]
             near = (codes >= 0) & (codes < size)
             both = np.flatnonzero(near[:-1] & near[1:])
-            np.add.at(total, codes[both] * size + codes[both + 1], 1)
+            np.add.at(total, codes[both] * size + codes[both + 1], ONE)
         yield in_blocks(total)
 
     rows = summed(coded.select("codes").mapInArrow(count, BLOCKS)).toArrow().sort_by("block")
@@ -163,11 +170,11 @@ def first_classes(coded: DataFrame, first: np.ndarray, end: int) -> np.ndarray:
 def count_neighbours(coded: DataFrame, rare: DataFrame, groups: np.ndarray, end: int, only_classes: bool) -> DataFrame:
     """Blocks with how often words of each class follow a word of the table (cells from 0) or precede it (cells from CLASSES).
 
-    The last block has how often each class follows each other one.  ``groups`` are the classes of the table's words, with -1 for
+    The last block, or the only one if ``only_classes``, has how often each class follows each other one.  ``groups`` are the classes of the table's words, with -1 for
     none and at the end; ``rare`` has the other words with class, neighbours and the cells of neighbours beyond the table.
     """
     shared = coded.sparkSession.sparkContext.broadcast(groups)
-    steps = -(-(len(groups) - 1) * 2 * CLASSES // BLOCK) * BLOCK
+    steps = 0 if only_classes else -(-(len(groups) - 1) * 2 * CLASSES // BLOCK) * BLOCK
 
     def in_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, total = shared.value, np.zeros(steps + BLOCK, np.int32)
@@ -177,8 +184,8 @@ def count_neighbours(coded: DataFrame, rare: DataFrame, groups: np.ndarray, end:
                 classes = group[codes]
                 a, b, before, after = codes[:-1], codes[1:], classes[:-1], classes[1:]
                 if not only_classes:
-                    np.add.at(total, (a * 2 * CLASSES + after)[(a >= 0) & (after >= 0)], 1)
-                    np.add.at(total, (b * 2 * CLASSES + CLASSES + before)[(b >= 0) & (before >= 0)], 1)
+                    np.add.at(total, (a * 2 * CLASSES + after)[(a >= 0) & (after >= 0)], ONE)
+                    np.add.at(total, (b * 2 * CLASSES + CLASSES + before)[(b >= 0) & (before >= 0)], ONE)
                 total[steps:] += np.bincount((before * CLASSES + after)[(before >= 0) & (after >= 0)], minlength=BLOCK).astype(np.int32)
         yield in_blocks(total)
 
@@ -191,11 +198,11 @@ def count_neighbours(coded: DataFrame, rare: DataFrame, groups: np.ndarray, end:
                 word, codes = word[codes >= 0], codes[codes >= 0]
                 own, other = classes[word], group[codes]
                 if not only_classes:
-                    np.add.at(total, codes * 2 * CLASSES + side + own, 1)
+                    np.add.at(total, codes * 2 * CLASSES + side + own, ONE)
                 step = own * CLASSES + other if side else other * CLASSES + own
-                np.add.at(total, steps + step[other >= 0], 1)
+                np.add.at(total, steps + step[other >= 0], ONE)
             word, cells = listed(batch["cells"])
-            np.add.at(total, (steps + classes[word] * CLASSES + cells)[cells < CLASSES], 1)
+            np.add.at(total, (steps + classes[word] * CLASSES + cells)[cells < CLASSES], ONE)
         if total.any():
             yield in_blocks(total)
 
@@ -204,8 +211,8 @@ def count_neighbours(coded: DataFrame, rare: DataFrame, groups: np.ndarray, end:
 
 
 def listed(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Row and value of all entries of a column of lists; null is an empty list."""
-    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy()), lists.flatten().to_numpy().astype(np.int64)
+    """Row and value of all entries of a column of lists."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy()), lists.flatten().to_numpy().astype(np.int64)
 
 
 def gain(x: np.ndarray) -> np.ndarray:
@@ -267,30 +274,34 @@ def choose_rare(rare: DataFrame, groups: np.ndarray, table: np.ndarray, turn: in
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
-                counts = np.zeros((len(part), 2 * CLASSES), np.int64)
+                cells = []
                 for column, side in (("after", 0), ("before", CLASSES)):
                     word, codes = listed(part[column])
-                    known = shared.value[codes] >= 0
-                    np.add.at(counts, (word[known], side + shared.value[codes[known]]), 1)
-                np.add.at(counts, listed(part["cells"]), 1)
+                    group = shared.value[codes]
+                    cells.append((word * 2 * CLASSES + side + group)[group >= 0])
+                word, cell = listed(part["cells"])
+                cells.append(word * 2 * CLASSES + cell)
+                counts = np.bincount(np.concatenate(cells), minlength=len(part) * 2 * CLASSES).reshape(-1, 2 * CLASSES)
                 found = next_classes(part["id"].to_numpy(), part["class"].to_numpy(), counts, table, turn)
                 yield pa.RecordBatch.from_pydict({"id": part["id"], "class": found.astype(np.int32)})
 
     return rare.mapInArrow(choose, "id long, class int")
 
 
-def learn_classes(texts: DataFrame, frequent: list[bytes]) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+def learn_classes(texts: DataFrame, frequent: pa.Array) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """(id, class) of all words, the classes of the ``frequent`` ones, and how often each class follows each other one."""
-    spark, ids, end = texts.sparkSession, ids_of(frequent, WordHashes()), frequent.index(END)
+    spark, ids, end = texts.sparkSession, ids_of(frequent), frequent.index(END).as_py()
     coded = saved(code_texts(texts, frequent), "coded-texts")
     words_beyond, links = rare_words(coded, end)
     first = np.argsort(ids[:FIRST_WORDS])
     groups = np.full(len(ids) + 1, -1)
     groups[first] = first_classes(coded, first, end)
-    rare = words_beyond.select("*", F.lit(-1).alias("class"), F.lit(None).cast("array<int>").alias("cells"))
+    # Handing many null lists to Python is slow, empty ones are not.
+    no_cells = F.array().cast("array<int>")
+    rare = words_beyond.select("*", F.lit(-1).alias("class"), no_cells.alias("cells"))
     for turn in range(ROUNDS + 1):
         near = saved(count_neighbours(coded, rare, groups, end, turn == ROUNDS), "neighbours")
-        last = -(-len(ids) * 2 * CLASSES // BLOCK)
+        last = 0 if turn == ROUNDS else -(-len(ids) * 2 * CLASSES // BLOCK)
         table = from_block(near.where(F.col("block") == last).toArrow()["counts"][0])[:CLASSES**2].reshape(CLASSES, CLASSES).astype(float)
         if turn == ROUNDS:
             break
@@ -300,7 +311,7 @@ def learn_classes(texts: DataFrame, frequent: list[bytes]) -> tuple[DataFrame, n
         groups = np.r_[choose_frequent(near.where(F.col("block") < last), ids, groups, table, turn), -1]
         cells = links.join(classes.withColumnRenamed("id", "neighbour"), "neighbour").select("id", (F.col("side") + F.col("class")).alias("cell"))
         cells = cells.repartition(default_partitions(spark), "id").groupBy("id").agg(F.collect_list("cell").alias("cells"))
-        rare = words_beyond.join(classes, "id").join(saved_in_buckets(cells, "id", "rare-neighbours"), "id", "left")
+        rare = words_beyond.join(classes, "id").join(saved_in_buckets(cells, "id", "rare-neighbours"), "id", "left").withColumn("cells", F.coalesce("cells", no_cells))
     different, at = np.unique(ids, return_index=True)
     known = spark.createDataFrame(pa.table({"id": different, "class": groups[at].astype(np.int32)}))
     return classes.join(F.broadcast(known), "id", "left_anti").union(known), groups[:-1], table
@@ -347,7 +358,7 @@ class ClassModel:
     counts: DataFrame
     tokens: int
     distinct: int
-    frequent: list[bytes]
+    frequent: pa.Array
     frequent_counts: np.ndarray
     frequent_classes: np.ndarray
     transitions: np.ndarray
@@ -357,7 +368,7 @@ class ClassModel:
     unseen: int
 
 
-def frequent_words(counts: DataFrame, most: int) -> tuple[list[bytes], np.ndarray]:
+def frequent_words(counts: DataFrame, most: int) -> tuple[pa.Array, np.ndarray]:
     """The most frequent words, up to ``most``, in order, and always the end; the least count that they need is read off a histogram."""
     step = F.floor(F.log2("n") * 16).alias("step")
     least, total = 0, 0
@@ -367,7 +378,7 @@ def frequent_words(counts: DataFrame, most: int) -> tuple[list[bytes], np.ndarra
             least = row["step"] + 1
             break
     rows = counts.select("word", "n", step).where((F.col("step") >= least) | (F.length("word") == 0)).select("word", "n").toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    return rows["word"].to_pylist(), rows["n"].to_numpy()
+    return pa.array(rows["word"].to_pylist(), pa.binary()), rows["n"].to_numpy()
 
 
 def train(texts: DataFrame) -> ClassModel:
@@ -376,9 +387,9 @@ def train(texts: DataFrame) -> ClassModel:
     counts = texts.mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")).where("n > 0")
     counts = saved(counts.withColumn("id", word_id("word")), "word-counts")
     frequent, frequent_counts = frequent_words(counts, TABLE_WORDS)
-    if not frequent:
+    if not len(frequent):
         flat = np.full((CLASSES, CLASSES), -np.log10(CLASSES))
-        return ClassModel(counts.withColumn("class", F.lit(0)), 0, 0, [], frequent_counts, np.zeros(0, np.int64), flat, np.full(CLASSES, np.log10(PRIOR)), 0)
+        return ClassModel(counts.withColumn("class", F.lit(0)), 0, 0, frequent, frequent_counts, np.zeros(0, np.int64), flat, np.full(CLASSES, np.log10(PRIOR)), 0)
     classes, frequent_classes, table = learn_classes(texts, frequent)
     counts = saved(counts.join(classes, "id").select("word", "n", "id", "class"), "word-classes")
     inside = np.zeros((CLASSES, 2))
@@ -399,35 +410,32 @@ def score(texts: DataFrame, model: ClassModel) -> DataFrame:
     """
     others = [c for c in texts.columns if c not in ("text", "n_tokens", "n_known", "base_score", "score", "rare", "row")]
     context = texts.sparkSession.sparkContext
-    shared = context.broadcast((pa.array(model.frequent, pa.binary()), model.frequent_counts, model.frequent_classes))
+    shared = context.broadcast((model.frequent, model.frequent_counts, model.frequent_classes))
     tables = context.broadcast((model.transitions, model.totals))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (frequent, counts, classes), (transitions, totals) = shared.value, tables.value
-        place = dict(zip(frequent.to_pylist(), range(len(frequent))))
         # The last one stands for words beyond the table.
         by_count, classes = np.r_[np.log10(counts + PRIOR), 0], np.r_[classes, -1].astype(np.int64)
         # Steps from or to words beyond the table count later.
         steps, shares = np.pad(transitions, (0, 1)), np.r_[totals, 0]
-        end = classes[place.get(END, -1)]
-        for batch in batches:
-            for at in range(0, len(batch), 512):
-                part = batch.slice(at, 512)
-                tokens, bounds, known = in_table(part["text"].to_pylist(), place)
-                starts, n_tokens = bounds[:-1], np.diff(bounds)
-                group = classes[known]
-                # Before each text stands the end of another one.
-                before, after = np.r_[end, group[:-1]], np.r_[group[1:], CLASSES]
-                after[bounds[1:] - 1] = CLASSES
-                missing = np.flatnonzero(known < 0)
-                ends = np.searchsorted(missing, bounds)
-                base = np.add.reduceat(by_count[known], starts)
-                path = base + np.add.reduceat(steps[before, group] - shares[group], starts)
-                spots = [pa.array(x, pa.int32()) for x in (missing - np.repeat(starts, np.diff(ends)), before[missing], after[missing])]
-                rare = pa.StructArray.from_arrays([*spots, pa.array([tokens[i] for i in missing], pa.binary())], ["at", "before", "after", "word"])
-                yield pa.RecordBatch.from_pydict({c: part[c] for c in others} | {
-                    "n_tokens": n_tokens, "n_known": n_tokens - np.diff(ends), "base_score": base, "score": path,
-                    "rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare)})
+        end = classes[frequent.index(END).as_py()]
+        for piece in pieces(batches):
+            bounds, known, words, which = in_table(piece["text"], frequent)
+            starts, n_tokens = bounds[:-1], np.diff(bounds)
+            group = classes[known]
+            # Before each text stands the end of another one.
+            before, after = np.r_[end, group[:-1]], np.r_[group[1:], CLASSES]
+            after[bounds[1:] - 1] = CLASSES
+            missing = np.flatnonzero(known < 0)
+            ends = np.searchsorted(missing, bounds)
+            base = np.add.reduceat(by_count[known], starts)
+            path = base + np.add.reduceat(steps[before, group] - shares[group], starts)
+            spots = [pa.array(x, pa.int32()) for x in (missing - np.repeat(starts, np.diff(ends)), before[missing], after[missing])]
+            rare = pa.StructArray.from_arrays([*spots, words.take(pa.array(which))], ["at", "before", "after", "word"])
+            yield pa.RecordBatch.from_pydict({c: piece[c] for c in others} | {
+                "n_tokens": n_tokens, "n_known": n_tokens - np.diff(ends), "base_score": base, "score": path,
+                "rare": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare)})
 
     @F.arrow_udf("double")
     def rare_steps(found: pa.Array) -> pa.Array:
@@ -445,7 +453,7 @@ def score(texts: DataFrame, model: ClassModel) -> DataFrame:
     partial = saved(texts.select(*others, "text").mapInArrow(look_up, f"{kinds}, n_tokens long, n_known long, base_score double, score double, rare array<struct<at:int,before:int,after:int,word:binary>>")
                     .withColumn("row", F.monotonically_increasing_id()), "partial-scores")
     # Words beyond the table: their counts and classes are joined.
-    rest = partial.select("row", F.explode("rare").alias("r")).select("row", "r.*").join(model.counts, "word", "left").groupBy("row").agg(
+    rest = partial.select("row", F.explode("rare").alias("r")).select("row", "r.*").join(model.counts.hint("shuffle_hash"), "word", "left").groupBy("row").agg(
         F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + PRIOR)).alias("more"),
         F.array_sort(F.collect_list(F.struct("at", "before", "after", F.coalesce("class", F.lit(model.unseen)).alias("class")))).alias("path"))
     rest = rest.select("row", "more_known", "more", rare_steps("path").alias("steps"))

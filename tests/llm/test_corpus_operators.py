@@ -5,6 +5,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -183,6 +184,28 @@ def test_rare_words_get_the_class_of_their_contexts(spark, monkeypatch):
         assert scores[i] == pytest.approx(expected)
 
 
+def test_texts_are_split_at_once_into_the_same_words():
+    draw = np.random.default_rng(4)
+    parts = [*map(chr, range(0x30)), "A", "b", "Z", "\x7f", "\x85", "\xa0", "é", "É", "\u2003", "\u3000", "漢", "😀"]
+    texts = ["".join(draw.choice(parts, draw.integers(0, 20))) for _ in range(2000)] + [None, "", " ", "\n\n", "A"]
+    tokens, bounds = class_model.tokens_of(pa.array(texts))
+    assert [tokens[a:b].to_pylist() for a, b in zip(bounds, bounds[1:])] == [[*words(t), b""] for t in texts]
+    frequent = pa.array([b"", b"b", b"a"])
+    same, codes, others, which = class_model.in_table(pa.array(["a x b", "", "y x a"]), frequent)
+    assert same.tolist() == [0, 4, 5, 9] and codes.tolist() == [2, -1, 1, 0, 0, -1, -1, 2, 0]
+    assert others.take(pa.array(which)).to_pylist() == [b"x", b"y", b"x"]
+
+
+def test_the_last_turn_sums_up_classes_only(spark):
+    coded = spark.createDataFrame([([1, 2, 0],), ([2, 0],)], "codes array<int>")
+    rare = spark.createDataFrame([], "id long, before array<int>, after array<int>, class int, cells array<int>")
+    groups = np.r_[0, np.arange(1, 3), np.zeros(3000, int), -1]
+    blocks = {only: class_model.count_neighbours(coded.coalesce(1), rare, groups, 0, only).toArrow().sort_by("block") for only in (False, True)}
+    assert len(blocks[True]) == 1 < len(blocks[False])
+    table, same = (class_model.from_block(found["counts"][-1])[:class_model.CLASSES**2].reshape(class_model.CLASSES, -1) for found in blocks.values())
+    assert (table == same).all() and table.sum() == 5 and table[0, 1] == table[0, 2] == table[1, 2] == 1 and table[2, 0] == 2
+
+
 def test_learning_classes_stores_no_word_pairs(spark, monkeypatch):
     stored = []
     monkeypatch.setattr(storage, "scratch_dir", lambda *of: stored.append(scratch_dir(*of)) or stored[-1])
